@@ -29,6 +29,7 @@ Counting variants always pre-aggregate identical coordinates with a weight.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -183,6 +184,66 @@ def _empty_pairs(rects: DataFrame, points: DataFrame) -> DataFrame:
     return points.select("*", *nulls).where(F.lit(False))
 
 
+@dataclass(frozen=True)
+class RectIndex:
+    """Rectangles listed per grid cell, ready to join with points (see :func:`index_rects`)."""
+
+    cells: DataFrame
+    levels: list[int]
+    cell: float
+    broadcast: bool
+
+
+def index_rects(
+    rects: DataFrame,
+    keep_cols: list[str],
+    cell: float | None = None,
+    max_cells: int = DEFAULT_MAX_CELLS,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+) -> RectIndex:
+    """List each rectangle (with ``keep_cols``) once per cell it touches at its level.
+
+    The listing is counted once against ``broadcast_max_rows`` to decide
+    whether joins may broadcast it.
+    """
+    cell = cell or default_cell_size(rects)
+    keep = list(dict.fromkeys(keep_cols + ["x_min", "y_min", "x_max", "y_max"]))
+    cells = explode_rect_cells(assign_levels(rects.select(*keep), cell, max_cells), cell)
+    levels = _levels_in_use(cells)
+    return RectIndex(cells, levels, cell, bool(levels) and _fits_broadcast(cells, broadcast_max_rows))
+
+
+def count_in_rects(
+    points: DataFrame,
+    index: RectIndex,
+    group_cols: list[str],
+    count_name: str = "count",
+    point_cols: list[str] | None = None,
+    pre_aggregate: bool = True,
+) -> DataFrame:
+    """Contained (rectangle, point) pairs counted per rectangle group and point columns.
+
+    With a broadcast index the join is map-side and the points are never
+    shuffled before the partial aggregate. Otherwise (and if
+    ``pre_aggregate``) points with identical coordinates and point columns
+    are merged into one weighted row before the shuffle, so one location
+    holding a large share of the rows becomes a single row.
+    """
+    point_cols = point_cols or []
+    out_cols = group_cols + point_cols
+    cond = contains(F.col("x_min"), F.col("y_min"), F.col("x_max"), F.col("y_max"), F.col("x"), F.col("y"))
+    keys = ["_lvl", "_cx", "_cy"]
+    if index.broadcast or not pre_aggregate:
+        pts = explode_point_cells(points.select("x", "y", *point_cols), index.cell, index.levels)
+        right = F.broadcast(index.cells) if index.broadcast else index.cells
+        joined = pts.join(right, keys).where(cond)
+        return joined.groupBy(*out_cols).agg(F.count(F.lit(1)).alias(count_name))
+    weighted = points.groupBy("x", "y", *point_cols).agg(F.count(F.lit(1)).alias("_w"))
+    pts = explode_point_cells(weighted, index.cell, index.levels)
+    joined = pts.join(index.cells, keys).where(cond)
+    return joined.groupBy(*out_cols).agg(F.sum("_w").cast("bigint").alias(count_name))
+
+
 def range_join_counts(
     rects: DataFrame,
     points: DataFrame,
@@ -196,28 +257,13 @@ def range_join_counts(
     """Contained (rectangle, point) pairs counted per rectangle group and optional point columns.
 
     ``group_cols`` are rectangle columns, ``point_cols`` point columns (such as
-    a pickup day). When the exploded rectangles fit the broadcast budget the
-    join is map-side and the points are never shuffled before the partial
-    aggregate; otherwise points with identical coordinates (and point
-    columns) are pre-aggregated into one weighted row before the shuffle.
+    a pickup day). See :func:`count_in_rects` for the join strategy.
     """
     point_cols = point_cols or []
-    cell = cell or default_cell_size(rects)
-    keep = list(dict.fromkeys(group_cols + ["x_min", "y_min", "x_max", "y_max"]))
-    cells = explode_rect_cells(assign_levels(rects.select(*keep), cell, max_cells), cell)
-    levels = _levels_in_use(cells)
-    out_cols = group_cols + point_cols
-    if not levels:
+    index = index_rects(rects, group_cols, cell, max_cells, broadcast_max_rows)
+    if not index.levels:
         return _empty_counts(rects, points, group_cols, point_cols, count_name)
-    cond = contains(F.col("x_min"), F.col("y_min"), F.col("x_max"), F.col("y_max"), F.col("x"), F.col("y"))
-    if _fits_broadcast(cells, broadcast_max_rows):
-        pts = explode_point_cells(points.select("x", "y", *point_cols), cell, levels)
-        joined = pts.join(F.broadcast(cells), ["_lvl", "_cx", "_cy"]).where(cond)
-        return joined.groupBy(*out_cols).agg(F.count(F.lit(1)).alias(count_name))
-    weighted = points.groupBy("x", "y", *point_cols).agg(F.count(F.lit(1)).alias("_w"))
-    pts = explode_point_cells(weighted, cell, levels)
-    joined = pts.join(cells, ["_lvl", "_cx", "_cy"]).where(cond)
-    return joined.groupBy(*out_cols).agg(F.sum("_w").cast("bigint").alias(count_name))
+    return count_in_rects(points, index, group_cols, count_name, point_cols)
 
 
 def _empty_counts(rects, points, group_cols, point_cols, count_name) -> DataFrame:
