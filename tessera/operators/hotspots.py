@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cells import DEFAULT_GRID, CellGrid, gi_star
 from tessera.operators.spatial import range_join_counts
+from tessera.session import stable
 
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
@@ -69,10 +70,13 @@ def grid_moments(counts: DataFrame, grid: CellGrid = DEFAULT_GRID) -> DataFrame:
 
 
 def _block_targets(counts: DataFrame, grid: CellGrid) -> DataFrame:
-    """Send each count to every in-grid cell of its 3×3×3 block."""
+    """Send each count to every in-grid cell of its 3×3×3 block; ``own`` is the count sent to itself."""
     entries = [
         F.struct(
-            (F.col("x") + dx).alias("tx"), (F.col("y") + dy).alias("ty"), (F.col("z") + dz).alias("tz")
+            (F.col("x") + dx).alias("tx"),
+            (F.col("y") + dy).alias("ty"),
+            (F.col("z") + dz).alias("tz"),
+            (F.col("c") if (dx, dy, dz) == (0, 0, 0) else F.lit(0).cast("bigint")).alias("own"),
         )
         for dx, dy, dz in _OFFSETS
     ]
@@ -80,32 +84,38 @@ def _block_targets(counts: DataFrame, grid: CellGrid) -> DataFrame:
     return spread.where(grid.in_grid(F.col("tx"), F.col("ty"), F.col("tz")))
 
 
+def _block_sums(counts: DataFrame, grid: CellGrid) -> DataFrame:
+    """x, y, z, s (block sum) and c (the cell's own count) for cells whose block holds a count."""
+    return (
+        _block_targets(counts, grid)
+        .groupBy(F.col("tx").alias("x"), F.col("ty").alias("y"), F.col("tz").alias("z"))
+        .agg(F.sum("c").cast("bigint").alias("s"), F.sum("own").cast("bigint").alias("c"))
+    )
+
+
 def neighbourhood_sums(counts: DataFrame, grid: CellGrid = DEFAULT_GRID) -> DataFrame:
     """Block sums: x, y, z, s (sum of c over the block) and w (cells in the block).
 
     One row per grid cell whose block holds at least one count.
     """
-    sums = (
-        _block_targets(counts, grid)
-        .groupBy(F.col("tx").alias("x"), F.col("ty").alias("y"), F.col("tz").alias("z"))
-        .agg(F.sum("c").cast("bigint").alias("s"))
-    )
+    sums = _block_sums(counts, grid).select("x", "y", "z", "s")
     return sums.withColumn("w", grid.block_size(F.col("x"), F.col("y"), F.col("z")))
 
 
 def cell_scores(counts: DataFrame, grid: CellGrid = DEFAULT_GRID) -> DataFrame:
     """Gi* score for every grid cell: x, y, z, c, s, w, score.
 
-    The dense grid comes from ``range`` (its size is fixed by the grid, not
-    the data) and is left-joined to the counts and block sums. The moments
-    are one row, attached as a scalar subquery rather than a join.
+    One aggregate spreads every count over its block and also keeps each
+    cell's own count (an occupied cell is always in its own block). The dense
+    grid comes from ``range`` (its size is fixed by the grid, not the data)
+    and is left-joined once. The moments are one row, attached as a scalar
+    subquery rather than a join. Pass counts that are cheap to read twice
+    (for example checkpointed), since the subquery reads them too.
     """
     spark = counts.sparkSession
-    sums = neighbourhood_sums(counts, grid).select("x", "y", "z", "s")
-    moments = grid_moments(counts, grid)
-    stats = moments.select(F.struct("mean", "s").alias("m")).scalar()
-    dense = grid.dense(spark)
-    joined = dense.join(counts, ["x", "y", "z"], "left").join(sums, ["x", "y", "z"], "left")
+    sums = _block_sums(counts, grid)
+    stats = grid_moments(counts, grid).select(F.struct("mean", "s").alias("m")).scalar()
+    joined = grid.dense(spark).join(sums, ["x", "y", "z"], "left")
     w = grid.block_size(F.col("x"), F.col("y"), F.col("z"))
     scored = joined.select(
         "x",
@@ -135,8 +145,12 @@ def rank_cells(scores: DataFrame, k: int) -> DataFrame:
 
 
 def hot_cells(trips: DataFrame, k: int = 50, grid: CellGrid = DEFAULT_GRID) -> DataFrame:
-    """The ``k`` hottest grid cells of loaded trips by Gi* score."""
-    return rank_cells(cell_scores(cell_counts(trips, grid), grid), k)
+    """The ``k`` hottest grid cells of loaded trips by Gi* score.
+
+    The per-cell counts (at most one row per grid cell) are checkpointed, so
+    the single pass over the trips is never repeated by the later steps.
+    """
+    return rank_cells(cell_scores(stable(cell_counts(trips, grid)), grid), k)
 
 
 # -- hot zones --------------------------------------------------------------------------

@@ -67,7 +67,7 @@ def neighbourhood_sums(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def cell_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Getis-Ord Gi* score of every grid cell."""
-    return hotspots.cell_scores(cell_counts(spark, table_dir), DEFAULT_GRID)
+    return hotspots.cell_scores(stable(cell_counts(spark, table_dir)), DEFAULT_GRID)
 
 
 def hot_cell_analysis(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -66,4 +66,18 @@ def table_path(table_dir: str, name: str) -> str:
 
 def read(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``table_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(table_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(table_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    Parquet splits by row group, so a small file with one row group is read by
+    one task and every parse after it runs on one core. Large inputs arrive in
+    many splits and are returned unchanged, so this never adds a shuffle where
+    the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
