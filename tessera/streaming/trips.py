@@ -5,26 +5,32 @@ file source accepts). Every query keeps its progress and state in a
 checkpoint folder, so a stop and restart from it neither loses nor repeats
 input. State is held by Spark's state store, partitioned by key:
 
-- "count each trip once" is ``dropDuplicates(["trip_id"])`` on the stream,
-  whose per-id state lives in the state store (no watermark, because a
-  redelivery may come any number of days later);
-- running counts are stateful ``groupBy`` aggregates in complete mode; they
-  hold one row per zone or grid cell, a size fixed by the zones and the grid.
+- "count each trip once" keeps one state entry per trip_id
+  (``applyInPandasWithState``, no timeout, because a redelivery may come any
+  number of days later). The first time an id is seen, its least delivery in
+  that micro-batch (ingest_ts, then the other columns, NULLs first) is
+  emitted; later deliveries are dropped against the state. Each id is
+  therefore emitted exactly once, and counts of emitted rows are additive;
+- the hot-cell top k needs all counts, so it keeps them as a stateful
+  ``groupBy`` in complete mode: one row per grid cell, a size fixed by the
+  grid.
 
 Results are published after every micro-batch by ``foreachBatch`` into
 ``<output>/batch_id=<n>``; replaying a batch rewrites its own folder, so
-publishing is idempotent. :func:`latest` reads the newest snapshot.
+publishing is idempotent. :func:`latest` reads the newest snapshot and
+:func:`totals` sums per-batch count deltas.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.cells import DEFAULT_GRID, CellGrid
 from tessera.operators import hotspots
-from tessera.operators.spatial import count_in_rects, index_rects
 from tessera.sources import spatial as readers
 from tessera.sources.tables import TRIPS
 
@@ -39,13 +45,6 @@ def read_trip_stream(spark: SparkSession, path: str, files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def _publisher(output: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-
-    return publish
-
-
 def latest(spark: SparkSession, output: str) -> DataFrame:
     """The newest snapshot published under ``output``."""
     snapshots = spark.read.parquet(output)
@@ -53,28 +52,62 @@ def latest(spark: SparkSession, output: str) -> DataFrame:
     return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
 
 
-def _start(df: DataFrame, output: str, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(_publisher(output)).option("checkpointLocation", checkpoint)
+def first_deliveries(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Each trip_id once: its least row by ``order`` (NULLs first) the first time the id is seen.
+
+    Rows of an id that was seen in an earlier micro-batch are dropped. Works
+    on any stream with a ``trip_id`` column; the output has the same schema.
+    """
+    schema = rows.schema
+
+    def pick(key, frames, state):
+        if state.exists:
+            for _ in frames:
+                pass
+            return
+        group = pd.concat(list(frames), ignore_index=True)
+        first = group.sort_values(order, na_position="first", kind="mergesort").head(1)
+        state.update((True,))
+        yield first
+
+    return rows.groupBy("trip_id").applyInPandasWithState(
+        pick, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def trip_order(rows: DataFrame) -> list[str]:
+    """ingest_ts, then the remaining columns in table order."""
+    return ["ingest_ts"] + [c for c in rows.columns if c not in ("trip_id", "ingest_ts")]
+
+
+def totals(spark: SparkSession, output: str, keys: list[str], value: str) -> DataFrame:
+    """Sum the per-batch count deltas published under ``output``."""
+    deltas = spark.read.parquet(output)
+    return deltas.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+
+
+def _start_deltas(rows: DataFrame, to_counts, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        to_counts(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    writer = rows.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def zone_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Streaming hot-zone counts (rectangle, count), each trip_id counted once via its first delivery.
+def start_zone_counts(trips: DataFrame, zones: DataFrame, output: str, checkpoint: str,
+                      available_now: bool = False) -> StreamingQuery:
+    """Hot-zone count deltas per micro-batch, each trip_id counted once via its first delivery.
 
-    ``zones`` is a static DataFrame of loaded rectangles; their cell listing
-    is built once and joined to every micro-batch.
+    ``zones`` is a static DataFrame of loaded rectangles. Read the running
+    result with ``totals(spark, output, ["rectangle"], "count")``.
     """
-    first = trips.dropDuplicates(["trip_id"])
-    points = readers.load_trip_points(first).rows
-    index = index_rects(zones, ["rect"])
-    counts = count_in_rects(points, index, ["rect"], "count", pre_aggregate=False)
-    return counts.select(F.col("rect").alias("rectangle"), "count")
+    firsts = first_deliveries(trips, trip_order(trips))
 
+    def counts(batch: DataFrame) -> DataFrame:
+        return hotspots.hot_zones(zones, readers.load_trip_points(batch).rows)
 
-def start_zone_counts(trips: DataFrame, zones: DataFrame, output: str, checkpoint: str,
-                      available_now: bool = False) -> StreamingQuery:
-    return _start(zone_counts(trips, zones), output, checkpoint, "complete", available_now)
+    return _start_deltas(firsts, counts, output, checkpoint, available_now)
 
 
 def _on_time(loaded: DataFrame) -> DataFrame:
@@ -85,16 +118,17 @@ def _late(loaded: DataFrame) -> DataFrame:
     return loaded.where(F.col("ingest_ts") > F.col("pickup_ts") + F.expr(f"INTERVAL {LATE_AFTER}"))
 
 
-def cell_counts(trips: DataFrame, grid: CellGrid = DEFAULT_GRID) -> DataFrame:
-    """Streaming pickups per grid cell; late rows dropped, each trip_id counted once (first on-time delivery)."""
-    on_time = _on_time(readers.load_trips(trips).rows).dropDuplicates(["trip_id"])
-    return hotspots.cell_counts(on_time, grid)
-
-
 def start_cell_counts(trips: DataFrame, output: str, late_output: str, checkpoint: str,
                       grid: CellGrid = DEFAULT_GRID, available_now: bool = False) -> list[StreamingQuery]:
-    """Start the counts query and the side query that appends late rows to ``late_output``."""
-    counts = _start(cell_counts(trips, grid), output, f"{checkpoint}/counts", "complete", available_now)
+    """Cell count deltas per micro-batch (late rows dropped, each trip_id counted once via its
+    first on-time delivery), and a side query appending late rows to ``late_output``.
+
+    Read the running result with ``totals(spark, output, ["x", "y", "z"], "c")``.
+    """
+    on_time = _on_time(readers.load_trips(trips).rows)
+    firsts = first_deliveries(on_time, trip_order(on_time))
+    counts = _start_deltas(firsts, lambda b: hotspots.cell_counts(b, grid), output, f"{checkpoint}/counts",
+                           available_now)
     late = _late(readers.load_trips(trips).rows)
     writer = late.writeStream.format("parquet").option("path", late_output).option(
         "checkpointLocation", f"{checkpoint}/late"

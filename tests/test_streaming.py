@@ -28,7 +28,7 @@ def test_zone_counts_restart_equals_batch(spark, small_dir):
     trips.where(~early).coalesce(1).write.mode("append").parquet(src)
     again = trip_streams.read_trip_stream(spark, src, files_per_trigger=1)
     trip_streams.start_zone_counts(again, zones, f"{root}/out", f"{root}/ck", available_now=True).awaitTermination()
-    streamed = {r["rectangle"]: r["count"] for r in trip_streams.latest(spark, f"{root}/out").collect()}
+    streamed = {r["rectangle"]: r["count"] for r in trip_streams.totals(spark, f"{root}/out", ["rectangle"], "count").collect()}
 
     rest = [c for c in trips.columns if c not in ("trip_id", "ingest_ts")]
     order = [F.col(c).asc_nulls_first() for c in ["ingest_ts", *rest]]
