@@ -179,11 +179,11 @@ def hot_zone_daily_counts(zones: DataFrame, trips: DataFrame, **join_options) ->
     ).select("zone_id", "rect", "day", "pickups")
 
 
-# -- reproduction of the original hot-cell job -----------------------------------------
+# -- reproduction of the original hot-cell ranking -----------------------------------------
 
 
 def legacy_hot_cells(trips: DataFrame, k: int = 50, grid: CellGrid = DEFAULT_GRID) -> DataFrame:
-    """Hot cells as the original course job computed them, quirks included.
+    """Hot cells as the original version of this analysis computed them, quirks included.
 
     - the candidate cells form a cube that uses the x extent on every axis:
       x in [x_lo, x_hi], y in [y_lo, y_lo + nx − 1], z in [z_lo, z_lo + nx − 1];

@@ -82,8 +82,8 @@ def hot_cells_day_of_year(spark: SparkSession, table_dir: str) -> DataFrame:
     return hotspots.hot_cells(_loaded_trips(spark, table_dir), TOP_K, DAY_OF_YEAR_GRID)
 
 
-def hot_cells_reference_parity(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The original course job's ranking, with its cubic candidate grid and unfiltered events."""
+def legacy_hot_cell_analysis(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The original hot-cell ranking, with its cubic candidate grid and unfiltered events, for comparison."""
     return hotspots.legacy_hot_cells(_loaded_trips(spark, table_dir), TOP_K, DEFAULT_GRID)
 
 
