@@ -65,10 +65,12 @@ def first_deliveries(rows: DataFrame, order: list[str]) -> DataFrame:
             for _ in frames:
                 pass
             return
-        group = pd.concat(list(frames), ignore_index=True)
-        first = group.sort_values(order, na_position="first", kind="mergesort").head(1)
+        parts = list(frames)
+        group = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(group) > 1:
+            group = group.sort_values(order, na_position="first", kind="mergesort").head(1)
         state.update((True,))
-        yield first
+        yield group
 
     return rows.groupBy("trip_id").applyInPandasWithState(
         pick, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
