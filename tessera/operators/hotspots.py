@@ -179,6 +179,18 @@ def hot_zone_daily_counts(zones: DataFrame, trips: DataFrame, **join_options) ->
     ).select("zone_id", "rect", "day", "pickups")
 
 
+def daily_top_zones(daily: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` busiest zones of each pickup date: day, rank, zone_id, rect, pickups.
+
+    ``daily`` is the output of :func:`hot_zone_daily_counts`. Ties are broken
+    by zone_id. The ranking window is partitioned by day, so each window
+    group holds at most one row per zone, a size fixed by the zone table.
+    """
+    w = Window.partitionBy("day").orderBy(F.col("pickups").desc(), F.col("zone_id").asc())
+    ranked = daily.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("day", "rank", "zone_id", "rect", "pickups")
+
+
 # -- reproduction of the original hot-cell ranking -----------------------------------------
 
 

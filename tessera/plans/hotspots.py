@@ -100,6 +100,11 @@ def hot_zone_daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return hotspots.hot_zone_daily_counts(_zones(spark, table_dir), _loaded_trips(spark, table_dir))
 
 
+def daily_top_zones(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The three busiest trip zones of each pickup date."""
+    return hotspots.daily_top_zones(hot_zone_daily_counts(spark, table_dir), 3)
+
+
 def trip_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Trip records per arrival date by validity outcome."""
     return quality.trip_quality(_trips(spark, table_dir), DEFAULT_GRID)

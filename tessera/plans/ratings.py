@@ -136,6 +136,11 @@ def parallel_join_ratings_movies(spark: SparkSession, table_dir: str) -> DataFra
     return joins.store_table(joined, scratch_path(spark, "rated-movies"))
 
 
+def movie_rating_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per catalogued movie: count, mean, extremes and time span of its in-range ratings."""
+    return joins.movie_rating_summary(_ratings(spark, table_dir), tables.read(spark, table_dir, "movies"))
+
+
 def row_ordinal(spark: SparkSession, table_dir: str) -> DataFrame:
     """Ratings numbered 0..n-1 in a total order over their columns (NULLs last)."""
     ratings = _ratings(spark, table_dir)
