@@ -11,9 +11,11 @@ contents and order for the passes that follow. Then:
 3. ordinal = offset of the partition + position within it, read from
    ``monotonically_increasing_id`` (partition id in the upper bits).
 
-Because the range bounds are sampled over every ordering column, a leading
-key holding a third of all rows is still spread over many partitions; only
-rows equal in every ordering column stay together, and those are identical.
+Because the range bounds are sampled over every ordering column plus a row
+id as the last tie-break, a leading key holding a third of all rows, or even
+a third of all rows being identical, is still spread over many partitions.
+Rows equal in every ordering column are interchangeable, so ordering them by
+row id changes no result.
 """
 
 from __future__ import annotations
@@ -33,8 +35,10 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal",
     Output columns: ``name`` first, then the columns of ``df``.
     """
     n_parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    fixed = stable(ranged)
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    full = [*order, F.col("_tie").asc()]
+    ranged = tied.repartitionByRange(n_parts, *full).sortWithinPartitions(*full)
+    fixed = stable(ranged).drop("_tie")
     tagged = fixed.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftrightunsigned(F.col("_mid"), 33).alias("_part"),

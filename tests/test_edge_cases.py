@@ -224,3 +224,12 @@ def test_trip_points_and_times(spark):
     assert sorted(r["trip_id"] for r in loaded.rows.collect()) == [1, 5, 8]
     reasons = {r["trip_id"]: r["reason"] for r in loaded.rejects.collect()}
     assert reasons == {2: "bad_time", 3: "bad_time", 4: "bad_time", 6: "bad_point", 7: "bad_point", 9: "bad_point"}
+
+
+def test_ordinal_numbers_a_hot_group_of_identical_rows(spark):
+    rows = [(7, 7)] * 400 + [(1, 2), (9, 9), (None, 1)]
+    df = spark.createDataFrame(rows, "a long, b long")
+    out = ordering.with_ordinal(df, [F.col("a").asc_nulls_last(), F.col("b").asc()], "o", num_partitions=8)
+    got = [(r["o"], r["a"], r["b"]) for r in out.orderBy("o").collect()]
+    expected = [(1, 2)] + [(7, 7)] * 400 + [(9, 9), (None, 1)]
+    assert got == [(i, a, b) for i, (a, b) in enumerate(expected)]
