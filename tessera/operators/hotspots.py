@@ -214,7 +214,7 @@ def legacy_hot_cells(trips: DataFrame, k: int = 50, grid: CellGrid = DEFAULT_GRI
         grid.coordinate_cell(F.col("y")).alias("y"),
         grid.time_cell(F.col("pickup_ts")).alias("z"),
     )
-    counts = binned.groupBy("x", "y", "z").agg(F.count(F.lit(1)).alias("c"))
+    counts = stable(binned.groupBy("x", "y", "z").agg(F.count(F.lit(1)).alias("c")))
     cube = CellGrid(
         x_lo=grid.x_lo, x_hi=grid.x_hi,
         y_lo=grid.y_lo, y_hi=grid.y_lo + grid.nx - 1,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.geometry import contains, within
+from tessera.functions.geometry import contains, with_point, within
 from tessera.functions.sql import register_spatial_functions
 from tessera.operators import spatial as ops
 from tessera.session import scratch_path, stable
@@ -55,18 +55,13 @@ def spatial_predicates(spark: SparkSession, table_dir: str) -> DataFrame:
     register_spatial_functions(spark)
     x_min, y_min, x_max, y_max = ops.parse_rect_text(RANGE_RECTANGLE)
     cx, cy = ops.parse_point_text(DISTANCE_CENTRE)
-    raw = tables.read(spark, table_dir, "area_points")
-    parsed = spatial.load_points(raw).rows
-    flags = parsed.select(
+    parsed = with_point(tables.read(spark, table_dir, "area_points"), F.col("location"))
+    inside = contains(F.lit(x_min), F.lit(y_min), F.lit(x_max), F.lit(y_max), F.col("x"), F.col("y"))
+    near = within(F.col("x"), F.col("y"), F.lit(cx), F.lit(cy), DISTANCE)
+    return parsed.select(
         "point_id",
-        contains(F.lit(x_min), F.lit(y_min), F.lit(x_max), F.lit(y_max), F.col("x"), F.col("y")).alias("contains"),
-        within(F.col("x"), F.col("y"), F.lit(cx), F.lit(cy), DISTANCE).alias("within"),
-    )
-    everyone = raw.select("point_id")
-    return everyone.join(flags, "point_id", "left").select(
-        "point_id",
-        F.coalesce(F.col("contains"), F.lit(False)).alias("contains"),
-        F.coalesce(F.col("within"), F.lit(False)).alias("within"),
+        F.coalesce(inside, F.lit(False)).alias("contains"),
+        F.coalesce(near, F.lit(False)).alias("within"),
     )
 
 
