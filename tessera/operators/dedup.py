@@ -5,12 +5,12 @@ broken by the remaining columns in table order, NULLs smallest. Because
 "keep the greatest" is associative, commutative and idempotent, the table is
 kept merge-on-read:
 
-- each arriving batch is written into its own ``batch=<id>`` partition of
-  ``<root>/deltas`` with dynamic partition overwrite, so re-merging a batch
-  replaces it instead of adding copies, and the partition listing itself
-  records which batches were applied;
-- reading the table reduces base plus deltas with ``max(struct(...))`` per
-  id, a hash aggregate with a map-side partial step, so an id delivered many
+- each arriving batch is appended as its own ``batch=<id>`` partition of
+  ``<root>/deltas``; the partition listing records which batches were
+  applied, and a batch already present is skipped, so re-merging changes
+  nothing and no file is ever rewritten or removed;
+- reading the table reduces the deltas with ``max(struct(...))`` per id, a
+  hash aggregate with a map-side partial step, so an id delivered many
   times is combined before the shuffle;
 - :func:`compact` writes the reduced table once, as a plain table, for
   readers that should not reduce on every read.
@@ -21,9 +21,11 @@ give the same table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import stable
 from tessera.sources.tables import TRIPS
 
 TRIP_COLUMNS = [f.name for f in TRIPS.fields]
@@ -39,24 +41,30 @@ def latest_per_trip(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_batches(batches: DataFrame, root: str, batch_col: str = "batch") -> None:
+def merge_batches(batches: DataFrame, root: str, batch_col: str = "batch") -> DataFrame:
     """Upsert trip rows tagged with ``batch_col`` into the curated table at ``root``.
 
-    Each batch lands in its own partition, replaced (not appended) when
-    merged again, so a rerun changes nothing.
+    Batches already applied are skipped (an anti-join on the small list of
+    applied batch ids), so a rerun changes nothing. Returns the ids of the
+    batches this call appended.
     """
+    spark = batches.sparkSession
     rows = batches.select(*TRIP_COLUMNS, F.col(batch_col).cast("bigint").alias("batch"))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(f"{root}/deltas")
-    )
-
-
-def applied_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Batches merged so far (from the partition listing, no data read beyond it)."""
-    return spark.read.parquet(f"{root}/deltas").select("batch").distinct()
+    done = applied_batches(spark, root)
+    if done is not None:
+        rows = rows.join(F.broadcast(done), "batch", "left_anti")
+    fresh = stable(rows)
+    fresh.write.mode("append").partitionBy("batch").parquet(f"{root}/deltas")
+    return fresh.select("batch").distinct()
+
+
+def applied_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """Batch ids merged so far, read from the partition listing; None before the first merge."""
+    try:
+        deltas = spark.read.parquet(f"{root}/deltas")
+    except AnalysisException:
+        return None
+    return deltas.select("batch").distinct()
 
 
 def read_curated(spark: SparkSession, root: str) -> DataFrame:

@@ -61,9 +61,11 @@ DEFAULT_SPATIAL_LAUNCH = [
 
 
 def run_spatial_launch(spark: SparkSession, table_dir: str, prefix: str,
-                       words: list[str] | None = None) -> DataFrame:
+                       words: list[str] | None = None, mode: str = "errorifexists") -> DataFrame:
     """Run spatial counting queries; query i writes its name-and-count report to ``prefix + i``.
 
+    ``mode`` is the save mode of every report ("overwrite" replaces earlier ones).
+
     Returns one row per query: idx, query (the name as given) and count.
     """
     calls = parse_launch(words if words is not None else DEFAULT_SPATIAL_LAUNCH, SPATIAL_QUERIES)
@@ -81,7 +83,7 @@ def run_spatial_launch(spark: SparkSession, table_dir: str, prefix: str,
         else:
             counted = ops.distance_join_count(points, float(call.params[0]))
         n = counted.first()["count"]
-        write_name_count(spark, call.name, n, f"{prefix}{idx}")
+        write_name_count(spark, call.name, n, f"{prefix}{idx}", mode)
         results.append((idx, call.name, n))
     return spark.createDataFrame(results, "idx int, query string, count bigint")
 
@@ -90,9 +92,11 @@ DEFAULT_HOT_SPOT_LAUNCH = ["hotzoneanalysis", "hotcellanalysis"]
 
 
 def run_hot_spot_launch(spark: SparkSession, table_dir: str, prefix: str,
-                        words: list[str] | None = None, k: int = 50) -> DataFrame:
+                        words: list[str] | None = None, k: int = 50, mode: str = "errorifexists") -> DataFrame:
     """Run hot-zone and hot-cell analyses; analysis i writes its result to ``prefix + i``.
 
+    ``mode`` is the save mode of every result ("overwrite" replaces earlier ones).
+
     Returns one row per analysis: idx, analysis (the name as given) and rows written.
     """
     calls = parse_launch(words if words is not None else DEFAULT_HOT_SPOT_LAUNCH, HOT_SPOT_ANALYSES)
@@ -103,10 +107,10 @@ def run_hot_spot_launch(spark: SparkSession, table_dir: str, prefix: str,
         if call.name.lower() == "hotzoneanalysis":
             zones = readers.load_rectangles(tables.read(spark, table_dir, "trip_zones")).rows
             result = hot_ops.hot_zones(zones, readers.load_trip_points(trips).rows)
-            write_sorted_csv(result, path, ["rectangle"])
+            write_sorted_csv(result, path, ["rectangle"], mode)
         else:
             result = hot_ops.hot_cells(readers.load_trips(trips).rows, k, DEFAULT_GRID)
-            write_cells(result, path)
+            write_cells(result, path, mode)
         written = spark.read.text(path).count()
         results.append((idx, call.name, written))
     return spark.createDataFrame(results, "idx int, analysis string, rows bigint")

@@ -71,8 +71,12 @@ def cell_scores(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def hot_cell_analysis(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The 50 hottest cells; the x,y,z report is written in rank order."""
-    top = stable(hotspots.hot_cells(_loaded_trips(spark, table_dir), TOP_K, DEFAULT_GRID))
+    """The 50 hottest cells; the x,y,z report is written in rank order.
+
+    The per-cell counts are checkpointed inside the ranking, so writing the
+    report and returning the rows read the trips once.
+    """
+    top = hotspots.hot_cells(_loaded_trips(spark, table_dir), TOP_K, DEFAULT_GRID)
     write_cells(top, scratch_path(spark, "hot-cells"))
     return top
 
