@@ -5,12 +5,12 @@ file source accepts). Every query keeps its progress and state in a
 checkpoint folder, so a stop and restart from it neither loses nor repeats
 input. State is held by Spark's state store, partitioned by key:
 
-- "count each trip once" keeps one state entry per trip_id
-  (``applyInPandasWithState``, no timeout, because a redelivery may come any
-  number of days later). The first time an id is seen, its least delivery in
-  that micro-batch (ingest_ts, then the other columns, NULLs first) is
-  emitted; later deliveries are dropped against the state. Each id is
-  therefore emitted exactly once, and counts of emitted rows are additive;
+- "count each trip once" keeps, per hash bucket of trip_id, the ids already
+  seen (``applyInPandasWithState``, no timeout, because a redelivery may come
+  any number of days later). The first time an id is seen, its least
+  delivery in that micro-batch (ingest_ts, then the other columns, NULLs
+  first) is emitted; later deliveries are dropped against the state. Each id
+  is therefore emitted exactly once, and counts of emitted rows are additive;
 - the hot-cell top k needs all counts, so it keeps them as a stateful
   ``groupBy`` in complete mode: one row per grid cell, a size fixed by the
   grid.
@@ -35,6 +35,7 @@ from tessera.sources import spatial as readers
 from tessera.sources.tables import TRIPS
 
 LATE_AFTER = "48 hours"
+BUCKETS_PER_PARTITION = 64
 
 
 def read_trip_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -52,28 +53,36 @@ def latest(spark: SparkSession, output: str) -> DataFrame:
     return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
 
 
-def first_deliveries(rows: DataFrame, order: list[str]) -> DataFrame:
+def first_deliveries(rows: DataFrame, order: list[str], buckets: int | None = None) -> DataFrame:
     """Each trip_id once: its least row by ``order`` (NULLs first) the first time the id is seen.
 
-    Rows of an id that was seen in an earlier micro-batch are dropped. Works
-    on any stream with a ``trip_id`` column; the output has the same schema.
+    Rows of an id seen in an earlier micro-batch are dropped. State is kept
+    per hash bucket of trip_id (the bucket's seen ids), so each call of the
+    keyed-state function handles a whole bucket with vectorised pandas
+    rather than one id at a time. ``buckets`` defaults to
+    ``BUCKETS_PER_PARTITION`` times the shuffle partitions, so it grows with
+    the cluster; raise it with the number of ids so each bucket's state stays
+    small. The output has the schema of ``rows``.
     """
     schema = rows.schema
+    if buckets is None:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = BUCKETS_PER_PARTITION * partitions
+    keyed = rows.withColumn("_bucket", F.pmod(F.xxhash64("trip_id"), F.lit(buckets)))
 
     def pick(key, frames, state):
-        if state.exists:
-            for _ in frames:
-                pass
+        group = pd.concat(list(frames), ignore_index=True)
+        seen = pd.Index(state.get[0] if state.exists else [], dtype="int64")
+        group = group[~group["trip_id"].isin(seen)]
+        if group.empty:
             return
-        parts = list(frames)
-        group = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(group) > 1:
-            group = group.sort_values(order, na_position="first", kind="mergesort").head(1)
-        state.update((True,))
-        yield group
-
-    return rows.groupBy("trip_id").applyInPandasWithState(
-        pick, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+        group = group.sort_values(["trip_id", *order], na_position="first", kind="mergesort")
+        first = group.drop_duplicates("trip_id", keep="first").drop(columns=["_bucket"])
+        state.update((seen.append(pd.Index(first["trip_id"])).tolist(),))
+        yield first
+
+    return keyed.groupBy("_bucket").applyInPandasWithState(
+        pick, schema, "ids array<bigint>", "append", GroupStateTimeout.NoTimeout
     )
 
 
