@@ -144,15 +144,6 @@ def explode_point_cells(points: DataFrame, cell: float, levels: list[int]) -> Da
     return points.select("*", F.inline(F.array(*entries)))
 
 
-def _levels_in_use(rect_cells: DataFrame) -> list[int]:
-    return sorted(r["_lvl"] for r in rect_cells.select("_lvl").distinct().collect())
-
-
-def _fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """Count ``df`` (a small side) against a row budget before broadcasting it."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def range_join(
     rects: DataFrame,
     points: DataFrame,
@@ -166,13 +157,11 @@ def range_join(
     Other columns of both sides are carried through (names must not clash).
     Each qualifying pair appears exactly once.
     """
-    cell = cell or default_cell_size(rects)
-    cells = explode_rect_cells(assign_levels(rects, cell, max_cells), cell)
-    levels = _levels_in_use(cells)
-    if not levels:
+    index = index_rects(rects, rects.columns, cell, max_cells, broadcast_max_rows)
+    if not index.levels:
         return _empty_pairs(rects, points)
-    pts = explode_point_cells(points, cell, levels)
-    right = F.broadcast(cells) if _fits_broadcast(cells, broadcast_max_rows) else cells
+    pts = explode_point_cells(points, index.cell, index.levels)
+    right = F.broadcast(index.cells) if index.broadcast else index.cells
     joined = pts.join(right, ["_lvl", "_cx", "_cy"], "inner")
     cond = contains(F.col("x_min"), F.col("y_min"), F.col("x_max"), F.col("y_max"), F.col("x"), F.col("y"))
     return joined.where(cond).drop("_lvl", "_cx", "_cy")
@@ -209,8 +198,9 @@ def index_rects(
     cell = cell or default_cell_size(rects)
     keep = list(dict.fromkeys(keep_cols + ["x_min", "y_min", "x_max", "y_max"]))
     cells = explode_rect_cells(assign_levels(rects.select(*keep), cell, max_cells), cell)
-    levels = _levels_in_use(cells)
-    return RectIndex(cells, levels, cell, bool(levels) and _fits_broadcast(cells, broadcast_max_rows))
+    summary = cells.agg(F.collect_set("_lvl").alias("levels"), F.count(F.lit(1)).alias("rows")).first()
+    levels = sorted(summary["levels"])
+    return RectIndex(cells, levels, cell, bool(levels) and summary["rows"] <= broadcast_max_rows)
 
 
 def count_in_rects(
