@@ -25,7 +25,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import stable
 from tessera.sources.tables import TRIPS
 
 TRIP_COLUMNS = [f.name for f in TRIPS.fields]
@@ -41,21 +40,22 @@ def latest_per_trip(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_batches(batches: DataFrame, root: str, batch_col: str = "batch") -> DataFrame:
+def merge_batches(batches: DataFrame, root: str, batch_col: str = "batch") -> list[int]:
     """Upsert trip rows tagged with ``batch_col`` into the curated table at ``root``.
 
-    Batches already applied are skipped (an anti-join on the small list of
-    applied batch ids), so a rerun changes nothing. Returns the ids of the
-    batches this call appended.
+    Batches already applied are skipped, so a rerun changes nothing. Only the
+    batch ids (one per arrival batch, a short list) reach the driver; the
+    rows are written in one pass. Returns the ids of the batches appended.
     """
     spark = batches.sparkSession
     rows = batches.select(*TRIP_COLUMNS, F.col(batch_col).cast("bigint").alias("batch"))
+    incoming = {r[0] for r in rows.select("batch").distinct().collect()}
     done = applied_batches(spark, root)
-    if done is not None:
-        rows = rows.join(F.broadcast(done), "batch", "left_anti")
-    fresh = stable(rows)
-    fresh.write.mode("append").partitionBy("batch").parquet(f"{root}/deltas")
-    return fresh.select("batch").distinct()
+    applied = {r[0] for r in done.collect()} if done is not None else set()
+    fresh = sorted(b for b in incoming - applied if b is not None)
+    if fresh:
+        rows.where(F.col("batch").isin(fresh)).write.mode("append").partitionBy("batch").parquet(f"{root}/deltas")
+    return fresh
 
 
 def applied_batches(spark: SparkSession, root: str) -> DataFrame | None:

@@ -26,6 +26,6 @@ def test_merges_agree_whatever_the_grouping(spark, small_dir):
     dedup.merge_batches(trips.where(early), stepwise)
     dedup.merge_batches(trips.where(early), stepwise)
     added = dedup.merge_batches(trips, stepwise)
-    assert added.where(F.col("batch") < 20190401).count() == 0
+    assert added and min(added) >= 20190401
     assert rows(dedup.read_curated(spark, stepwise)) == expected
     assert rows(dedup.latest_per_trip(trips.drop("batch"))) == expected
