@@ -17,7 +17,9 @@ Range join (rectangles × points)
 Distance join (points × points, distance < d)
     Cells of side slightly over ``d``; the left point sits in its one cell,
     the right point is listed in the 3×3 block around its cell. Any pair
-    closer than ``d`` shares exactly one (left cell, right listing).
+    closer than ``d`` shares exactly one (left cell, right listing). A cell
+    holding too many left rows is split over salts (the right rows of that
+    cell are repeated once per salt).
 
 Scale: rectangles come from small fixed tables and are broadcast only after
 their exploded size is counted against ``broadcast_max_rows``; beyond it the
@@ -35,9 +37,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import contains, planar_distance
+from tessera.operators.skew import salted_join
 
 DEFAULT_MAX_CELLS = 64
 DEFAULT_BROADCAST_MAX_ROWS = 500_000
+# Left rows of one distance-join cell above which the cell is split over salts.
+DEFAULT_HOT_CELL_ROWS = 1_000_000
 # Cells a little larger than d keep floating-point rounding from splitting a pair
 # across non-adjacent cells.
 _CELL_SLACK = 1.0 + 1e-9
@@ -281,12 +286,20 @@ def _neighbour_cells(points: DataFrame, size: float) -> DataFrame:
     return points.select("*", F.inline(F.array(*entries)))
 
 
-def distance_join(left: DataFrame, right: DataFrame, d: float, inclusive: bool = False) -> DataFrame:
+def distance_join(left: DataFrame, right: DataFrame, d: float, inclusive: bool = False,
+                  hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
     """All ordered pairs (left, right) closer than ``d`` (``<= d`` if ``inclusive``).
 
     Both sides need ``x, y``; their other columns must not clash. The output
     adds ``distance``. NaN distances never match and ``d <= 0`` yields nothing
     (with ``inclusive``, ``d == 0`` pairs identical points).
+
+    Hot cells are split: a cell holding more than ``hot_cell_rows`` left rows
+    spreads them over ``ceil(rows / hot_cell_rows)`` salts, and every right
+    row listed in that cell is repeated once per salt, so each pair still
+    meets exactly once while no task holds more than about ``hot_cell_rows``
+    left rows of one cell. Only the short list of hot cells reaches the
+    driver.
     """
     if d < 0 or (d == 0 and not inclusive) or math.isnan(d):
         return _renamed_pairs(left, right).withColumn("distance", F.lit(None).cast("double")).where(F.lit(False))
@@ -295,7 +308,7 @@ def distance_join(left: DataFrame, right: DataFrame, d: float, inclusive: bool =
     b = _neighbour_cells(right, size).withColumnRenamed("x", "bx").withColumnRenamed("y", "by")
     dist = planar_distance(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
     test = dist <= d if inclusive else dist < d
-    joined = a.join(b, ["_cx", "_cy"]).withColumn("distance", dist)
+    joined = salted_join(a, b, ["_cx", "_cy"], hot_cell_rows).withColumn("distance", dist)
     return joined.where(~F.isnan(F.col("distance")) & test).drop("_cx", "_cy")
 
 
@@ -307,7 +320,8 @@ def _renamed_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return a.select("*", *nulls).where(F.lit(False))
 
 
-def distance_join_count(points: DataFrame, d: float, inclusive: bool = False) -> DataFrame:
+def distance_join_count(points: DataFrame, d: float, inclusive: bool = False,
+                        hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
     """Number of ordered pairs (a, b) of ``points`` with distance below ``d``, a = b included.
 
     Identical coordinates are first merged into one weighted row, so a pair of
@@ -316,5 +330,5 @@ def distance_join_count(points: DataFrame, d: float, inclusive: bool = False) ->
     weighted = points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
     a = weighted.withColumnRenamed("w", "wa")
     b = weighted.withColumnRenamed("w", "wb")
-    pairs = distance_join(a, b, d, inclusive)
+    pairs = distance_join(a, b, d, inclusive, hot_cell_rows)
     return pairs.agg(F.coalesce(F.sum(F.col("wa") * F.col("wb")), F.lit(0)).cast("bigint").alias("count"))

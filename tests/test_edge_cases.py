@@ -233,3 +233,25 @@ def test_ordinal_numbers_a_hot_group_of_identical_rows(spark):
     got = [(r["o"], r["a"], r["b"]) for r in out.orderBy("o").collect()]
     expected = [(1, 2)] + [(7, 7)] * 400 + [(9, 9), (None, 1)]
     assert got == [(i, a, b) for i, (a, b) in enumerate(expected)]
+
+
+def test_distance_join_splits_hot_cells_without_changing_pairs(spark):
+    # Made-up points: a dense cluster (one hot cell) plus scattered points.
+    pts = [(0.001 * (i % 7), 0.001 * (i // 7)) for i in range(60)] + [(0.5, 0.5), (0.505, 0.5), (2.0, 2.0)]
+    df = points_df(spark, pts)
+    a = df.withColumnRenamed("point_id", "a")
+    b = df.withColumnRenamed("point_id", "b")
+    plain = sorted((r["a"], r["b"]) for r in spatial.distance_join(a, b, 0.02).collect())
+    salted = sorted((r["a"], r["b"]) for r in spatial.distance_join(a, b, 0.02, hot_cell_rows=5).collect())
+    brute = sorted((i, j) for i, p in enumerate(pts) for j, q in enumerate(pts) if math.dist(p, q) < 0.02)
+    assert plain == brute and salted == brute
+    assert spatial.distance_join_count(df, 0.02, hot_cell_rows=5).first()["count"] == len(brute)
+
+
+def test_salted_joins_match_plain_joins(spark, small_dir):
+    from tessera.sources import tables as table_reader
+
+    parsed = parse_tagged_lines(table_reader.read(spark, small_dir, "tagged_lines"))
+    plain = sorted(tuple(r) for r in joins.tagged_equijoin(parsed).collect())
+    salted = sorted(tuple(r) for r in joins.tagged_equijoin(parsed, hot_rows=3).collect())
+    assert plain == salted and len(plain) > 0

@@ -74,3 +74,9 @@ def test_city_match_ignores_case_but_not_spaces(spark):
     found = search.by_city(rows, "tempe").collect()
     assert sorted(r["city"] for r in found) == ["TEMPE", "Tempe", "Tempe"]
     assert all(r["line"].endswith(" $ ") for r in found)
+
+
+def test_competitor_counts_with_split_groups(spark):
+    rows = load_businesses(frame(spark)).rows
+    got = {r["business_id"]: r["competitors"] for r in search.competitor_counts(rows, 1.0, hot_rows=1).collect()}
+    assert got == brute_competitors(1.0)
