@@ -155,19 +155,25 @@ def range_join(
     cell: float | None = None,
     max_cells: int = DEFAULT_MAX_CELLS,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    hot_rows: int = DEFAULT_HOT_CELL_ROWS,
 ) -> DataFrame:
     """All (rectangle, point) pairs with the point inside the closed rectangle.
 
     ``rects`` needs ``x_min, y_min, x_max, y_max``; ``points`` needs ``x, y``.
     Other columns of both sides are carried through (names must not clash).
-    Each qualifying pair appears exactly once.
+    Each qualifying pair appears exactly once. When the rectangle listing is
+    too large to broadcast, cells holding more than ``hot_rows`` points are
+    split over salts.
     """
     index = index_rects(rects, rects.columns, cell, max_cells, broadcast_max_rows)
     if not index.levels:
         return _empty_pairs(rects, points)
     pts = explode_point_cells(points, index.cell, index.levels)
-    right = F.broadcast(index.cells) if index.broadcast else index.cells
-    joined = pts.join(right, ["_lvl", "_cx", "_cy"], "inner")
+    keys = ["_lvl", "_cx", "_cy"]
+    if index.broadcast:
+        joined = pts.join(F.broadcast(index.cells), keys)
+    else:
+        joined = salted_join(pts, index.cells, keys, hot_rows)
     cond = contains(F.col("x_min"), F.col("y_min"), F.col("x_max"), F.col("y_max"), F.col("x"), F.col("y"))
     return joined.where(cond).drop("_lvl", "_cx", "_cy")
 
@@ -215,6 +221,7 @@ def count_in_rects(
     count_name: str = "count",
     point_cols: list[str] | None = None,
     pre_aggregate: bool = True,
+    hot_rows: int = DEFAULT_HOT_CELL_ROWS,
 ) -> DataFrame:
     """Contained (rectangle, point) pairs counted per rectangle group and point columns.
 
@@ -222,20 +229,24 @@ def count_in_rects(
     shuffled before the partial aggregate. Otherwise (and if
     ``pre_aggregate``) points with identical coordinates and point columns
     are merged into one weighted row before the shuffle, so one location
-    holding a large share of the rows becomes a single row.
+    holding a large share of the rows becomes a single row, and cells still
+    holding more than ``hot_rows`` rows are split over salts.
     """
     point_cols = point_cols or []
     out_cols = group_cols + point_cols
     cond = contains(F.col("x_min"), F.col("y_min"), F.col("x_max"), F.col("y_max"), F.col("x"), F.col("y"))
     keys = ["_lvl", "_cx", "_cy"]
-    if index.broadcast or not pre_aggregate:
+    if index.broadcast:
+        pts = explode_point_cells(points.select("x", "y", *point_cols), index.cell, index.levels)
+        joined = pts.join(F.broadcast(index.cells), keys).where(cond)
+        return joined.groupBy(*out_cols).agg(F.count(F.lit(1)).alias(count_name))
+    if not pre_aggregate:
         pts = explode_point_cells(points.select("x", "y", *point_cols), index.cell, index.levels)
-        right = F.broadcast(index.cells) if index.broadcast else index.cells
-        joined = pts.join(right, keys).where(cond)
+        joined = salted_join(pts, index.cells, keys, hot_rows).where(cond)
         return joined.groupBy(*out_cols).agg(F.count(F.lit(1)).alias(count_name))
     weighted = points.groupBy("x", "y", *point_cols).agg(F.count(F.lit(1)).alias("_w"))
     pts = explode_point_cells(weighted, index.cell, index.levels)
-    joined = pts.join(index.cells, keys).where(cond)
+    joined = salted_join(pts, index.cells, keys, hot_rows).where(cond)
     return joined.groupBy(*out_cols).agg(F.sum("_w").cast("bigint").alias(count_name))
 
 
@@ -248,6 +259,7 @@ def range_join_counts(
     cell: float | None = None,
     max_cells: int = DEFAULT_MAX_CELLS,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    hot_rows: int = DEFAULT_HOT_CELL_ROWS,
 ) -> DataFrame:
     """Contained (rectangle, point) pairs counted per rectangle group and optional point columns.
 
@@ -258,7 +270,7 @@ def range_join_counts(
     index = index_rects(rects, group_cols, cell, max_cells, broadcast_max_rows)
     if not index.levels:
         return _empty_counts(rects, points, group_cols, point_cols, count_name)
-    return count_in_rects(points, index, group_cols, count_name, point_cols)
+    return count_in_rects(points, index, group_cols, count_name, point_cols, hot_rows=hot_rows)
 
 
 def _empty_counts(rects, points, group_cols, point_cols, count_name) -> DataFrame:

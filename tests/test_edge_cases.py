@@ -255,3 +255,17 @@ def test_salted_joins_match_plain_joins(spark, small_dir):
     plain = sorted(tuple(r) for r in joins.tagged_equijoin(parsed).collect())
     salted = sorted(tuple(r) for r in joins.tagged_equijoin(parsed, hot_rows=3).collect())
     assert plain == salted and len(plain) > 0
+
+
+def test_zone_joins_without_broadcast_split_hot_cells(spark):
+    # Made-up pickups crowded into one cell, plus a zone covering them.
+    pts = points_df(spark, [(0.001 * i, 0.001) for i in range(40)] + [(0.5, 0.5)])
+    zones = spark.createDataFrame([(1, 0.0, 0.0, 0.02, 0.02), (2, 0.4, 0.4, 0.6, 0.6), (3, 0.0, 0.0, 1.0, 1.0)],
+                                  "zone_id long, x_min double, y_min double, x_max double, y_max double")
+    broadcast = sorted(tuple(r) for r in spatial.range_join(zones, pts, cell=0.05).select("zone_id", "point_id").collect())
+    shuffled = sorted(tuple(r) for r in spatial.range_join(zones, pts, cell=0.05, broadcast_max_rows=0, hot_rows=4)
+                      .select("zone_id", "point_id").collect())
+    assert broadcast == shuffled and len(broadcast) == 21 + 1 + 41
+    counted = {r["zone_id"]: r["n"] for r in spatial.range_join_counts(
+        zones, pts, ["zone_id"], "n", cell=0.05, broadcast_max_rows=0, hot_rows=4).collect()}
+    assert counted == {1: 21, 2: 1, 3: 41}
