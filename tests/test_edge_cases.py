@@ -269,3 +269,11 @@ def test_zone_joins_without_broadcast_split_hot_cells(spark):
     counted = {r["zone_id"]: r["n"] for r in spatial.range_join_counts(
         zones, pts, ["zone_id"], "n", cell=0.05, broadcast_max_rows=0, hot_rows=4).collect()}
     assert counted == {1: 21, 2: 1, 3: 41}
+
+
+def test_equi_join_without_broadcast_splits_hot_keys(spark):
+    left = spark.createDataFrame([(1, i) for i in range(30)] + [(2, 99), (None, 5)], "k long, v long")
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")], "k long, w string")
+    got = sorted(tuple(r) for r in joins.equi_join(left, right, "k", "k", broadcast_max_rows=0, hot_rows=4).collect())
+    want = sorted(tuple(r) for r in joins.equi_join(left, right, "k", "k").collect())
+    assert got == want and len(got) == 61
