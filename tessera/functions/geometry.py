@@ -7,7 +7,6 @@ Text forms are read with :func:`with_point` and :func:`with_rect`.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,11 +85,6 @@ def haversine_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return F.lit(EARTH_RADIUS_MILES) * 2 * F.atan2(F.sqrt(a), F.sqrt(1 - a))
 
 
-def miles_per_degree() -> float:
-    """Arc length of one degree of a great circle, in miles."""
-    return EARTH_RADIUS_MILES * math.pi / 180.0
-
-
 def unit_sphere_miles(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     """3-D Cartesian position on the Earth sphere, in miles.
 

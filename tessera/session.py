@@ -50,14 +50,5 @@ def stable(df: DataFrame) -> DataFrame:
     the same order (for example numbering rows after a distributed sort). The
     data survives executor loss because it sits in the shared folder.
     """
-    ensure_checkpoint_dir(spark_of(df))
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
-def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """Read one input table stored as ``<table_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")

@@ -92,3 +92,20 @@ def test_writers_write_exact_lines(spark):
                                     "fragment_name string, userid long, movieid long, rating double")
     assert [r["value"] for r in fragments.report_lines(matches).collect()] == [
         "RangeRatingsPart1,1,2,1.5", "RoundRobinRatingsPart0,3,4,4.0"]
+
+
+def test_tagged_and_business_lines_round_trip(spark, small_dir):
+    from tessera.sources.tagged import parse_tagged_lines, read_tagged_text
+
+    lines = tables.read(spark, small_dir, "tagged_lines")
+    path = scratch_path(spark, "tagged-text")
+    lines.select(F.col("line").alias("value")).write.text(path)
+    cols = ["line", "tag", "key"]
+    assert multiset(parse_tagged_lines(read_tagged_text(spark, path)), cols) == multiset(parse_tagged_lines(lines), cols)
+
+    records = tables.read(spark, small_dir, "business_records")
+    bpath = scratch_path(spark, "business-lines")
+    records.select(F.col("record").alias("value")).write.text(bpath)
+    got = businesses.load_businesses(text.read_business_lines(spark, bpath)).rows
+    keep = ["business_id", "name", "latitude", "longitude"]
+    assert multiset(got, keep) == multiset(businesses.load_businesses(records).rows, keep)
