@@ -35,7 +35,7 @@ from tessera.sources import spatial as readers
 from tessera.sources.tables import TRIPS
 
 LATE_AFTER = "48 hours"
-BUCKETS_PER_PARTITION = 64
+BUCKETS_PER_PARTITION = 16
 
 
 def read_trip_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -61,8 +61,10 @@ def first_deliveries(rows: DataFrame, order: list[str], buckets: int | None = No
     keyed-state function handles a whole bucket with vectorised pandas
     rather than one id at a time. ``buckets`` defaults to
     ``BUCKETS_PER_PARTITION`` times the shuffle partitions, so it grows with
-    the cluster; raise it with the number of ids so each bucket's state stays
-    small. The output has the schema of ``rows``.
+    the cluster. A touched bucket rewrites its whole id list, so for a long
+    stream raise ``buckets`` with the number of ids: fewer ids per bucket
+    means less state written per micro-batch, more buckets means more (but
+    each vectorised) calls. The output has the schema of ``rows``.
     """
     schema = rows.schema
     if buckets is None:
