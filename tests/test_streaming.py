@@ -57,3 +57,40 @@ def test_round_robin_ingest_restart_keeps_rotation(spark, small_dir):
     accepted = sorted(r["seq"] for r in feed_reader.load_ratings(feed).rows.select("seq").collect())
     c = ratings.count()
     assert got == {seq: (c + j) % 5 for j, seq in enumerate(accepted)}
+
+
+def test_hot_cells_restart_equals_batch(spark, small_dir):
+    trips = tables.read(spark, small_dir, "trips")
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/in"
+    root = scratch_path(spark, "hot-stream-test")
+    early = F.to_date("ingest_ts") < F.lit("2019-04-01").cast("date")
+    trips.where(early).coalesce(1).write.parquet(src)
+    first = trip_streams.read_trip_stream(spark, src, files_per_trigger=1)
+    trip_streams.start_hot_cells(first, f"{root}/out", f"{root}/ck", 50, available_now=True).awaitTermination()
+    trips.where(~early).coalesce(1).write.mode("append").parquet(src)
+    again = trip_streams.read_trip_stream(spark, src, files_per_trigger=1)
+    trip_streams.start_hot_cells(again, f"{root}/out", f"{root}/ck", 50, available_now=True).awaitTermination()
+    streamed = [tuple(r) for r in trip_streams.latest(spark, f"{root}/out").orderBy("rank").collect()]
+    batch = [tuple(r) for r in hotspots.hot_cells(readers.load_trips(trips).rows, 50).orderBy("rank").collect()]
+    assert streamed == batch
+
+
+def test_range_ingest_restart_appends_each_row_once(spark, small_dir):
+    feed = tables.read(spark, small_dir, "rating_feed")
+    ratings = tables.read(spark, small_dir, "ratings")
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/feed"
+    root = scratch_path(spark, "range-stream-test")
+    fragments.range_partition(ratings, f"{root}/layout", 5)
+    batches = sorted(r[0] for r in feed.select("batch").distinct().collect())
+    half = batches[len(batches) // 2]
+    feed.where(F.col("batch") < half).coalesce(1).write.parquet(src)
+    s1 = feed_streams.read_feed_stream(spark, src, files_per_trigger=1)
+    feed_streams.start_range_ingest(s1, f"{root}/layout", f"{root}/q", f"{root}/ck", available_now=True).awaitTermination()
+    feed.where(F.col("batch") >= half).coalesce(1).write.mode("append").parquet(src)
+    s2 = feed_streams.read_feed_stream(spark, src, files_per_trigger=1)
+    feed_streams.start_range_ingest(s2, f"{root}/layout", f"{root}/q", f"{root}/ck", available_now=True).awaitTermination()
+    fragments.range_append(feed_reader.load_ratings(feed).rows, f"{root}/layout")
+
+    got = sorted(r["seq"] for r in fragments.appended_rows(spark, f"{root}/layout").collect())
+    accepted = feed_reader.load_ratings(feed).rows.where(F.col("rating").between(0, 5))
+    assert got == sorted(r["seq"] for r in accepted.select("seq").collect())
