@@ -64,9 +64,13 @@ def first_deliveries(rows: DataFrame, order: list[str], buckets: int | None = No
     the cluster. A touched bucket rewrites its whole id list, so for a long
     stream raise ``buckets`` with the number of ids: fewer ids per bucket
     means less state written per micro-batch, more buckets means more (but
-    each vectorised) calls. The output has the schema of ``rows``.
+    each vectorised) calls. ``buckets=0`` keeps one state entry per trip_id
+    instead: state written per micro-batch then grows only with the batch,
+    at the cost of one call per id. The output has the schema of ``rows``.
     """
     schema = rows.schema
+    if buckets == 0:
+        return _first_per_id(rows, order)
     if buckets is None:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = BUCKETS_PER_PARTITION * partitions
@@ -88,6 +92,26 @@ def first_deliveries(rows: DataFrame, order: list[str], buckets: int | None = No
     )
 
 
+def _first_per_id(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Per-trip_id state: emit an id's least row the first time it is seen, drop the rest."""
+
+    def pick(key, frames, state):
+        if state.exists:
+            for _ in frames:
+                pass
+            return
+        parts = list(frames)
+        group = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(group) > 1:
+            group = group.sort_values(order, na_position="first", kind="mergesort").head(1)
+        state.update((True,))
+        yield group
+
+    return rows.groupBy("trip_id").applyInPandasWithState(
+        pick, rows.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def trip_order(rows: DataFrame) -> list[str]:
     """ingest_ts, then the remaining columns in table order."""
     return ["ingest_ts"] + [c for c in rows.columns if c not in ("trip_id", "ingest_ts")]
@@ -109,13 +133,13 @@ def _start_deltas(rows: DataFrame, to_counts, output: str, checkpoint: str, avai
 
 
 def start_zone_counts(trips: DataFrame, zones: DataFrame, output: str, checkpoint: str,
-                      available_now: bool = False) -> StreamingQuery:
+                      available_now: bool = False, buckets: int | None = None) -> StreamingQuery:
     """Hot-zone count deltas per micro-batch, each trip_id counted once via its first delivery.
 
     ``zones`` is a static DataFrame of loaded rectangles. Read the running
     result with ``totals(spark, output, ["rectangle"], "count")``.
     """
-    firsts = first_deliveries(trips, trip_order(trips))
+    firsts = first_deliveries(trips, trip_order(trips), buckets)
 
     def counts(batch: DataFrame) -> DataFrame:
         return hotspots.hot_zones(zones, readers.load_trip_points(batch).rows)
@@ -132,14 +156,15 @@ def _late(loaded: DataFrame) -> DataFrame:
 
 
 def start_cell_counts(trips: DataFrame, output: str, late_output: str, checkpoint: str,
-                      grid: CellGrid = DEFAULT_GRID, available_now: bool = False) -> list[StreamingQuery]:
+                      grid: CellGrid = DEFAULT_GRID, available_now: bool = False,
+                      buckets: int | None = None) -> list[StreamingQuery]:
     """Cell count deltas per micro-batch (late rows dropped, each trip_id counted once via its
     first on-time delivery), and a side query appending late rows to ``late_output``.
 
     Read the running result with ``totals(spark, output, ["x", "y", "z"], "c")``.
     """
     on_time = _on_time(readers.load_trips(trips).rows)
-    firsts = first_deliveries(on_time, trip_order(on_time))
+    firsts = first_deliveries(on_time, trip_order(on_time), buckets)
     counts = _start_deltas(firsts, lambda b: hotspots.cell_counts(b, grid), output, f"{checkpoint}/counts",
                            available_now)
     late = _late(readers.load_trips(trips).rows)

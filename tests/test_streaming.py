@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from tessera.streaming import ratings as feed_streams
 from tessera.streaming import trips as trip_streams
 
 
-def test_zone_counts_restart_equals_batch(spark, small_dir):
+@pytest.mark.parametrize("buckets", [None, 0])
+def test_zone_counts_restart_equals_batch(spark, small_dir, buckets):
     trips = tables.read(spark, small_dir, "trips")
     zones = readers.load_rectangles(tables.read(spark, small_dir, "trip_zones")).rows
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/in"
@@ -24,10 +27,10 @@ def test_zone_counts_restart_equals_batch(spark, small_dir):
     early = F.to_date("ingest_ts") < F.lit("2019-04-01").cast("date")
     trips.where(early).coalesce(1).write.parquet(src)
     first = trip_streams.read_trip_stream(spark, src, files_per_trigger=1)
-    trip_streams.start_zone_counts(first, zones, f"{root}/out", f"{root}/ck", available_now=True).awaitTermination()
+    trip_streams.start_zone_counts(first, zones, f"{root}/out", f"{root}/ck", True, buckets).awaitTermination()
     trips.where(~early).coalesce(1).write.mode("append").parquet(src)
     again = trip_streams.read_trip_stream(spark, src, files_per_trigger=1)
-    trip_streams.start_zone_counts(again, zones, f"{root}/out", f"{root}/ck", available_now=True).awaitTermination()
+    trip_streams.start_zone_counts(again, zones, f"{root}/out", f"{root}/ck", True, buckets).awaitTermination()
     streamed = {r["rectangle"]: r["count"] for r in trip_streams.totals(spark, f"{root}/out", ["rectangle"], "count").collect()}
 
     rest = [c for c in trips.columns if c not in ("trip_id", "ingest_ts")]
