@@ -28,7 +28,12 @@ DAY_OF_YEAR = "day_of_year"
 
 @dataclass(frozen=True)
 class CellGrid:
-    """Index bounds (inclusive) of a space-time grid, its cell size and time axis."""
+    """Index bounds (inclusive) of a space-time grid, its cell size and time axis.
+
+    The defaults are the analysis grid of the trip data: longitude −74.50 to
+    −73.70 and latitude 40.50 to 40.90 in 0.01° cells (indexes −7450…−7370
+    and 4050…4090), and day of month 1…31.
+    """
 
     x_lo: int = -7450
     x_hi: int = -7370
