@@ -352,62 +352,74 @@ def reconstruct(spark: SparkSession, range_root: str, rr_root: str) -> DataFrame
     )
 
 
-def _multiset_gaps(source: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row: missing (source copies not stored) and extra (stored copies beyond the source)."""
-    a = source.groupBy(*RATING_COLS).agg(F.count(F.lit(1)).alias("_a"))
-    b = stored.groupBy(*RATING_COLS).agg(F.count(F.lit(1)).alias("_b"))
-    a = a.select(*[F.col(c).alias(f"l_{c}") for c in RATING_COLS], "_a")
-    cond = None
-    for c in RATING_COLS:
-        eq = F.col(f"l_{c}").eqNullSafe(F.col(c))
-        cond = eq if cond is None else cond & eq
-    both = a.join(b, cond, "full_outer")
-    na = F.coalesce(F.col("_a"), F.lit(0))
-    nb = F.coalesce(F.col("_b"), F.lit(0))
-    return both.agg(
-        F.coalesce(F.sum(F.greatest(na - nb, F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
-        F.coalesce(F.sum(F.greatest(nb - na, F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"),
-    )
-
-
 def layout_audit(source: DataFrame, range_root: str, rr_root: str) -> DataFrame:
     """Completeness, disjointness and placement of both layouts against ``source``, as multisets.
 
     One row per layout: source_rows, stored_rows, rejected_rows, missing_rows,
-    extra_rows, misplaced_rows and ok. Each figure is a distributed aggregate;
-    only the resulting numbers reach the driver.
+    extra_rows, misplaced_rows and ok.
+
+    Everything comes from one aggregation: the source rows, the range layout
+    (fragments and rejects) and the round-robin layout are tagged and
+    unioned, grouped by the four row values (grouping treats NULLs as equal),
+    and the per-group copies are compared. Only the final numbers reach the
+    driver-side result.
     """
     spark = source.sparkSession
-    src = source.select(*RATING_COLS)
-    source_rows = src.count()
-
     rmeta = read_meta(spark, range_root)
-    rstored = read_fragments(spark, range_root)
-    rrej = read_rejects(spark, range_root).select(*RATING_COLS)
+    qmeta = read_meta(spark, rr_root)
+    zero = F.lit(0)
+    one = F.lit(1)
     expected = F.coalesce(range_fragment(F.col("rating"), rmeta.bounds), F.lit(-1))
-    r = rstored.agg(
-        F.count(F.lit(1)).alias("stored"),
-        F.count_if(F.col("fragment").cast("int") != expected).alias("misplaced"),
-    ).first()
-    rejected = rrej.count()
-    rgap = _multiset_gaps(src, rstored.select(*RATING_COLS).unionByName(rrej)).first()
 
-    qmeta = read_meta(spark, rr_root)
+    def tagged(df: DataFrame, src=zero, rng=zero, rej=zero, rr=zero, rng_bad=zero, rr_bad=zero) -> DataFrame:
+        return df.select(
+            *RATING_COLS,
+            src.alias("_src"), rng.alias("_rng"), rej.alias("_rej"), rr.alias("_rr"),
+            rng_bad.cast("int").alias("_rng_bad"), rr_bad.cast("int").alias("_rr_bad"),
+        )
+
+    rstored = read_fragments(spark, range_root)
     qstored = read_fragments(spark, rr_root)
-    q = qstored.agg(
-        F.count(F.lit(1)).alias("stored"),
-        F.count_if(F.col("fragment").cast("bigint") != F.col("ordinal") % qmeta.n).alias("misplaced"),
-    ).first()
-    qgap = _multiset_gaps(src, qstored.select(*RATING_COLS)).first()
-
-    rows = [
-        (RANGE, source_rows, r["stored"], rejected, rgap["missing_rows"], rgap["extra_rows"], r["misplaced"]),
-        (ROUND_ROBIN, source_rows, q["stored"], 0, qgap["missing_rows"], qgap["extra_rows"], q["misplaced"]),
-    ]
-    out = spark.createDataFrame(
-        rows,
-        "layout string, source_rows bigint, stored_rows bigint, rejected_rows bigint, "
-        "missing_rows bigint, extra_rows bigint, misplaced_rows bigint",
+    union = (
+        tagged(source, src=one)
+        .unionByName(tagged(rstored, rng=one, rng_bad=F.col("fragment").cast("int") != expected))
+        .unionByName(tagged(read_rejects(spark, range_root), rej=one))
+        .unionByName(tagged(qstored, rr=one, rr_bad=F.col("fragment").cast("bigint") != F.col("ordinal") % qmeta.n))
     )
+    groups = union.groupBy(*RATING_COLS).agg(
+        *[F.sum(c).alias(c) for c in ("_src", "_rng", "_rej", "_rr", "_rng_bad", "_rr_bad")]
+    )
+    kept_range = F.col("_rng") + F.col("_rej")
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    figures = groups.agg(
+        total("_src").alias("source_rows"),
+        total("_rng").alias("range_stored"),
+        total("_rej").alias("range_rejected"),
+        total(F.greatest(F.col("_src") - kept_range, zero)).alias("range_missing"),
+        total(F.greatest(kept_range - F.col("_src"), zero)).alias("range_extra"),
+        total("_rng_bad").alias("range_misplaced"),
+        total("_rr").alias("rr_stored"),
+        total(F.greatest(F.col("_src") - F.col("_rr"), zero)).alias("rr_missing"),
+        total(F.greatest(F.col("_rr") - F.col("_src"), zero)).alias("rr_extra"),
+        total("_rr_bad").alias("rr_misplaced"),
+    )
+    cols = "layout string, source_rows bigint, stored_rows bigint, rejected_rows bigint, " \
+           "missing_rows bigint, extra_rows bigint, misplaced_rows bigint"
+    per_layout = figures.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(RANGE).alias("layout"), "source_rows", F.col("range_stored").alias("stored_rows"),
+                         F.col("range_rejected").alias("rejected_rows"), F.col("range_missing").alias("missing_rows"),
+                         F.col("range_extra").alias("extra_rows"), F.col("range_misplaced").alias("misplaced_rows")),
+                F.struct(F.lit(ROUND_ROBIN).alias("layout"), "source_rows", F.col("rr_stored").alias("stored_rows"),
+                         F.lit(0).cast("bigint").alias("rejected_rows"), F.col("rr_missing").alias("missing_rows"),
+                         F.col("rr_extra").alias("extra_rows"), F.col("rr_misplaced").alias("misplaced_rows")),
+            )
+        ).alias("r")
+    ).select("r.*")
+    out = per_layout.select(*[F.col(c.split()[0]) for c in cols.split(", ")])
     ok = (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0) & (F.col("misplaced_rows") == 0)
     return out.withColumn("ok", ok)

@@ -277,3 +277,27 @@ def test_equi_join_without_broadcast_splits_hot_keys(spark):
     got = sorted(tuple(r) for r in joins.equi_join(left, right, "k", "k", broadcast_max_rows=0, hot_rows=4).collect())
     want = sorted(tuple(r) for r in joins.equi_join(left, right, "k", "k").collect())
     assert got == want and len(got) == 61
+
+
+def test_layout_audit_finds_missing_extra_and_misplaced_rows(spark):
+    schema = "userid long, movieid long, rating double, timestamp long"
+    source = spark.createDataFrame([(1, 1, 1.0, 10), (2, 2, 4.5, 20), (2, 2, 4.5, 20), (3, 3, None, 30)], schema)
+    rng = scratch_path(spark, "audit-range")
+    rr = scratch_path(spark, "audit-rr")
+    fragments.range_partition(source, rng, 5)
+    fragments.round_robin_partition(source, rr, 5)
+    healthy = {r["layout"]: r for r in fragments.layout_audit(source, rng, rr).collect()}
+    assert healthy["range"]["ok"] and healthy["round_robin"]["ok"]
+    assert (healthy["range"]["stored_rows"], healthy["range"]["rejected_rows"]) == (3, 1)
+
+    # Damage the range layout: a stray copy of a 4.5 rating written into fragment 0.
+    stray = spark.createDataFrame([(2, 2, 4.5, 20, None, None, 0)],
+                                  "userid long, movieid long, rating double, timestamp long, seq long, batch long, fragment int")
+    stray.write.mode("append").partitionBy("fragment").parquet(rng)
+    damaged = {r["layout"]: r for r in fragments.layout_audit(source, rng, rr).collect()}
+    assert (damaged["range"]["extra_rows"], damaged["range"]["misplaced_rows"], damaged["range"]["ok"]) == (1, 1, False)
+
+    # A source with one more row than was stored: one missing row in each layout.
+    bigger = source.unionByName(spark.createDataFrame([(9, 9, 2.0, 90)], schema))
+    grown = {r["layout"]: r for r in fragments.layout_audit(bigger, rng, rr).collect()}
+    assert grown["round_robin"]["missing_rows"] == 1 and grown["range"]["missing_rows"] == 1
