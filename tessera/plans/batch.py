@@ -21,7 +21,8 @@ from tessera.session import scratch_path
 from tessera.sources import tables
 
 SPATIAL_QUERIES = {"rangequery": 1, "rangejoinquery": 0, "distancequery": 2, "distancejoinquery": 1}
-HOT_SPOT_ANALYSES = {"hotzoneanalysis": 0, "hotcellanalysis": 0}
+# Parameters: the trips table and the zones table; the trips table.
+HOT_SPOT_ANALYSES = {"hotzoneanalysis": 2, "hotcellanalysis": 1}
 
 
 @dataclass(frozen=True)
@@ -88,24 +89,27 @@ def run_spatial_launch(spark: SparkSession, table_dir: str, prefix: str,
     return spark.createDataFrame(results, "idx int, query string, count bigint")
 
 
-DEFAULT_HOT_SPOT_LAUNCH = ["hotzoneanalysis", "hotcellanalysis"]
+DEFAULT_HOT_SPOT_LAUNCH = ["hotzoneanalysis", "trips", "trip_zones", "hotcellanalysis", "trips"]
 
 
 def run_hot_spot_launch(spark: SparkSession, table_dir: str, prefix: str,
                         words: list[str] | None = None, k: int = 50, mode: str = "errorifexists") -> DataFrame:
     """Run hot-zone and hot-cell analyses; analysis i writes its result to ``prefix + i``.
 
+    ``hotzoneanalysis`` takes the trips table and the zones table,
+    ``hotcellanalysis`` the trips table, each named as in ``table_dir``.
+
     ``mode`` is the save mode of every result ("overwrite" replaces earlier ones).
 
     Returns one row per analysis: idx, analysis (the name as given) and rows written.
     """
     calls = parse_launch(words if words is not None else DEFAULT_HOT_SPOT_LAUNCH, HOT_SPOT_ANALYSES)
-    trips = tables.read(spark, table_dir, "trips")
     results = []
     for idx, call in enumerate(calls):
         path = f"{prefix}{idx}"
+        trips = tables.read(spark, table_dir, call.params[0], "trips")
         if call.name.lower() == "hotzoneanalysis":
-            zones = readers.load_rectangles(tables.read(spark, table_dir, "trip_zones")).rows
+            zones = readers.load_rectangles(tables.read(spark, table_dir, call.params[1], "trip_zones")).rows
             result = hot_ops.hot_zones(zones, readers.load_trip_points(trips).rows)
             write_sorted_csv(result, path, ["rectangle"], mode)
         else:

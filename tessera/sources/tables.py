@@ -64,9 +64,9 @@ def table_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name}.parquet"
 
 
-def read(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """Read input table ``name`` from ``table_dir`` with its declared schema."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(table_dir, name)))
+def read(spark: SparkSession, table_dir: str, name: str, kind: str | None = None) -> DataFrame:
+    """Read input table ``name`` from ``table_dir`` with the declared schema of ``kind`` (default: ``name``)."""
+    return spread(spark.read.schema(SCHEMAS[kind or name]).parquet(table_path(table_dir, name)))
 
 
 def spread(df: DataFrame) -> DataFrame:

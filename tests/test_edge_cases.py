@@ -301,3 +301,17 @@ def test_layout_audit_finds_missing_extra_and_misplaced_rows(spark):
     bigger = source.unionByName(spark.createDataFrame([(9, 9, 2.0, 90)], schema))
     grown = {r["layout"]: r for r in fragments.layout_audit(bigger, rng, rr).collect()}
     assert grown["round_robin"]["missing_rows"] == 1 and grown["range"]["missing_rows"] == 1
+
+
+def test_launch_parsing():
+    from tessera.plans.batch import HOT_SPOT_ANALYSES, SPATIAL_QUERIES, parse_launch
+
+    calls = parse_launch(["RangeQuery", "0,0,1,1", "distancejoinquery", "0.1"], SPATIAL_QUERIES)
+    assert [(c.name, c.params) for c in calls] == [("RangeQuery", ("0,0,1,1",)), ("distancejoinquery", ("0.1",))]
+    with pytest.raises(ValueError):
+        parse_launch(["rangequery"], SPATIAL_QUERIES)
+    with pytest.raises(ValueError):
+        parse_launch(["nosuchquery", "1"], SPATIAL_QUERIES)
+    with pytest.raises(ValueError):
+        parse_launch(["hotcellanalysis", "trips", "trip_zones"], HOT_SPOT_ANALYSES)
+    assert len(parse_launch(["HotZoneAnalysis", "trips", "trip_zones", "hotcellanalysis", "trips"], HOT_SPOT_ANALYSES)) == 2
