@@ -27,9 +27,13 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int | No
 
 def _ingest(feed: DataFrame, root: str, quarantine: str, checkpoint: str, append, available_now: bool) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        loaded = feed_reader.load_ratings(batch)
-        loaded.rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        append(loaded.rows, root)
+        batch.persist()
+        try:
+            loaded = feed_reader.load_ratings(batch)
+            loaded.rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            append(loaded.rows, root)
+        finally:
+            batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

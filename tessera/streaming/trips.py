@@ -185,8 +185,12 @@ def start_hot_cells(trips: DataFrame, output: str, checkpoint: str, k: int = 50,
     counts = hotspots.cell_counts(readers.load_trips(trips).rows, grid)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        top = hotspots.rank_cells(hotspots.cell_scores(batch, grid), k)
-        top.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        batch.persist()
+        try:
+            top = hotspots.rank_cells(hotspots.cell_scores(batch, grid), k)
+            top.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
