@@ -16,10 +16,11 @@ k-th row goes to fragment ``k mod N``. The ordinal is computed with the
 two-phase numbering of :mod:`tessera.operators.ordering` and stored with
 the row, so appends continue the rotation and audits can check placement.
 
-Appends are idempotent: rows carry their feed ``seq`` and ``batch``; an append
-skips batches already logged and, to close the window between the data
-commit and the log write, any ``seq`` already stored. Plain Parquet has no
-transactions, so one writer per layout is assumed.
+Appends are idempotent: rows carry their feed ``seq`` and ``batch``, and an
+append skips every ``seq`` already stored, so a rerun, a restart or a feed
+batch split across micro-batches appends each row exactly once. The
+``_applied`` log records which batches each append touched. Plain Parquet has
+no transactions, so one writer per layout is assumed.
 """
 
 from __future__ import annotations
@@ -203,14 +204,18 @@ def layout_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _unapplied(spark: SparkSession, root: str, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Drop rows of batches already logged, and rows whose ``seq`` is already stored."""
-    logged = applied_batches(spark, root).select("batch")
-    fresh = rows.join(logged, "batch", "left_anti")
-    first = fresh.agg(F.min("seq")).first()[0]
+    """Drop rows whose ``seq`` is already stored (``seq`` is unique per feed row).
+
+    The check is per row, not per batch, so a feed batch split across two
+    micro-batches is completed rather than skipped. Only stored rows with a
+    ``seq`` at least the smallest incoming one are read, which Parquet
+    statistics narrow to the recent files.
+    """
+    first = rows.agg(F.min("seq")).first()[0]
     if first is None:
-        return fresh.where(F.lit(False))
+        return rows.where(F.lit(False))
     seen = stored.where(F.col("seq") >= first).select("seq")
-    return fresh.join(seen, "seq", "left_anti")
+    return rows.join(seen, "seq", "left_anti")
 
 
 def _start_log(spark: SparkSession, root: str) -> None:
@@ -226,8 +231,8 @@ def range_append(rows: DataFrame, root: str) -> DataFrame:
     """Route feed rows (seq, batch, userid, movieid, rating, timestamp) into a range layout.
 
     In-range rows are appended to their fragments by the stored bounds; the
-    rest are appended to the rejects. Returns the appended rows with their
-    fragment (read back from storage). Existing files are never rewritten.
+    rest are appended to the rejects. Returns the rows this call appended to
+    fragments, with their fragment. Existing files are never rewritten.
     """
     spark = rows.sparkSession
     meta = read_meta(spark, root)
@@ -240,7 +245,7 @@ def range_append(rows: DataFrame, root: str) -> DataFrame:
     _log_batches(spark, root, new.select("seq", "batch"), version)
     total = read_fragments(spark, root).count()
     _write_meta(spark, root, LayoutMeta(version, meta.scheme, meta.n, meta.lo, meta.hi, meta.bounds, total))
-    return appended_rows(spark, root, [version])
+    return new.where(F.col("fragment").isNotNull()).select("seq", *RATING_COLS, "fragment")
 
 
 def round_robin_append(rows: DataFrame, root: str) -> DataFrame:
@@ -262,15 +267,12 @@ def round_robin_append(rows: DataFrame, root: str) -> DataFrame:
     _log_batches(spark, root, placed.select("seq", "batch"), version)
     total = read_fragments(spark, root).count()
     _write_meta(spark, root, LayoutMeta(version, meta.scheme, meta.n, None, None, None, total))
-    return appended_rows(spark, root, [version])
+    return placed.select("seq", *RATING_COLS, "fragment")
 
 
-def appended_rows(spark: SparkSession, root: str, versions: list[int] | None = None) -> DataFrame:
-    """Rows appended from the feed (optionally only by the given versions): seq and fragment."""
+def appended_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every row appended from the feed so far: seq, the rating columns and fragment."""
     stored = read_fragments(spark, root).where(F.col("seq").isNotNull())
-    if versions is not None:
-        batches = applied_batches(spark, root).where(F.col("version").isin(versions)).select("batch").distinct()
-        stored = stored.join(F.broadcast(batches), "batch", "left_semi")
     return stored.select("seq", *RATING_COLS, F.col("fragment").cast("int").alias("fragment"))
 
 

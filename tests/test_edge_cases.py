@@ -315,3 +315,21 @@ def test_launch_parsing():
     with pytest.raises(ValueError):
         parse_launch(["hotcellanalysis", "trips", "trip_zones"], HOT_SPOT_ANALYSES)
     assert len(parse_launch(["HotZoneAnalysis", "trips", "trip_zones", "hotcellanalysis", "trips"], HOT_SPOT_ANALYSES)) == 2
+
+
+def test_append_completes_a_batch_split_across_calls(spark):
+    base = spark.createDataFrame([(1, 1, 1.0, 10)], "userid long, movieid long, rating double, timestamp long")
+    feed = spark.createDataFrame(
+        [(5, 3, 1, 9, 2.5, 30), (6, 3, 1, 9, 3.5, 31), (7, 3, 2, 8, 0.0, 32)],
+        "seq long, batch long, userid long, movieid long, rating double, timestamp long",
+    )
+    for kind in ("range", "rr"):
+        root = scratch_path(spark, f"split-{kind}")
+        build = fragments.range_partition if kind == "range" else fragments.round_robin_partition
+        append = fragments.range_append if kind == "range" else fragments.round_robin_append
+        build(base, root, 5)
+        append(feed.where(F.col("seq") == 5), root)
+        append(feed, root)
+        append(feed, root)
+        got = sorted(r["seq"] for r in fragments.appended_rows(spark, root).collect())
+        assert got == [5, 6, 7]
