@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tessera.operators import dedup
@@ -29,3 +31,13 @@ def test_merges_agree_whatever_the_grouping(spark, small_dir):
     assert added and min(added) >= 20190401
     assert rows(dedup.read_curated(spark, stepwise)) == expected
     assert rows(dedup.latest_per_trip(trips.drop("batch"))) == expected
+
+
+def test_a_batch_merged_in_pieces_ends_up_whole(spark, small_dir):
+    trips = tables.read(spark, small_dir, "trips").withColumn("batch", F.lit(1).cast("bigint"))
+    root = scratch_path(spark, "curated-pieces")
+    dedup.merge_batches(trips.where(F.col("trip_id") % 2 == 0), root)
+    dedup.merge_batches(trips, root)
+    dedup.merge_batches(trips, root)
+    stored = spark.read.parquet(f"{root}/deltas").drop("batch")
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, trips.drop("batch").collect()))
