@@ -333,3 +333,20 @@ def test_append_completes_a_batch_split_across_calls(spark):
         append(feed, root)
         got = sorted(r["seq"] for r in fragments.appended_rows(spark, root).collect())
         assert got == [5, 6, 7]
+
+
+def test_strict_mode_fails_every_loader_on_a_malformed_row(spark):
+    from tessera.sources.businesses import load_businesses
+
+    # Made-up malformed inputs, one per loader.
+    trips = spark.createDataFrame([(1, "2019-04-31 10:00:00", "(-73.9,40.7)")], "trip_id long, pickup_time string, pickup string") \
+        .withColumn("ingest_ts", F.lit(None).cast("timestamp_ntz"))
+    points = spark.createDataFrame([(1, "(-88.1,32.5)")], "point_id long, location string")
+    feed = spark.createDataFrame([(1, 0, "1:2:3:4")], "seq long, batch long, line string")
+    records = spark.createDataFrame([("[1, 2]",)], "record string")
+    for loaded in (readers.load_trips(trips, STRICT), readers.load_points(points, STRICT),
+                   feed_reader.load_ratings(feed, STRICT), load_businesses(records, STRICT)):
+        with pytest.raises(Exception):
+            loaded.rows.collect()
+    good = spark.createDataFrame([(2, "-88.1,32.5")], "point_id long, location string")
+    assert readers.load_points(good, STRICT).rows.count() == 1
