@@ -57,6 +57,19 @@ META_SCHEMA = StructType(
         StructField("rows", LongType()),
     ]
 )
+REJECTS_SCHEMA = StructType(
+    [
+        StructField("userid", LongType()),
+        StructField("movieid", LongType()),
+        StructField("rating", DoubleType()),
+        StructField("timestamp", LongType()),
+        StructField("seq", LongType()),
+        StructField("batch", LongType()),
+    ]
+)
+LAYOUT_SCHEMA = StructType(
+    REJECTS_SCHEMA.fields + [StructField("ordinal", LongType()), StructField("fragment", IntegerType())]
+)
 APPLIED_SCHEMA = StructType(
     [StructField("batch", LongType()), StructField("rows", LongType()), StructField("version", LongType())]
 )
@@ -141,12 +154,17 @@ def read_meta(spark: SparkSession, root: str) -> LayoutMeta:
 
 
 def read_fragments(spark: SparkSession, root: str) -> DataFrame:
-    """The stored rows of a layout, with their ``fragment``."""
-    return spark.read.parquet(root)
+    """The stored rows of a layout, with their ``fragment``.
+
+    Read with the declared layout schema, so a layout whose fragments are all
+    empty reads as an empty DataFrame (``ordinal`` is NULL for range layouts).
+    """
+    return spark.read.schema(LAYOUT_SCHEMA).parquet(root)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/_rejects")
+    """The rows a range layout rejected (NULL or out-of-range ratings)."""
+    return spark.read.schema(REJECTS_SCHEMA).parquet(f"{root}/_rejects")
 
 
 def applied_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +191,7 @@ def range_partition(ratings: DataFrame, root: str, n: int = 5, lo: float = 0.0,
     rows = _with_feed_cols(ratings).withColumn("fragment", range_fragment(F.col("rating"), bounds))
     rows.where(F.col("fragment").isNotNull()).write.mode("errorifexists").partitionBy("fragment").parquet(root)
     rows.where(F.col("fragment").isNull()).drop("fragment").write.mode("errorifexists").parquet(f"{root}/_rejects")
-    stored = spark.read.parquet(root).count()
+    stored = read_fragments(spark, root).count()
     _start_log(spark, root)
     _write_meta(spark, root, LayoutMeta(1, RANGE, n, float(lo), float(hi), bounds, stored))
 
@@ -190,7 +208,7 @@ def round_robin_partition(ratings: DataFrame, root: str, n: int = 5) -> None:
     numbered = with_ordinal(base, round_robin_order(base), "ordinal")
     rows = numbered.withColumn("fragment", (F.col("ordinal") % n).cast("int"))
     rows.write.mode("errorifexists").partitionBy("fragment").parquet(root)
-    stored = spark.read.parquet(root).count()
+    stored = read_fragments(spark, root).count()
     _start_log(spark, root)
     _write_meta(spark, root, LayoutMeta(1, ROUND_ROBIN, n, None, None, None, stored))
 

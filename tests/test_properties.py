@@ -59,3 +59,25 @@ def test_range_fragment_expression_agrees_with_bounds(spark, n, ratings):
     df = spark.createDataFrame([(v,) for v in ratings], "rating double")
     got = [r[0] for r in df.select(fragments.range_fragment(F.col("rating"), b)).collect()]
     assert got == [fragments.fragment_holding(b, v) for v in ratings]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(n=st.integers(min_value=1, max_value=9),
+       rows=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 3),
+                               st.sampled_from([None, -1.0, 0.0, 2.5, 5.0, 7.0])), min_size=1, max_size=30))
+def test_layouts_rebuild_the_input_for_any_n(spark, n, rows):
+    from collections import Counter
+
+    from tessera.session import scratch_path
+
+    data = [(u, m, r, 100) for u, m, r in rows]
+    df = spark.createDataFrame(data, "userid long, movieid long, rating double, timestamp long")
+    rng, rr = scratch_path(spark, "prop-range"), scratch_path(spark, "prop-rr")
+    fragments.range_partition(df, rng, n)
+    fragments.round_robin_partition(df, rr, n)
+    rebuilt = fragments.reconstruct(spark, rng, rr).collect()
+    for layout in ("range", "round_robin"):
+        assert Counter(tuple(r)[1:] for r in rebuilt if r["source"] == layout) == Counter(data)
+    sizes = Counter(r["fragment"] for r in fragments.layout_rows(spark, rr).collect())
+    counts = [sizes.get(i, 0) for i in range(n)]
+    assert max(counts) - min(counts) <= 1 and counts == sorted(counts, reverse=True)
