@@ -41,7 +41,7 @@ def stream_trip_zone_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     trips = trip_streams.read_trip_stream(spark, table_stream_path(table_dir, "trips"))
     zones = readers.load_rectangles(tables.read(spark, table_dir, "trip_zones")).rows
     _wait(trip_streams.start_zone_counts(trips, zones, f"{root}/out", f"{root}/checkpoint", available_now=True))
-    return trip_streams.totals(spark, f"{root}/out", ["rectangle"], "count")
+    return trip_streams.totals(spark, f"{root}/out", ["rectangle"], "count", "rectangle string, count bigint")
 
 
 def stream_cell_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def stream_cell_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     trips = trip_streams.read_trip_stream(spark, table_stream_path(table_dir, "trips"))
     _wait(*trip_streams.start_cell_counts(trips, f"{root}/out", f"{root}/late", f"{root}/checkpoint",
                                           available_now=True))
-    return trip_streams.totals(spark, f"{root}/out", ["x", "y", "z"], "c")
+    return trip_streams.totals(spark, f"{root}/out", ["x", "y", "z"], "c", "x int, y int, z int, c bigint")
 
 
 def stream_hot_cells(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def stream_hot_cells(spark: SparkSession, table_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-hot-cells")
     trips = trip_streams.read_trip_stream(spark, table_stream_path(table_dir, "trips"))
     _wait(trip_streams.start_hot_cells(trips, f"{root}/out", f"{root}/checkpoint", TOP_K, available_now=True))
-    return trip_streams.latest(spark, f"{root}/out")
+    return trip_streams.latest(spark, f"{root}/out", "rank int, x int, y int, z int, score double")
 
 
 def _appended(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ publishing is idempotent. :func:`latest` reads the newest snapshot and
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,9 +47,14 @@ def read_trip_stream(spark: SparkSession, path: str, files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def latest(spark: SparkSession, output: str) -> DataFrame:
-    """The newest snapshot published under ``output``."""
-    snapshots = spark.read.parquet(output)
+def latest(spark: SparkSession, output: str, schema: str | None = None) -> DataFrame:
+    """The newest snapshot published under ``output``; empty (with ``schema``) before the first one."""
+    try:
+        snapshots = spark.read.parquet(output)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     newest = snapshots.agg(F.max("batch_id")).first()[0]
     return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
 
@@ -117,9 +123,14 @@ def trip_order(rows: DataFrame) -> list[str]:
     return ["ingest_ts"] + [c for c in rows.columns if c not in ("trip_id", "ingest_ts")]
 
 
-def totals(spark: SparkSession, output: str, keys: list[str], value: str) -> DataFrame:
-    """Sum the per-batch count deltas published under ``output``."""
-    deltas = spark.read.parquet(output)
+def totals(spark: SparkSession, output: str, keys: list[str], value: str, schema: str | None = None) -> DataFrame:
+    """Sum the per-batch count deltas published under ``output``; empty (with ``schema``) before any."""
+    try:
+        deltas = spark.read.parquet(output)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     return deltas.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
 
 

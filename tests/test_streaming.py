@@ -97,3 +97,9 @@ def test_range_ingest_restart_appends_each_row_once(spark, small_dir):
     got = sorted(r["seq"] for r in fragments.appended_rows(spark, f"{root}/layout").collect())
     accepted = feed_reader.load_ratings(feed).rows.where(F.col("rating").between(0, 5))
     assert got == sorted(r["seq"] for r in accepted.select("seq").collect())
+
+
+def test_results_of_a_stream_without_input_are_empty(spark):
+    out = scratch_path(spark, "never-written")
+    assert trip_streams.totals(spark, out, ["rectangle"], "count", "rectangle string, count bigint").count() == 0
+    assert trip_streams.latest(spark, out, "rank int, x int, y int, z int, score double").count() == 0
