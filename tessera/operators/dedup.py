@@ -85,7 +85,9 @@ def applied_batches(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def read_curated(spark: SparkSession, root: str) -> DataFrame:
-    """The curated table: one row per trip_id, latest delivery wins."""
+    """The curated table: one row per trip_id, latest delivery wins (empty before the first merge)."""
+    if applied_batches(spark, root) is None:
+        return spark.createDataFrame([], TRIPS)
     deltas = spark.read.parquet(f"{root}/deltas").select(*TRIP_COLUMNS)
     return latest_per_trip(deltas)
 

@@ -136,7 +136,14 @@ def totals(spark: SparkSession, output: str, keys: list[str], value: str, schema
 
 def _start_deltas(rows: DataFrame, to_counts, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        to_counts(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        # Materialise the micro-batch once, so its keyed state is committed even
+        # when the counts need none of its rows (for example with no zones).
+        batch.persist()
+        try:
+            batch.count()
+            to_counts(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = rows.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
