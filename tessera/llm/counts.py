@@ -80,7 +80,7 @@ class PieceCounter:
         known = self._known
         if self._whole:
             words = [SPACE + text.replace(" ", SPACE)]
-        elif "  " in text or text[0] == " " or text[-1] == " ":
+        elif "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
             words = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", SPACE + text.replace(" ", SPACE))
         else:
             words = text.split(" ")

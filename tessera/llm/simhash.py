@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
+from tessera.llm.meeting import in_blocks
 from tessera.llm.storage import stored
 
 SHINGLE_WORDS = 3
@@ -175,16 +176,7 @@ def near_links(prints: DataFrame, bits: int = MAX_BITS, block_rows: int = BLOCK_
     if not 0 <= bits <= MAX_BITS:
         raise ValueError(f"the anchors cover up to {MAX_BITS} differing bits, not {bits}")
     copies = prints.mapInArrow(_copies, "anchor long, home boolean, fingerprint long")
-    meeting = (copies.groupBy("anchor")
-               .agg(F.count_if("home").alias("homes"), F.count_if(~F.col("home")).alias("near"))
-               .filter("homes > 0 and near > 1")
-               .select("anchor", F.ceil(F.col("homes") / block_rows).alias("p"), F.ceil(F.col("near") / block_rows).alias("q")))
-    spread = F.xxhash64("fingerprint")
-    block = F.when(F.col("home"), F.transform(F.sequence(F.lit(0), F.col("q") - 1), lambda j: F.pmod(spread, "p") * F.col("q") + j)
-                   ).otherwise(F.transform(F.sequence(F.lit(0), F.col("p") - 1), lambda i: i * F.col("q") + F.pmod(spread, "q")))
-    return (copies.join(meeting, "anchor")
-            .select("anchor", F.explode(block).alias("block"), "home", "fingerprint")
-            .repartition("anchor", "block").sortWithinPartitions("anchor", "block")
+    return (in_blocks(copies, "anchor", "fingerprint", block_rows).select("anchor", "block", "home", "fingerprint")
             .mapInArrow(lambda batches: _compare(batches, bits), "a long, b long"))
 
 
