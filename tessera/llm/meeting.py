@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def in_blocks(rows: DataFrame, key: str, member: str, block_rows: int) -> DataFrame:
+def in_blocks(rows: DataFrame, key: str, member: str, block_rows: int, least_others: int = 2) -> DataFrame:
     """Rows sorted by ``key`` and ``block``, such that every home row meets every other row of its key in one block.
 
     ``rows`` has a boolean column ``home``; a member at home under a key is
-    also listed there once as an ordinary row. Keys where nothing but one
-    member meets itself are left out. A crowded key is dealt out as a grid of
+    also listed there once as an ordinary row, so that keys with fewer than two
+    others are left out; pass 1 where that doesn't hold. A crowded key is dealt out as a grid of
     blocks of about ``block_rows`` home rows by ``block_rows`` others.
     """
     sizes = (rows.groupBy(key).agg(F.count_if("home").alias("homes"), F.count_if(~F.col("home")).alias("others"))
-             .filter("homes > 0 and others > 1")
+             .filter((F.col("homes") > 0) & (F.col("others") >= least_others))
              .select(key, F.ceil(F.col("homes") / block_rows).alias("p"), F.ceil(F.col("others") / block_rows).alias("q")))
     at = F.xxhash64(member)
     across = F.transform(F.sequence(F.lit(0), F.col("q") - 1), lambda j: F.pmod(at, "p") * F.col("q") + j)

@@ -184,19 +184,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
     """Fingerprint and group of every document.
 
-    Returns one row per input row: ``doc_id``, ``fingerprint`` (long) and
+    Returns one row per input row: ``doc_id``, ``fingerprint`` (long),
     ``component_id``, the smallest doc_id that can be reached over links of at
-    most ``bits`` differing bits, the document itself included. Equal
-    fingerprints are linked, so null, empty and blank texts (fingerprint zero)
-    form one group. A group whose doc_ids are all null has a null
-    component_id. Columns besides the two named ones are ignored.
+    most ``bits`` differing bits, the document itself included, ``text_hash``,
+    which tells documents apart that share an id, and ``root``, a fingerprint
+    that names the group. Equal fingerprints are linked, so null, empty and
+    blank texts (fingerprint zero) form one group. A group whose doc_ids are
+    all null has a null component_id. Other columns are ignored.
     """
-    marked = stored(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle_words).alias("fingerprint")),
-                    "fingerprints")
+    marked = stored(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"),
+                                fingerprint(F.col(text), shingle_words).alias("fingerprint")), "fingerprints")
     prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = components(near_links(prints.select("fingerprint"), bits))
     rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(least, "root").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = rooted.join(least, "root").select("fingerprint", "component_id", "root")
+    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_hash", "root")
