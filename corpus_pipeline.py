@@ -9,7 +9,7 @@ carried along. Rows with the same id and text are one document to the stages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from tessera.llm.jobs import fitted_toxicity, table, tokenizer_file
 from tessera.llm.storage import stored
 
 
-def _same(docs: DataFrame, other: DataFrame):
+def _same(docs: DataFrame, other: DataFrame) -> Column:
     """Rows of another table about the same document, by ``doc_id`` and ``text_hash``."""
     return docs["doc_id"].eqNullSafe(other["doc_id"]) & (F.xxhash64(docs["text"]) == other["text_hash"])
 
@@ -54,9 +54,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents with their byte-level BPE ``token_ids``, and the text that these decode to."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    coded = docs.withColumn("token_ids", bpe.encoded(F.col("text"), path))
-    return coded.withColumns({"text": bpe.decoded(F.col("token_ids"), path), "n_tokens": F.size("token_ids")})
+    coded = bpe.tokenized(docs, tokenizer_file("byte_bpe_50k.json"))
+    return coded.withColumns({"text": F.col("decoded_text"), "n_tokens": F.size("token_ids")}).drop("decoded_text")
 
 
 STAGES = [

@@ -15,12 +15,13 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 #: White space as the tokenizer's split pattern knows it.
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -32,7 +33,7 @@ _RUNS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 _DOUBLE = re.compile(f"[{_SPACE}] ")
 
 #: Encoded runs that a worker keeps for its next batches.
-CACHED_RUNS = 400_000
+CACHED_RUNS = 200_000
 _NEVER = 1 << 60
 
 
@@ -52,7 +53,6 @@ class ByteBpe:
         vocab = spec["model"]["vocab"]
         self.ids = {bytes(map(letters.__getitem__, t)): i for t, i in vocab.items()}
         self.bytes = {i: t for t, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
         self.merges: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}  # rank, left and right part of a merged token
         for rank, merge in enumerate(spec["model"]["merges"]):
@@ -97,7 +97,7 @@ class ByteBpe:
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, tuple[int, ...]]:
         """Token ids of each distinct word."""
-        token_of, apart, longest, found = self.ids.get, self._apart, self.longest, {}
+        token_of, apart, found = self.ids.get, self._apart, {}
         # Of the first i bytes of the current path: the last token, and where it starts.
         before, last, begin = b"", [-1], [0]
         for word in sorted(words):
@@ -106,17 +106,21 @@ class ByteBpe:
                 shared += 1
             del last[shared + 1:], begin[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                # Only one start fits; mostly the last token grows or a new one begins.
-                for start in chain((begin[-1],), range(end - 1, max(-1, end - longest - 1), -1)):
+                # Only one start fits. Mostly the last token grows; else try from the shortest token on.
+                start, shorter = begin[-1], end
+                while True:
                     token = token_of(word[start:end])
-                    if token is None:
-                        continue
-                    pair = last[start], token
-                    fits = apart.get(pair)
-                    if fits is None:
-                        fits = apart[pair] = not start or self._stay_apart(*pair)
-                    if fits:
-                        break
+                    if token is not None:
+                        if not start:
+                            break
+                        pair = last[start], token
+                        fits = apart.get(pair)
+                        if fits is None:
+                            fits = apart[pair] = self._stay_apart(*pair)
+                        if fits:
+                            break
+                    shorter -= 1
+                    start = shorter
                 last.append(token)
                 begin.append(start)
             tokens, end = [], len(word)
@@ -153,7 +157,12 @@ class ByteBpe:
         fresh = dict.fromkeys(r for r in set(chain.from_iterable(cut)) if r not in self._runs)
         for name in fresh:
             run = name[1:] if name[:1] == " " else " " + name
-            fresh[name] = [run.encode()] if name.isalpha() or run in self.special else [w.encode() for w in _WORDS.findall(run)]
+            if name.isalpha() or run in self.special:
+                fresh[name] = [run.encode()]
+            elif name[:-1].isalpha() and name[-1] in punctuation:
+                fresh[name] = [run[:-1].encode(), run[-1].encode()]
+            else:
+                fresh[name] = [w.encode() for w in _WORDS.findall(run)]
         words = self.encode_words(set(chain.from_iterable(fresh.values())) - self._special_bytes)
         words |= {t.encode(): (i,) for t, i in self.special.items()}
         tokens = [words[w] for parts in fresh.values() for w in parts]
@@ -181,7 +190,7 @@ def _load(path: str) -> ByteBpe:
         return ByteBpe(f.read())
 
 
-def _groups(batch: pa.Array, characters: int = 1 << 21) -> Iterator[list[str]]:
+def _groups(batch: pa.Array, characters: int = 1 << 20) -> Iterator[list[str]]:
     """Texts of a batch in runs of bounded total length; null is empty."""
     held, size = [], 0
     for value in batch:
@@ -195,33 +204,28 @@ def _groups(batch: pa.Array, characters: int = 1 << 21) -> Iterator[list[str]]:
         yield held
 
 
-def encoded(text: Column, tokenizer: str) -> Column:
-    """Token ids (array of int) of a text column; a null text has none.
+def tokenized(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+    """Documents with the ``token_ids`` of a text column, and the ``decoded_text`` that these give back.
 
-    ``tokenizer`` is the path of a byte-level BPE tokenizer file that every
-    worker can open, as the cluster's machines carry it.
+    A null or empty text has no tokens and decodes to an empty text. All other
+    columns stay; columns of these two names are replaced. ``tokenizer`` is the
+    path of a byte-level BPE tokenizer file that every worker can open.
     """
+    docs = docs.drop(*({"token_ids", "decoded_text"} - {text}))
+    place = docs.columns.index(text)
 
-    @F.arrow_udf("array<int>")
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _load(tokenizer)
         for batch in batches:
-            done = [pa.array([], pa.list_(pa.int32()))]
-            for texts in _groups(batch):
+            at = 0
+            for texts in _groups(batch.column(place)):
                 ids, ends = model.encode(texts)
-                done.append(pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(ids)))
-            yield pa.concat_arrays(done)
-
-    return run(text)
-
-
-def decoded(ids: Column, tokenizer: str) -> Column:
-    """Text of a column of token ids; null ids give an empty text."""
-
-    @F.arrow_udf("string")
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = _load(tokenizer)
-        for batch in batches:
-            yield pa.array((model.decode(x.values.to_numpy()) if x.is_valid else "" for x in batch), pa.string())
-
-    return run(ids)
+                ends = np.concatenate([[0], ends])
+                decoded = pa.array((model.decode(ids[s:e]) for s, e in zip(ends[:-1], ends[1:])), pa.string())
+                part = batch.slice(at, len(texts))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(ids)), decoded],
+                                                 names=[*part.schema.names, "token_ids", "decoded_text"])
+                at += len(texts)
+
+    schema = StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType())), StructField("decoded_text", StringType())])
+    return docs.mapInArrow(run, schema)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Counts of words that a worker keeps for its next batches.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 _UNKNOWN_COST = 10.0
 
 

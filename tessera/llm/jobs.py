@@ -71,11 +71,11 @@ def benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def document_bpe_digests(spark: SparkSession, table_dir: str) -> DataFrame:
     """Number and digest of every document's byte-level BPE tokens, and the digest of what they decode to."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    coded = table(spark, table_dir, "documents").select("doc_id", bpe.encoded(F.col("text"), path).alias("ids"))
-    return coded.select("doc_id", "ids", bpe.decoded(F.col("ids"), path).alias("decoded")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    coded = bpe.tokenized(table(spark, table_dir, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        digest(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
+                        digest(F.col("decoded_text")).alias("decoded_sha256"))
 
 
 def fitted_toxicity(spark: SparkSession, docs: DataFrame, table_dir: str) -> toxicity.Network:

@@ -196,6 +196,19 @@ def _part(words: Words, chosen: np.ndarray) -> Words:
     return Words(words.hash[chosen], words.triples[at], ends - size)
 
 
+def _all_distinct(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """Like ``_distinct`` for many texts, a slice at a time."""
+    parts = [_distinct(data, offsets) for _, data, offsets in tokens.slices(texts)]
+    add = lambda sizes: np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    base = add([len(w.triples) for w, _, _ in parts])
+    every = Words(*(np.concatenate(c) for c in zip(*((w.hash, w.triples, w.first + k) for k, (w, _, _) in zip(base, parts)))))
+    _, chosen, number = np.unique(every.hash, return_index=True, return_inverse=True)
+    word = np.concatenate([number[w + k] for k, (_, w, _) in zip(add([len(x.hash) for x, _, _ in parts]), parts)])
+    places = add([len(w) for _, w, _ in parts])
+    first = np.concatenate([f[:-1] + k for k, (_, _, f) in zip(places, parts)])
+    return _part(every, chosen), word, np.append(first, len(word))
+
+
 def train(texts: pa.Array, labels: np.ndarray, steps: int = 300, batch: int = 512, seed: int = 7) -> Network:
     """Fit a network on whole texts with labels 0 and 1.
 
@@ -207,11 +220,10 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 300, batch: int = 51
         net = Network(np.zeros(0, np.uint64), seed)
         net.border = -np.inf if labels.sum() else np.inf
         return net
-    texts = texts.cast(pa.large_string()).fill_null("")
-    (_, data, offsets), = tokens.slices(texts, 1 << 62)
-    words, word, first = _distinct(data, offsets)
+    words, word, first = _all_distinct(texts)
     places, text = _windows(first)
-    met = np.unique(np.stack([word, np.repeat(np.arange(len(first) - 1), np.diff(first))], axis=1), axis=0)[:, 0]
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    met = np.unique(owner * len(words.hash) + word) % max(len(words.hash), 1)
     net, rng = Network(words.hash[np.bincount(met, minlength=len(words.hash)) >= KNOWN_DOCS], seed), np.random.default_rng(seed)
     word = np.append(word, -1)
     # A fifth of each class only serves to place the border between the two.
