@@ -149,7 +149,7 @@ def learn(texts: DataFrame, text: str = "text") -> Model:
     sizes = {r.level: r.pairs for r in pairs.groupBy("level").agg(F.count("*").alias("pairs")).collect()}
     entries = lambda low: sum(n * (level - low + 1) for level, n in sizes.items() if level >= low)
     low = next(k for k in range(1, len(COUNTS) + 1) if entries(k) * ENTRY_BITS <= 8 * MAX_FILTER_BYTES)
-    width = max(8, -(-entries(low) * ENTRY_BITS // 8 // SEGMENTS) * 5 // 4)
+    width = max(1024, -(-entries(low) * ENTRY_BITS // 8 // SEGMENTS) * 5 // 4)
     kept = pairs.filter(F.col("level") >= low)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
