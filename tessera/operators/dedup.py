@@ -7,11 +7,10 @@ kept merge-on-read:
 
 - each arriving batch is appended as its own ``batch=<id>`` partition of
   ``<root>/deltas``; the partition listing records which batches were
-  applied, a batch already stored whole is skipped and a batch stored in
-  part receives only its missing rows, so re-merging changes nothing and no
-  file is ever rewritten or removed;
-- reading the table reduces the deltas with ``max(struct(...))`` per id, a
-  hash aggregate with a map-side partial step, so an id delivered many
+  applied, and a batch stored before receives only its missing rows, so
+  re-merging changes nothing and no file is ever rewritten or removed;
+- reading the table reduces the deltas with ``max(struct(...))`` per id, an
+  aggregate with a map-side partial step, so an id delivered many
   times is combined before the shuffle;
 - :func:`compact` writes the reduced table once, as a plain table, for
   readers that should not reduce on every read.
@@ -45,34 +44,20 @@ def latest_per_trip(rows: DataFrame) -> DataFrame:
 def merge_batches(batches: DataFrame, root: str, batch_col: str = "batch") -> list[int]:
     """Upsert trip rows tagged with ``batch_col`` into the curated table at ``root``.
 
-    Per batch id: a batch already stored with as many rows as arrive now is
-    skipped, a new batch is appended whole, and a batch stored only in part
-    gets exactly its missing rows (a multiset difference read from that
-    batch's partition alone). So a rerun changes nothing and a batch merged
-    in pieces ends up whole. Only per-batch row counts (one row per arrival
-    batch) reach the driver. Returns the ids of the batches that received rows.
+    A new batch is appended whole; of a batch that is stored already, however
+    many rows it has, exactly the missing rows are appended (a multiset
+    difference read from that batch's partition alone). So a rerun changes
+    nothing, and a batch may arrive in any pieces and order. Returns the ids of
+    the batches that received rows.
     """
     spark = batches.sparkSession
     rows = batches.select(*TRIP_COLUMNS, F.col(batch_col).cast("bigint").alias("batch"))
-    incoming = {r[0]: r[1] for r in rows.groupBy("batch").count().collect() if r[0] is not None}
-    stored = _stored_counts(spark, root)
-    whole = sorted(b for b in incoming if b not in stored)
-    partial = sorted(b for b, n in incoming.items() if b in stored and stored[b] < n)
-    if whole:
-        rows.where(F.col("batch").isin(whole)).write.mode("append").partitionBy("batch").parquet(f"{root}/deltas")
-    if partial:
-        have = spark.read.schema(rows.schema).parquet(f"{root}/deltas").where(F.col("batch").isin(partial))
-        missing = stable(rows.where(F.col("batch").isin(partial)).exceptAll(have.select(*rows.columns)))
-        missing.write.mode("append").partitionBy("batch").parquet(f"{root}/deltas")
-    return whole + partial
-
-
-def _stored_counts(spark: SparkSession, root: str) -> dict[int, int]:
-    done = applied_batches(spark, root)
-    if done is None:
-        return {}
-    deltas = spark.read.parquet(f"{root}/deltas")
-    return {r[0]: r[1] for r in deltas.groupBy("batch").count().collect()}
+    if applied_batches(spark, root) is not None:
+        stored = spark.read.schema(rows.schema).parquet(f"{root}/deltas").select(*rows.columns)
+        have = stored.join(rows.select("batch").distinct(), "batch", "left_semi").select(*rows.columns)
+        rows = stable(rows.exceptAll(have))
+    rows.write.mode("append").partitionBy("batch").parquet(f"{root}/deltas")
+    return sorted(r[0] for r in rows.select("batch").distinct().collect() if r[0] is not None)
 
 
 def applied_batches(spark: SparkSession, root: str) -> DataFrame | None:

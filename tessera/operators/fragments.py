@@ -227,11 +227,11 @@ def _unapplied(spark: SparkSession, root: str, rows: DataFrame, stored: DataFram
     The check is per row, not per batch, so a feed batch split across two
     micro-batches is completed rather than skipped. Only stored rows with a
     ``seq`` at least the smallest incoming one are read, which Parquet
-    statistics narrow to the recent files.
+    statistics narrow to the recent files. Rows without a ``seq`` are always new.
     """
     first = rows.agg(F.min("seq")).first()[0]
     if first is None:
-        return rows.where(F.lit(False))
+        return rows
     seen = stored.where(F.col("seq") >= first).select("seq")
     return rows.join(seen, "seq", "left_anti")
 
@@ -269,16 +269,19 @@ def range_append(rows: DataFrame, root: str) -> DataFrame:
 def round_robin_append(rows: DataFrame, root: str) -> DataFrame:
     """Deal feed rows, in ascending ``seq``, into a round-robin layout after its C stored rows.
 
-    The j-th new row goes to fragment ``(C + j) mod N``. Every row is
-    appended whatever its rating. The stored row count is updated after.
+    The j-th row goes to fragment ``(C + j) mod N``; rows without a ``seq``
+    come last. Rows of the call that are stored already keep their place in the
+    deal and are not part of C, so an interrupted append goes on where it
+    would have. Every row is appended whatever its rating. The stored row count
+    is updated after.
     """
     spark = rows.sparkSession
     meta = read_meta(spark, root)
     stored = read_fragments(spark, root)
-    new = _unapplied(spark, root, _with_feed_cols(rows), stored.select("seq"))
-    c = stored.count()
-    numbered = with_ordinal(new, [F.col("seq").asc()], "_j")
-    placed = numbered.withColumn("ordinal", F.col("_j") + F.lit(c)).drop("_j")
+    numbered = with_ordinal(_with_feed_cols(rows), [F.col("seq").asc_nulls_last()], "_j")
+    new = stable(_unapplied(spark, root, numbered, stored.select("seq")))
+    c = stored.count() - (numbered.count() - new.count())
+    placed = new.withColumn("ordinal", F.col("_j") + F.lit(c)).drop("_j")
     placed = placed.withColumn("fragment", (F.col("ordinal") % meta.n).cast("int"))
     placed.write.mode("append").partitionBy("fragment").parquet(root)
     version = meta.version + 1

@@ -33,12 +33,10 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal",
     """Add ``name``: 0 .. n−1 following ``order`` (a total order up to identical rows).
 
     Output columns: ``name`` first, then the columns of ``df``. The sorted
-    data is split into as many ranges as the input has splits (at least the
-    shuffle-partition setting), so each range stays about one input split in
-    size however large the input is.
+    data is split into ``num_partitions`` ranges, by default as many as the
+    session shuffles into.
     """
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_parts = num_partitions or max(df.rdd.getNumPartitions(), shuffle)
+    n_parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tied = df.withColumn("_tie", F.monotonically_increasing_id())
     full = [*order, F.col("_tie").asc()]
     ranged = tied.repartitionByRange(n_parts, *full).sortWithinPartitions(*full)

@@ -35,7 +35,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: list[str], hot_rows: in
     spread = left.join(salts, keys, "left").withColumn(
         "_salt",
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.monotonically_increasing_id(), F.col("_salts")).cast("int")
+            F.pmod(F.xxhash64(*left.columns), F.col("_salts")).cast("int")
         ),
     ).drop("_salts")
     repeated = right.join(salts, keys, "left").withColumn(

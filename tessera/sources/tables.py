@@ -70,14 +70,11 @@ def read(spark: SparkSession, table_dir: str, name: str, kind: str | None = None
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+    """Spread a scan that arrives in a single split, at most ``spark.sql.files.maxPartitionBytes`` long.
 
-    Parquet splits by row group, so a small file with one row group is read by
-    one task and every parse after it runs on one core. Large inputs arrive in
-    many splits and are returned unchanged, so this never adds a shuffle where
-    the scan is already parallel.
+    Else one task would read it and run every parse after it. Scans with
+    several splits are returned unchanged, so no larger table is ever shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df

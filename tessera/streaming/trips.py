@@ -5,12 +5,12 @@ file source accepts). Every query keeps its progress and state in a
 checkpoint folder, so a stop and restart from it neither loses nor repeats
 input. State is held by Spark's state store, partitioned by key:
 
-- "count each trip once" keeps, per hash bucket of trip_id, the ids already
-  seen (``applyInPandasWithState``, no timeout, because a redelivery may come
-  any number of days later). The first time an id is seen, its least
-  delivery in that micro-batch (ingest_ts, then the other columns, NULLs
-  first) is emitted; later deliveries are dropped against the state. Each id
-  is therefore emitted exactly once, and counts of emitted rows are additive;
+- "count each trip once" keeps the least delivery of every trip_id
+  (ingest_ts, then the other columns, NULLs first) as a stateful aggregate.
+  A micro-batch brings the ids whose least delivery is new or has changed;
+  their counts are added and those of the deliveries they replace are taken
+  off again, so the sum of all published counts is always that of the first
+  deliveries, in whatever order and batches the records arrive;
 - the hot-cell top k needs all counts, so it keeps them as a stateful
   ``groupBy`` in complete mode: one row per grid cell, a size fixed by the
   grid.
@@ -18,17 +18,15 @@ input. State is held by Spark's state store, partitioned by key:
 Results are published after every micro-batch by ``foreachBatch`` into
 ``<output>/batch_id=<n>``; replaying a batch rewrites its own folder, so
 publishing is idempotent. :func:`latest` reads the newest snapshot and
-:func:`totals` sums per-batch count deltas.
+:func:`totals` sums per-batch count changes.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.cells import DEFAULT_GRID, CellGrid
 from tessera.operators import hotspots
@@ -36,7 +34,6 @@ from tessera.sources import spatial as readers
 from tessera.sources.tables import TRIPS
 
 LATE_AFTER = "48 hours"
-BUCKETS_PER_PARTITION = 16
 
 
 def read_trip_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -59,63 +56,11 @@ def latest(spark: SparkSession, output: str, schema: str | None = None) -> DataF
     return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
 
 
-def first_deliveries(rows: DataFrame, order: list[str], buckets: int | None = None) -> DataFrame:
-    """Each trip_id once: its least row by ``order`` (NULLs first) the first time the id is seen.
-
-    Rows of an id seen in an earlier micro-batch are dropped. State is kept
-    per hash bucket of trip_id (the bucket's seen ids), so each call of the
-    keyed-state function handles a whole bucket with vectorised pandas
-    rather than one id at a time. ``buckets`` defaults to
-    ``BUCKETS_PER_PARTITION`` times the shuffle partitions, so it grows with
-    the cluster. A touched bucket rewrites its whole id list, so for a long
-    stream raise ``buckets`` with the number of ids: fewer ids per bucket
-    means less state written per micro-batch, more buckets means more (but
-    each vectorised) calls. ``buckets=0`` keeps one state entry per trip_id
-    instead: state written per micro-batch then grows only with the batch,
-    at the cost of one call per id. The output has the schema of ``rows``.
-    """
-    schema = rows.schema
-    if buckets == 0:
-        return _first_per_id(rows, order)
-    if buckets is None:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = BUCKETS_PER_PARTITION * partitions
-    keyed = rows.withColumn("_bucket", F.pmod(F.xxhash64("trip_id"), F.lit(buckets)))
-
-    def pick(key, frames, state):
-        group = pd.concat(list(frames), ignore_index=True)
-        seen = pd.Index(state.get[0] if state.exists else [], dtype="int64")
-        group = group[~group["trip_id"].isin(seen)]
-        if group.empty:
-            return
-        group = group.sort_values(["trip_id", *order], na_position="first", kind="mergesort")
-        first = group.drop_duplicates("trip_id", keep="first").drop(columns=["_bucket"])
-        state.update((seen.append(pd.Index(first["trip_id"])).tolist(),))
-        yield first
-
-    return keyed.groupBy("_bucket").applyInPandasWithState(
-        pick, schema, "ids array<bigint>", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _first_per_id(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Per-trip_id state: emit an id's least row the first time it is seen, drop the rest."""
-
-    def pick(key, frames, state):
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        parts = list(frames)
-        group = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(group) > 1:
-            group = group.sort_values(order, na_position="first", kind="mergesort").head(1)
-        state.update((True,))
-        yield group
-
-    return rows.groupBy("trip_id").applyInPandasWithState(
-        pick, rows.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each trip_id once, with its least row by :func:`trip_order` (NULLs first); for tables and streams."""
+    order = trip_order(rows)
+    least = rows.groupBy("trip_id").agg(F.min(F.struct(*order)).alias("least"))
+    return least.select("trip_id", *[F.col(f"least.{c}").alias(c) for c in order])
 
 
 def trip_order(rows: DataFrame) -> list[str]:
@@ -124,45 +69,46 @@ def trip_order(rows: DataFrame) -> list[str]:
 
 
 def totals(spark: SparkSession, output: str, keys: list[str], value: str, schema: str | None = None) -> DataFrame:
-    """Sum the per-batch count deltas published under ``output``; empty (with ``schema``) before any."""
+    """Sum the per-batch count changes published under ``output``; empty (with ``schema``) before any."""
     try:
-        deltas = spark.read.parquet(output)
+        deltas = spark.read.parquet(f"{output}/changes")
     except AnalysisException:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    return deltas.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+    return deltas.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value)).where(F.col(value) != 0)
 
 
-def _start_deltas(rows: DataFrame, to_counts, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Materialise the micro-batch once, so its keyed state is committed even
-        # when the counts need none of its rows (for example with no zones).
-        batch.persist()
-        try:
-            batch.count()
-            to_counts(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+def _start_changes(rows: DataFrame, to_counts, value: str, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Publish, per micro-batch, the new first deliveries and what they change in the counts."""
 
-    writer = rows.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{output}/firsts/batch_id={batch_id}")
+        stored = spark.read.schema(f"{batch.schema.toDDL()}, batch_id bigint").parquet(f"{output}/firsts")
+        now = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
+        earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id").join(now.select("trip_id"), "trip_id", "left_semi")
+        taken = to_counts(first_deliveries(earlier)).withColumn(value, -F.col(value))
+        to_counts(now).unionByName(taken).write.mode("overwrite").parquet(f"{output}/changes/batch_id={batch_id}")
+
+    firsts = first_deliveries(rows)
+    writer = firsts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def start_zone_counts(trips: DataFrame, zones: DataFrame, output: str, checkpoint: str,
-                      available_now: bool = False, buckets: int | None = None) -> StreamingQuery:
-    """Hot-zone count deltas per micro-batch, each trip_id counted once via its first delivery.
+                      available_now: bool = False) -> StreamingQuery:
+    """Hot-zone count changes per micro-batch, each trip_id counted once via its first delivery.
 
     ``zones`` is a static DataFrame of loaded rectangles. Read the running
     result with ``totals(spark, output, ["rectangle"], "count")``.
     """
-    firsts = first_deliveries(trips, trip_order(trips), buckets)
 
     def counts(batch: DataFrame) -> DataFrame:
         return hotspots.hot_zones(zones, readers.load_trip_points(batch).rows)
 
-    return _start_deltas(firsts, counts, output, checkpoint, available_now)
+    return _start_changes(trips, counts, "count", output, checkpoint, available_now)
 
 
 def _on_time(loaded: DataFrame) -> DataFrame:
@@ -174,17 +120,16 @@ def _late(loaded: DataFrame) -> DataFrame:
 
 
 def start_cell_counts(trips: DataFrame, output: str, late_output: str, checkpoint: str,
-                      grid: CellGrid = DEFAULT_GRID, available_now: bool = False,
-                      buckets: int | None = None) -> list[StreamingQuery]:
-    """Cell count deltas per micro-batch (late rows dropped, each trip_id counted once via its
-    first on-time delivery), and a side query appending late rows to ``late_output``.
+                      grid: CellGrid = DEFAULT_GRID, available_now: bool = False) -> list[StreamingQuery]:
+    """Cell count changes per micro-batch (rows outside the grid and late rows dropped, each trip_id
+    counted once via its first on-time delivery of the rest), and a side query appending late rows to ``late_output``.
 
     Read the running result with ``totals(spark, output, ["x", "y", "z"], "c")``.
     """
-    on_time = _on_time(readers.load_trips(trips).rows)
-    firsts = first_deliveries(on_time, trip_order(on_time), buckets)
-    counts = _start_deltas(firsts, lambda b: hotspots.cell_counts(b, grid), output, f"{checkpoint}/counts",
-                           available_now)
+    loaded = readers.load_trips(trips).rows
+    inside = grid.in_grid(grid.coordinate_cell(F.col("x")), grid.coordinate_cell(F.col("y")), grid.time_cell(F.col("pickup_ts")))
+    counts = _start_changes(_on_time(loaded.where(inside)), lambda rows: hotspots.cell_counts(rows, grid), "c", output,
+                            f"{checkpoint}/counts", available_now)
     late = _late(readers.load_trips(trips).rows)
     writer = late.writeStream.format("parquet").option("path", late_output).option(
         "checkpointLocation", f"{checkpoint}/late"

@@ -41,3 +41,14 @@ def test_a_batch_merged_in_pieces_ends_up_whole(spark, small_dir):
     dedup.merge_batches(trips, root)
     stored = spark.read.parquet(f"{root}/deltas").drop("batch")
     assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, trips.drop("batch").collect()))
+
+
+def test_a_batch_merged_as_disjoint_parts_loses_no_trip(spark, small_dir):
+    trips = tables.read(spark, small_dir, "trips").withColumn("batch", F.lit(1).cast("bigint"))
+    small = F.col("trip_id") % 5 == 0
+    expected = rows(dedup.latest_per_trip(trips))
+    for parts in ([small, ~small], [~small, small, small]):
+        root = scratch_path(spark, "curated-parts")
+        for part in parts:
+            dedup.merge_batches(trips.where(part), root)
+        assert rows(dedup.read_curated(spark, root)) == expected

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import tempfile
 
-import pytest
-
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -18,8 +16,7 @@ from tessera.streaming import ratings as feed_streams
 from tessera.streaming import trips as trip_streams
 
 
-@pytest.mark.parametrize("buckets", [None, 0])
-def test_zone_counts_restart_equals_batch(spark, small_dir, buckets):
+def test_zone_counts_restart_equals_batch(spark, small_dir):
     trips = tables.read(spark, small_dir, "trips")
     zones = readers.load_rectangles(tables.read(spark, small_dir, "trip_zones")).rows
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/in"
@@ -27,10 +24,15 @@ def test_zone_counts_restart_equals_batch(spark, small_dir, buckets):
     early = F.to_date("ingest_ts") < F.lit("2019-04-01").cast("date")
     trips.where(early).coalesce(1).write.parquet(src)
     first = trip_streams.read_trip_stream(spark, src, files_per_trigger=1)
-    trip_streams.start_zone_counts(first, zones, f"{root}/out", f"{root}/ck", True, buckets).awaitTermination()
+    trip_streams.start_zone_counts(first, zones, f"{root}/out", f"{root}/ck", True).awaitTermination()
     trips.where(~early).coalesce(1).write.mode("append").parquet(src)
+    # Redeliveries of everything, and another shuffle setting, change nothing.
+    trips.where(early).coalesce(1).write.mode("append").parquet(src)
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
     again = trip_streams.read_trip_stream(spark, src, files_per_trigger=1)
-    trip_streams.start_zone_counts(again, zones, f"{root}/out", f"{root}/ck", True, buckets).awaitTermination()
+    trip_streams.start_zone_counts(again, zones, f"{root}/out", f"{root}/ck", True).awaitTermination()
+    spark.conf.set("spark.sql.shuffle.partitions", setting)
     streamed = {r["rectangle"]: r["count"] for r in trip_streams.totals(spark, f"{root}/out", ["rectangle"], "count").collect()}
 
     rest = [c for c in trips.columns if c not in ("trip_id", "ingest_ts")]
@@ -41,6 +43,21 @@ def test_zone_counts_restart_equals_batch(spark, small_dir, buckets):
     assert streamed == batch
 
 
+def test_a_tie_split_over_two_batches_keeps_the_least_delivery(spark, small_dir):
+    trip = tables.read(spark, small_dir, "trips").where("pickup = '(-73.912345,40.702468)' AND pickup_time LIKE '2019-03-1_ %'").limit(1)
+    zones = readers.load_rectangles(spark.createDataFrame(
+        [(1, "-74,40,-73.9,41"), (2, "-73.9,40,-73,41")], "zone_id long, rect string")).rows
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/in"
+    root = scratch_path(spark, "tie-stream-test")
+    for pickup in ("(-73.8,40.7)", "(-73.95,40.7)"):  # made up; the second is the lesser as text is ordered
+        trip.withColumns({"pickup": F.lit(pickup), "dropoff": F.lit(None).cast("string"), "distance": F.lit(1.0 if "8," in pickup else 0.5)}
+                         ).write.mode("append").parquet(src)
+        stream = trip_streams.read_trip_stream(spark, src)
+        trip_streams.start_zone_counts(stream, zones, f"{root}/out", f"{root}/ck", True).awaitTermination()
+    counted = trip_streams.totals(spark, f"{root}/out", ["rectangle"], "count").collect()
+    assert [tuple(r) for r in counted] == [("-74,40,-73.9,41", 1)]
+
+
 def test_round_robin_ingest_restart_keeps_rotation(spark, small_dir):
     feed = tables.read(spark, small_dir, "rating_feed")
     ratings = tables.read(spark, small_dir, "ratings")
