@@ -1,44 +1,40 @@
-"""Equi-joins that split hot keys over salts.
-
-A key holding a large share of one side would put all of its rows into one
-task. :func:`salted_join` counts the left side per key (one aggregate, whose
-result is filtered to the short list of keys above ``hot_rows``), spreads
-each hot key's left rows over ``ceil(rows / hot_rows)`` salts and repeats
-the matching right rows once per salt. Each pair still meets exactly once;
-only the list of hot keys reaches the driver, and it holds at most
-``left rows / hot_rows`` entries.
+"""Equi-joins with keys that hold a large share of the rows.
+
+Adaptive execution splits skewed partitions of an ordinary join by their
+measured size, on either side, so that is the default. Where it is turned off
+or a key needs finer splitting, ``hot_rows`` asks for salts: each side's rows
+of a hot key are dealt over as many salts as that side needs, and repeated for
+the other side's salts, so each pair meets exactly once. The table of hot keys
+stays a DataFrame; Spark broadcasts it only if its measured size allows.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_ROWS = 1_000_000
 
+def salted_join(left: DataFrame, right: DataFrame, keys: list[str], hot_rows: int | None = None) -> DataFrame:
+    """Inner equi-join of ``left`` and ``right`` on ``keys``.
 
-def hot_keys(left: DataFrame, keys: list[str], hot_rows: int) -> list[tuple]:
-    """Keys of ``left`` holding more than ``hot_rows`` rows, with their salt counts."""
-    counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
-    return [(*(r[k] for k in keys), int(math.ceil(r["_n"] / hot_rows))) for r in counts.collect()]
+    With ``hot_rows``, a key with more rows than that on a side is split there
+    into parts of about ``hot_rows``. A row's salt is a hash of its values: a
+    recomputed task deals it the same way, and identical rows share a salt.
+    """
+    if hot_rows is None:
+        return left.join(right, keys)
 
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / hot_rows).cast("int").alias(name))
 
-def salted_join(left: DataFrame, right: DataFrame, keys: list[str], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Inner equi-join of ``left`` and ``right`` on ``keys``, with hot keys split over salts."""
-    hot = hot_keys(left, keys, hot_rows)
-    if not hot:
-        return left.join(right, keys)
-    schema = ", ".join(f"{k} {t}" for k, t in left.select(*keys).dtypes) + ", _salts int"
-    salts = F.broadcast(left.sparkSession.createDataFrame(hot, schema))
-    spread = left.join(salts, keys, "left").withColumn(
-        "_salt",
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*left.columns), F.col("_salts")).cast("int")
-        ),
-    ).drop("_salts")
-    repeated = right.join(salts, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
-    ).drop("_salts")
-    return spread.join(repeated, [*keys, "_salt"]).drop("_salt")
+    salts = parts(left, "_of_left").join(parts(right, "_of_right"), keys).where("_of_left > 1 OR _of_right > 1")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        row_hash = F.xxhash64(*side.columns)
+        count = {c: F.coalesce(F.col(f"_of{c}"), F.lit(1)) for c in (own, other)}
+        return (side.join(salts, keys, "left")
+                .withColumn(own, F.pmod(row_hash, count[own]).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), count[other] - 1)))
+                .drop("_of_left", "_of_right"))
+
+    return dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), [*keys, "_left", "_right"]).drop("_left", "_right")

@@ -41,8 +41,6 @@ from tessera.operators.skew import salted_join
 
 DEFAULT_MAX_CELLS = 64
 DEFAULT_BROADCAST_MAX_ROWS = 500_000
-# Left rows of one distance-join cell above which the cell is split over salts.
-DEFAULT_HOT_CELL_ROWS = 1_000_000
 # Cells a little larger than d keep floating-point rounding from splitting a pair
 # across non-adjacent cells.
 _CELL_SLACK = 1.0 + 1e-9
@@ -155,7 +153,7 @@ def range_join(
     cell: float | None = None,
     max_cells: int = DEFAULT_MAX_CELLS,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-    hot_rows: int = DEFAULT_HOT_CELL_ROWS,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """All (rectangle, point) pairs with the point inside the closed rectangle.
 
@@ -221,7 +219,7 @@ def count_in_rects(
     count_name: str = "count",
     point_cols: list[str] | None = None,
     pre_aggregate: bool = True,
-    hot_rows: int = DEFAULT_HOT_CELL_ROWS,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Contained (rectangle, point) pairs counted per rectangle group and point columns.
 
@@ -259,7 +257,7 @@ def range_join_counts(
     cell: float | None = None,
     max_cells: int = DEFAULT_MAX_CELLS,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-    hot_rows: int = DEFAULT_HOT_CELL_ROWS,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Contained (rectangle, point) pairs counted per rectangle group and optional point columns.
 
@@ -299,19 +297,14 @@ def _neighbour_cells(points: DataFrame, size: float) -> DataFrame:
 
 
 def distance_join(left: DataFrame, right: DataFrame, d: float, inclusive: bool = False,
-                  hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
+                  hot_cell_rows: int | None = None) -> DataFrame:
     """All ordered pairs (left, right) closer than ``d`` (``<= d`` if ``inclusive``).
 
     Both sides need ``x, y``; their other columns must not clash. The output
     adds ``distance``. NaN distances never match and ``d <= 0`` yields nothing
     (with ``inclusive``, ``d == 0`` pairs identical points).
 
-    Hot cells are split: a cell holding more than ``hot_cell_rows`` left rows
-    spreads them over ``ceil(rows / hot_cell_rows)`` salts, and every right
-    row listed in that cell is repeated once per salt, so each pair still
-    meets exactly once while no task holds more than about ``hot_cell_rows``
-    left rows of one cell. Only the short list of hot cells reaches the
-    driver.
+    Hot cells are split as :func:`tessera.operators.skew.salted_join` does.
     """
     if d < 0 or (d == 0 and not inclusive) or math.isnan(d):
         return _renamed_pairs(left, right).withColumn("distance", F.lit(None).cast("double")).where(F.lit(False))
@@ -333,7 +326,7 @@ def _renamed_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def distance_join_count(points: DataFrame, d: float, inclusive: bool = False,
-                        hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
+                        hot_cell_rows: int | None = None) -> DataFrame:
     """Number of ordered pairs (a, b) of ``points`` with distance below ``d``, a = b included.
 
     Identical coordinates are first merged into one weighted row, so a pair of
