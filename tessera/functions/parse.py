@@ -117,5 +117,19 @@ def with_timestamp(df: DataFrame, text: Column, name: str) -> DataFrame:
     return with_computed(out, {name: F.when(ok, built)}).drop(t)
 
 
+def with_lenient_timestamp(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``: text that begins like ``Y-M-D h:m:s``, too large fields rolled over into the next larger ones.
+
+    So 2019-04-31 is 1 May. Fields may have one digit, what follows the seconds
+    is ignored, and hour 12 is midnight, as on a 12-hour clock without a mark.
+    """
+    found = F.regexp_extract(strip_ws(text), r"^[0-9]{1,4}(-[0-9]{1,4}){2} +[0-9]{1,4}(:[0-9]{1,4}){2}", 0)
+    out = df.withColumn(f"_{name}__p", F.split(found, "[-: ]+"))
+    part = [F.get(F.col(f"_{name}__p"), i).try_cast("int") for i in range(6)]
+    day = F.date_add(F.add_months(F.make_date(part[0], F.lit(1), F.lit(1)), part[1] - 1), part[2] - 1)
+    time = F.make_dt_interval(F.lit(0), F.when(part[3] == 12, 0).otherwise(part[3]), part[4], part[5])
+    return with_computed(out, {name: day.cast("timestamp_ntz") + time}).drop(f"_{name}__p")
+
+
 def _regex_quote(s: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in s)

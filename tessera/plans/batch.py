@@ -120,11 +120,11 @@ def run_hot_spot_launch(spark: SparkSession, table_dir: str, prefix: str,
     return spark.createDataFrame(results, "idx int, analysis string, rows bigint")
 
 
-def spatial_query_batch(spark: SparkSession, table_dir: str) -> DataFrame:
+def spatial_query_batch(spark: SparkSession, table_dir: str, prefix: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """The default spatial launch: range, range join, distance and distance join counts."""
-    return run_spatial_launch(spark, table_dir, scratch_path(spark, "spatial-batch") + "/out")
+    return run_spatial_launch(spark, table_dir, prefix or scratch_path(spark, "spatial-batch") + "/out", mode=mode)
 
 
-def hot_spot_batch(spark: SparkSession, table_dir: str) -> DataFrame:
+def hot_spot_batch(spark: SparkSession, table_dir: str, prefix: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """The default hot-spot launch: hot zones, then hot cells."""
-    return run_hot_spot_launch(spark, table_dir, scratch_path(spark, "hot-spot-batch") + "/out")
+    return run_hot_spot_launch(spark, table_dir, prefix or scratch_path(spark, "hot-spot-batch") + "/out", mode=mode)

@@ -2,8 +2,9 @@
 
 Each job takes the SparkSession and the folder holding the input tables
 (``<table_dir>/<name>.parquet``), runs with the default parameters and returns
-the result DataFrame. Jobs that publish a report write it to a fresh folder
-under the session's shared checkpoint folder (``spark.checkpoint.dir``).
+the result DataFrame. Reports and rejected rows go to the folder the caller
+names, under Spark's save mode ``mode``; without one, to a fresh folder under the
+session's shared checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tessera.functions.cells import DAY_OF_YEAR_GRID, DEFAULT_GRID
 from tessera.functions.sql import register_cell_functions
 from tessera.operators import dedup, hotspots, ordering, quality
 from tessera.session import scratch_path, stable
-from tessera.sinks.reports import write_cells, write_sorted_csv
+from tessera.sinks.reports import keep_rejects, write_cells, write_sorted_csv
 from tessera.sources import spatial, tables
 
 TOP_K = 50
@@ -34,14 +35,15 @@ def _zones(spark: SparkSession, table_dir: str) -> DataFrame:
     return spatial.load_rectangles(tables.read(spark, table_dir, "trip_zones")).rows
 
 
-def load_trips(spark: SparkSession, table_dir: str) -> DataFrame:
+def load_trips(spark: SparkSession, table_dir: str, quarantine: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Typed trip pickups (trip_id, pickup_ts, x, y, ingest_ts); malformed rows are quarantined."""
-    return _loaded_trips(spark, table_dir)
+    return keep_rejects(spark, spatial.load_trips(_trips(spark, table_dir)), "trips", quarantine, mode)
 
 
-def load_trip_zones(spark: SparkSession, table_dir: str) -> DataFrame:
+def load_trip_zones(spark: SparkSession, table_dir: str, quarantine: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Trip-zone rectangles with ordered corners; malformed rectangles are quarantined."""
-    return _zones(spark, table_dir)
+    loaded = spatial.load_rectangles(tables.read(spark, table_dir, "trip_zones"))
+    return keep_rejects(spark, loaded, "trip-zones", quarantine, mode)
 
 
 def trip_cells(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -70,14 +72,13 @@ def cell_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     return hotspots.cell_scores(stable(cell_counts(spark, table_dir)), DEFAULT_GRID)
 
 
-def hot_cell_analysis(spark: SparkSession, table_dir: str) -> DataFrame:
+def hot_cell_analysis(spark: SparkSession, table_dir: str, report: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """The 50 hottest cells; the x,y,z report is written in rank order.
 
-    The per-cell counts are checkpointed inside the ranking, so writing the
-    report and returning the rows read the trips once.
+    The ranked rows are checkpointed, so the report and the result score the cells once.
     """
-    top = hotspots.hot_cells(_loaded_trips(spark, table_dir), TOP_K, DEFAULT_GRID)
-    write_cells(top, scratch_path(spark, "hot-cells"))
+    top = stable(hotspots.hot_cells(_loaded_trips(spark, table_dir), TOP_K, DEFAULT_GRID))
+    write_cells(top, report or scratch_path(spark, "hot-cells"), mode)
     return top
 
 
@@ -87,15 +88,16 @@ def hot_cells_day_of_year(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def legacy_hot_cell_analysis(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The original hot-cell ranking, with its cubic candidate grid and unfiltered events, for comparison."""
-    return hotspots.legacy_hot_cells(_loaded_trips(spark, table_dir), TOP_K, DEFAULT_GRID)
+    """The original hot-cell ranking, with its cubic candidate grid unfiltered events and lenient dates, for comparison."""
+    loaded = spatial.load_trips(_trips(spark, table_dir), lenient_times=True).rows
+    return hotspots.legacy_hot_cells(loaded, TOP_K, DEFAULT_GRID)
 
 
-def hot_zone_analysis(spark: SparkSession, table_dir: str) -> DataFrame:
+def hot_zone_analysis(spark: SparkSession, table_dir: str, report: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Pickups per zone rectangle text, sorted; written as one sorted CSV file."""
     points = spatial.load_trip_points(_trips(spark, table_dir)).rows
     result = stable(hotspots.hot_zones(_zones(spark, table_dir), points))
-    write_sorted_csv(result, scratch_path(spark, "hot-zones"), ["rectangle"])
+    write_sorted_csv(result, report or scratch_path(spark, "hot-zones"), ["rectangle"], mode)
     return result
 
 

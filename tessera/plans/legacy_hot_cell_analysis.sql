@@ -1,5 +1,5 @@
 -- The original ranking: a cubic candidate grid (the x extent on every axis), events never
--- restricted to the grid, n and the moments over the declared 81 x 41 x 31 grid.
+-- restricted to the grid, impossible dates rolled over, n and the moments over the declared 81 x 41 x 31 grid.
 WITH trip_text AS (
     SELECT *,
            trim(pickup_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS tt,
@@ -11,7 +11,10 @@ WITH trip_text AS (
     SELECT *,
            CASE WHEN regexp_full_match(xs, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(xs AS DOUBLE)) THEN TRY_CAST(xs AS DOUBLE) END AS px,
            CASE WHEN regexp_full_match(ys, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(ys AS DOUBLE)) THEN TRY_CAST(ys AS DOUBLE) END AS py,
-           CASE WHEN regexp_full_match(tt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(tt, '%Y-%m-%d %H:%M:%S') END AS pts
+           CASE WHEN regexp_matches(tt, '^[0-9]{1,4}(-[0-9]{1,4}){2} +[0-9]{1,4}(:[0-9]{1,4}){2}') THEN
+               [CAST(f AS INTEGER) FOR f IN regexp_split_to_array(regexp_extract(tt, '^[0-9]{1,4}(-[0-9]{1,4}){2} +[0-9]{1,4}(:[0-9]{1,4}){2}'), '[-: ]+')] END AS tf,
+           CAST(make_date(tf[1], 1, 1) AS TIMESTAMP) + to_months(tf[2] - 1) + to_days(tf[3] - 1)
+               + to_hours(CASE WHEN tf[4] = 12 THEN 0 ELSE tf[4] END) + to_minutes(tf[5]) + to_seconds(tf[6]) AS pts
     FROM trip_parts
 ), trip_valid AS (
     SELECT *,

@@ -2,7 +2,8 @@
 
 Layout jobs build the range and round-robin layouts of the ``ratings`` table
 (N = 5 over [0, 5]) in fresh folders under the shared checkpoint folder, then
-run their query against the stored layouts.
+run their query against the stored layouts. Query reports go to the folder the
+caller names, under Spark's save mode ``mode``; without one, to a fresh folder.
 """
 
 from __future__ import annotations
@@ -86,24 +87,24 @@ def round_robin_insert_ratings(spark: SparkSession, table_dir: str) -> DataFrame
     return fragments.round_robin_append(_accepted_feed(spark, table_dir), rr_root)
 
 
-def _report(spark: SparkSession, matches: DataFrame, name: str) -> DataFrame:
+def _report(spark: SparkSession, matches: DataFrame, name: str, report: str | None, mode: str) -> DataFrame:
     fixed = stable(matches)
-    write_lines(fragments.report_lines(fixed), scratch_path(spark, name))
+    write_lines(fragments.report_lines(fixed), report or scratch_path(spark, name), mode)
     return fixed
 
 
-def fragment_range_query(spark: SparkSession, table_dir: str) -> DataFrame:
+def fragment_range_query(spark: SparkSession, table_dir: str, report: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Ratings in [1.5, 3.5] from both layouts, reading only the range fragments that can match."""
     range_root, rr_root = build_layouts(spark, table_dir)
     matches = fragments.fragment_range_query(spark, range_root, rr_root, *RANGE_QUERY)
-    return _report(spark, matches, "range-query")
+    return _report(spark, matches, "range-query", report, mode)
 
 
-def fragment_point_query(spark: SparkSession, table_dir: str) -> DataFrame:
+def fragment_point_query(spark: SparkSession, table_dir: str, report: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Ratings equal to 4.5 from both layouts, reading one range fragment."""
     range_root, rr_root = build_layouts(spark, table_dir)
     matches = fragments.fragment_point_query(spark, range_root, rr_root, POINT_QUERY)
-    return _report(spark, matches, "point-query")
+    return _report(spark, matches, "point-query", report, mode)
 
 
 def fragment_summary(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -121,19 +122,27 @@ def reconstruct_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     return fragments.reconstruct(spark, *build_layouts(spark, table_dir))
 
 
-def parallel_sort_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+def _new_table(spark: SparkSession, rows: DataFrame, table: str | None, name: str) -> DataFrame:
+    """Store rows as the catalog table ``table``, which must not exist yet; without a name, in a fresh shared folder."""
+    if table is None:
+        return joins.store_table(rows, scratch_path(spark, name))
+    rows.write.mode("errorifexists").format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
+def parallel_sort_ratings(spark: SparkSession, table_dir: str, table: str | None = None) -> DataFrame:
     """Ratings sorted by rating (NULLs last, ties by the other columns) into a new table, with positions."""
     ratings = _ratings(spark, table_dir)
     cols = ["userid", "movieid", "rating", "timestamp"]
     tie = ["userid", "movieid", "timestamp"]
     ordered = ordering.global_sort(ratings.select(*cols), "rating", tie).select("position", *cols)
-    return joins.store_table(ordered, scratch_path(spark, "sorted-ratings"))
+    return _new_table(spark, ordered, table, "sorted-ratings")
 
 
-def parallel_join_ratings_movies(spark: SparkSession, table_dir: str) -> DataFrame:
+def parallel_join_ratings_movies(spark: SparkSession, table_dir: str, table: str | None = None) -> DataFrame:
     """Ratings joined with their movies into a new table, each matching pair once."""
     joined = joins.ratings_with_movies(_ratings(spark, table_dir), tables.read(spark, table_dir, "movies"))
-    return joins.store_table(joined, scratch_path(spark, "rated-movies"))
+    return _new_table(spark, joined, table, "rated-movies")
 
 
 def movie_rating_summary(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -153,9 +162,9 @@ def key_extent(spark: SparkSession, table_dir: str) -> DataFrame:
     return ordering.key_extent(_ratings(spark, table_dir), EXTENT_COLUMN)
 
 
-def store_relation_table(spark: SparkSession, table_dir: str) -> DataFrame:
+def store_relation_table(spark: SparkSession, table_dir: str, table: str | None = None) -> DataFrame:
     """Ratings stored as a new table and read back whole."""
-    return joins.store_table(_ratings(spark, table_dir), scratch_path(spark, "stored-ratings"))
+    return _new_table(spark, _ratings(spark, table_dir), table, "stored-ratings")
 
 
 def load_movies_text(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 Default parameters are those of the original spatial workload: the range
 query rectangle, the distance query centre and radius, and the distance-join
 radius. Counting jobs also publish the two-row name-and-count report.
+Reports and rejected rows go to the folder the caller names, under Spark's save
+mode ``mode``; without one, to a fresh shared folder.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from tessera.functions.geometry import contains, with_point, within
 from tessera.functions.sql import register_spatial_functions
 from tessera.operators import spatial as ops
 from tessera.session import scratch_path, stable
-from tessera.sinks.reports import write_name_count
+from tessera.sinks.reports import keep_rejects, write_name_count
 from tessera.sources import spatial, tables
 
 # Query rectangle of the range query, as x1,y1,x2,y2.
@@ -36,14 +38,16 @@ def _zones(spark: SparkSession, table_dir: str) -> DataFrame:
     return spatial.load_rectangles(tables.read(spark, table_dir, "postal_zones")).rows
 
 
-def load_area_points(spark: SparkSession, table_dir: str) -> DataFrame:
+def load_area_points(spark: SparkSession, table_dir: str, quarantine: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Points of interest as typed coordinates; invalid locations are quarantined."""
-    return _points(spark, table_dir)
+    loaded = spatial.load_points(tables.read(spark, table_dir, "area_points"))
+    return keep_rejects(spark, loaded, "area-points", quarantine, mode)
 
 
-def load_postal_zones(spark: SparkSession, table_dir: str) -> DataFrame:
+def load_postal_zones(spark: SparkSession, table_dir: str, quarantine: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Postal rectangles with ordered corners; malformed rectangles are quarantined."""
-    return _zones(spark, table_dir)
+    loaded = spatial.load_rectangles(tables.read(spark, table_dir, "postal_zones"))
+    return keep_rejects(spark, loaded, "postal-zones", quarantine, mode)
 
 
 def spatial_predicates(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -65,10 +69,10 @@ def spatial_predicates(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def _count_report(spark: SparkSession, name: str, counted: DataFrame) -> DataFrame:
+def _count_report(spark: SparkSession, name: str, counted: DataFrame, report: str | None, mode: str) -> DataFrame:
     """Compute the one-row count once, publish the name-and-count report, return the row."""
     fixed = stable(counted)
-    write_name_count(spark, name, fixed.first()["count"], scratch_path(spark, name))
+    write_name_count(spark, name, fixed.first()["count"], report or scratch_path(spark, name), mode)
     return fixed
 
 
@@ -85,27 +89,27 @@ def range_join_count(zones: DataFrame, points: DataFrame) -> DataFrame:
     return counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("count"))
 
 
-def spatial_range_count(spark: SparkSession, table_dir: str) -> DataFrame:
+def spatial_range_count(spark: SparkSession, table_dir: str, report: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Points inside the query rectangle, edges included."""
-    return _count_report(spark, "rangequery", range_count(_points(spark, table_dir), RANGE_RECTANGLE))
+    return _count_report(spark, "rangequery", range_count(_points(spark, table_dir), RANGE_RECTANGLE), report, mode)
 
 
-def spatial_distance_count(spark: SparkSession, table_dir: str) -> DataFrame:
+def spatial_distance_count(spark: SparkSession, table_dir: str, report: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Points strictly closer than the query distance to the query centre."""
     counted = distance_count(_points(spark, table_dir), DISTANCE_CENTRE, DISTANCE)
-    return _count_report(spark, "distancequery", counted)
+    return _count_report(spark, "distancequery", counted, report, mode)
 
 
-def spatial_range_join_count(spark: SparkSession, table_dir: str) -> DataFrame:
+def spatial_range_join_count(spark: SparkSession, table_dir: str, report: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """(rectangle, point) containment pairs between postal rectangles and points."""
     counted = range_join_count(_zones(spark, table_dir), _points(spark, table_dir))
-    return _count_report(spark, "rangejoinquery", counted)
+    return _count_report(spark, "rangejoinquery", counted, report, mode)
 
 
-def spatial_distance_join_count(spark: SparkSession, table_dir: str) -> DataFrame:
+def spatial_distance_join_count(spark: SparkSession, table_dir: str, report: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Ordered pairs of points closer than the join distance, the points joined with themselves."""
     counted = ops.distance_join_count(_points(spark, table_dir), JOIN_DISTANCE)
-    return _count_report(spark, "distancejoinquery", counted)
+    return _count_report(spark, "distancejoinquery", counted, report, mode)
 
 
 def zone_point_pairs(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -12,6 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import scratch_path
+from tessera.sources.common import Loaded
+
+
+def keep_rejects(spark: SparkSession, loaded: Loaded, name: str, quarantine: str | None, mode: str) -> DataFrame:
+    """Write what a reader rejected to ``quarantine`` (a fresh shared folder if none is named); return the rows it took."""
+    loaded.rejects.write.mode(mode).parquet(quarantine or scratch_path(spark, f"{name}-quarantine"))
+    return loaded.rows
+
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
     """Write a one-string-column DataFrame as text lines."""

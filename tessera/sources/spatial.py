@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import with_point, with_rect
-from tessera.functions.parse import with_timestamp
+from tessera.functions.parse import with_lenient_timestamp, with_timestamp
 from tessera.sources.common import PERMISSIVE, Loaded, split_by_reason
 
 BAD_POINT = "bad_point"
@@ -18,25 +18,27 @@ BAD_TIME = "bad_time"
 BAD_RECT = "bad_rect"
 
 
-def trip_validity(trips: DataFrame) -> DataFrame:
+def trip_validity(trips: DataFrame, lenient_times: bool = False) -> DataFrame:
     """Add parsed ``pickup_ts``, ``x``, ``y`` and ``reason`` (NULL when the row is valid).
 
     A point is checked before the time, so a row bad in both reads 'bad_point'.
     """
-    parsed = with_timestamp(with_point(trips, F.col("pickup"), strip_parentheses=True), F.col("pickup_time"), "pickup_ts")
+    read_time = with_lenient_timestamp if lenient_times else with_timestamp
+    parsed = read_time(with_point(trips, F.col("pickup"), strip_parentheses=True), F.col("pickup_time"), "pickup_ts")
     return parsed.withColumn(
         "reason",
         F.when(F.col("x").isNull(), F.lit(BAD_POINT)).when(F.col("pickup_ts").isNull(), F.lit(BAD_TIME)),
     )
 
 
-def load_trips(trips: DataFrame, mode: str = PERMISSIVE) -> Loaded:
+def load_trips(trips: DataFrame, mode: str = PERMISSIVE, lenient_times: bool = False) -> Loaded:
     """Typed pickups: trip_id, pickup_ts, x (longitude), y (latitude), ingest_ts.
 
     Repeats and redeliveries are kept. Rows whose pickup time or point is
-    malformed are quarantined with their text and reason.
+    malformed are quarantined with their text and reason. ``lenient_times``
+    rolls impossible dates over instead, 2019-04-31 into 1 May.
     """
-    parsed = trip_validity(trips)
+    parsed = trip_validity(trips, lenient_times)
     return split_by_reason(
         parsed,
         F.col("reason"),
