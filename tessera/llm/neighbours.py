@@ -3,13 +3,16 @@
 A table turns every vector by a pseudo-rotation (three rounds of random signs and
 a fast Hadamard transform) and files it under the signed axis that it is nearest
 to. A query looks up several axes per table, nearest first, and what it finds
-there is ranked by the exact inner product. Where vectors differ in length, one
-more coordinate brings them all to the same length, which makes the largest inner
-product the nearest direction. Equal vectors are searched once.
+there is ranked by the exact inner product. Tables see directions only. A long
+vector can have a large inner product from far off the query's direction, so
+vectors are grouped into bands of similar length: those of a band with few vectors
+are compared with every query, and in a fuller band the nearest also lie near in
+direction. Equal vectors are searched once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +27,9 @@ from tessera.llm.storage import stored
 #: Tables and axes per table that a query looks up: recall 0.98 on random directions of 64 dimensions, the hardest case.
 TABLES = 6
 PROBES = 24
+#: Ratio of the lengths at the two ends of a band, and vectors from which a band is searched by direction.
+BAND_RATIO = 1.25
+BAND_ROWS = 1 << 10
 BLOCK_ROWS = 1 << 12
 
 
@@ -58,25 +64,21 @@ def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
     return out
 
 
-def _filed(batches: Iterator[pa.RecordBatch], size: int, longest: float, level: bool, tables: int, probes: int) -> Iterator[pa.RecordBatch]:
-    """A row for every axis under which a point is filed or, if it is a query, looks."""
+def _filed(batches: Iterator[pa.RecordBatch], size: int, tables: int, probes: int) -> Iterator[pa.RecordBatch]:
+    """A row for every axis under which a point is filed or, if it is a query, looks; points of sparse bands and all queries meet under -1."""
     for batch in batches:
         for at in range(0, len(batch), 2048):
             part = batch.slice(at, 2048)
-            point, query = _matrix(part.column(1), size), np.asarray(part.column(2))
-            if not level:
-                height = np.sqrt(np.maximum(0, 1 - np.square(point / longest).sum(axis=1)))
-                # A query's own height is nought: only its direction counts.
-                looking, point = np.pad(point[query], ((0, 0), (0, 1))), np.column_stack([point / longest, height])
-            else:
-                looking = point[query]
-            rows, keys, home = [], [], []
+            point, query, sparse = _matrix(part.column(1), size), *(np.asarray(part.column(k)) for k in (2, 3))
+            rows = [np.flatnonzero(sparse), np.flatnonzero(query)]
+            keys, home = [np.full(len(r), -1) for r in rows], [np.full(len(r), own) for r, own in zip(rows, (False, True))]
             for table in range(tables):
-                turned = rotated(point, table)
+                every = rotated(point, table)
+                turned = every[~sparse]
                 axis = np.abs(turned).argmax(axis=1)
                 keys.append(2 * axis + (turned[np.arange(len(turned)), axis] < 0))
-                rows.append(np.arange(len(turned)))
-                turned = rotated(looking, table)
+                rows.append(np.flatnonzero(~sparse))
+                turned = every[query]
                 both = np.stack([turned, -turned], axis=2).reshape(len(turned), 2 * turned.shape[1])
                 near = np.argsort(-both, axis=1)[:, :probes]
                 keys.append(near.ravel())
@@ -140,13 +142,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vector_id: str
     points = stored(first.join(asked.select("vector").distinct().withColumn("query", F.lit(True)), "vector", "left")
                     .select("point", "vector", F.coalesce("query", F.lit(False)).alias("query"), "ids"), "points")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
-    count, size, shortest, longest = points.agg(F.count("*"), F.max(F.size("vector")), F.min(length), F.max(length)).first()
-    level = not count or longest <= shortest * (1 + 1e-6)
+    # Rounded lengths, so that equal ones are not parted by their last digits; a length too small for a double has none.
+    band = F.coalesce(F.floor(F.round(F.log(length) / math.log(BAND_RATIO), 6) + 0.5), F.lit(-1 << 20))
+    bands = points.groupBy(band.alias("band")).agg(F.count("*").alias("points"), F.max(F.size("vector")).alias("size")).collect()
+    count, size = sum(b.points for b in bands), max((b["size"] for b in bands), default=0)
+    sparse = band.isin([b.band for b in bands if b.points < BAND_ROWS])
 
     def search(rows: DataFrame, tables: int, probes: int) -> DataFrame:
         kind = dict(points.dtypes)["vector"]
-        filed = rows.select("point", "vector", "query").mapInArrow(
-            lambda b: _filed(b, size, longest, level, tables, probes), f"axis long, home boolean, point long, vector {kind}")
+        filed = rows.select("point", "vector", "query", sparse.alias("sparse")).mapInArrow(
+            lambda b: _filed(b, size, tables, probes), f"axis long, home boolean, point long, vector {kind}")
         blocks = in_blocks(filed, "axis", "point", BLOCK_ROWS, least_others=1).select("axis", "block", "home", "point", "vector")
         found = blocks.mapInArrow(lambda b: _ranked(b, size, k + 1), "query long, near array<struct<minus: double, point: long>>")
         return found.groupBy("query").agg(F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k + 1).alias("near"))

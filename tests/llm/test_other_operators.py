@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -35,6 +36,25 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(df.limit(0), df.select("vec_id").limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("lengths", ["one outlier", "mixed"])
+def test_neighbours_of_vectors_of_different_length(spark, lengths):
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal((6000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    if lengths == "mixed":
+        vectors *= rng.lognormal(0, 0.5, (6000, 1))
+    else:
+        vectors[5] *= 3
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, df.filter("vec_id % 40 = 0").select("vec_id")).groupBy("query_id").agg(F.collect_set("vec_id").alias("near")).collect()
+    hits = 0
+    for r in found:
+        score = vectors @ vectors[r.query_id]
+        score[r.query_id] = -np.inf
+        hits += len({*np.argsort(-score)[:20].tolist()} & {*r.near})
+    assert len(found) == 150 and hits / 3000 >= 0.9
+
+
 def test_main_text_drops_templates(spark):
     rows = [(k, f"https://a.example.org/{k}", PAGE.format(k)) for k in range(6)] + [(6, "https://b.example.org", PAGE.format(6)), (7, None, None), (8, "x", "")]
     got = {r.page_id: r for r in html.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
