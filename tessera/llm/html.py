@@ -2,7 +2,9 @@
 
 The subtree of every element is hashed by its tag and text. Spark counts, per
 host, the different pages on which each subtree occurs; subtrees that recur on
-many pages are the site's template and are deleted. Elements that say what they
+many pages are the site's template and are deleted. Pages are told apart by their
+main block, so one article under many addresses is one page, whatever menus and
+adverts surround it. Elements that say what they
 are (navigation, footers, forms, adverts, reader comments) go on every page. The
 article itself is never a template: inside it only boxes such as lists, tables
 and sections can be one, so a paragraph that many articles quote stays.
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,6 +25,8 @@ from pyspark.sql import functions as F
 
 #: Different pages of a host on which a subtree has to occur to count as template.
 TEMPLATE_PAGES = 5
+#: Share of a host's different pages that it has to occur on besides: what a few pages of a large host quote is no template.
+TEMPLATE_SHARE = 0.05
 
 _TAG = re.compile(r"""<(?:!--.*?(?:--!?>|$)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*)>|/?[a-zA-Z!?][^>]*>)""", re.DOTALL)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -118,6 +123,18 @@ def subtrees(pieces: list[str], elements: list[Element]) -> dict[int, list[Eleme
     return found
 
 
+def main_block(pieces: list[str], elements: list[Element]) -> int:
+    """Hash of the text of the smallest element that holds over half of a page's text, dropped elements left out."""
+    pieces = pieces.copy()
+    for e in elements:
+        if e.dropped:
+            pieces[e.first:e.end] = [" "] * (e.end - e.first)
+    until = [0, *accumulate(len("".join(p.split())) for p in pieces)]
+    # Inner elements come first, and two that hold over half each lie in one another.
+    first, end = next(((e.first, e.end) for e in elements if 2 * (until[e.end] - until[e.first]) > until[-1]), (0, len(pieces)))
+    return xxhash.xxh64_intdigest(" ".join("".join(pieces[first:end]).split())) - 2**63
+
+
 def main_text(page: str | None, template: set[int]) -> str:
     """Text of a page without dropped elements and without subtrees of the given hashes."""
     pieces, elements = parse(page or "")
@@ -132,29 +149,35 @@ def main_text(page: str | None, template: set[int]) -> str:
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 256):
-            rows = [(host, page, h) for host, page, html in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns))
-                    for h in subtrees(*parse(html or ""))]
+            rows = []
+            for host, page, html in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
+                parsed = parse(html or "")
+                if found := subtrees(*parsed):
+                    block = main_block(*parsed)
+                    rows += [(host, page, block, h) for h in found]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64()))],
-                                                 names=["host", "page", "subtree"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), *[pa.int64()] * 3))],
+                                                 names=["host", "page", "block", "subtree"])
 
 
 def main_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html",
-               template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+               template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """Main text of every page: ``page_id, url, text, n_chars``, one row per input row.
 
     A subtree is template if it occurs on ``template_pages`` different pages of
-    its host or more; copies of one page count once. Character references are
+    its host or more, and on at least ``template_share`` of them; pages with the
+    same main block count once. Character references are
     decoded and white space becomes single spaces. Null, empty and textless
     pages have an empty text; pages without a readable host share one.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]*)", 1)), F.lit(""))
     keyed = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"),
                          host.alias("host"), F.xxhash64(F.col(html)).alias("page"))
-    found = keyed.select("host", "page", "html").mapInArrow(_hashed, "host string, page long, subtree long")
-    template = (found.distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages"))
-                .filter(F.col("pages") >= template_pages).drop("pages"))
-    gone = found.distinct().join(template, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_set("subtree").alias("template"))
+    found = keyed.select("host", "page", "html").mapInArrow(_hashed, "host string, page long, block long, subtree long").distinct()
+    hosts = found.groupBy("host").agg(F.count_distinct("block").alias("all_pages"))
+    template = (found.groupBy("host", "subtree").agg(F.count_distinct("block").alias("pages")).filter(F.col("pages") >= template_pages)
+                .join(hosts, "host").filter(F.col("pages") >= template_share * F.col("all_pages")).select("host", "subtree"))
+    gone = found.join(template, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_set("subtree").alias("template"))
 
     @F.arrow_udf("string")
     def text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -64,6 +64,16 @@ def test_main_text_drops_templates(spark):
     assert got[7].text == got[8].text == "" and len(got) == 9
 
 
+def test_main_text_keeps_copied_articles_and_quotes(spark):
+    body = "".join(f"<p>Paragraph {k} of an article that is served under many addresses.</p>" for k in range(4))
+    own = lambda k: "".join(f"<p>Page {k} says this in its own paragraph {n}.</p>" for n in range(3))
+    rows = [(k, f"https://c.example.org/{k}", f"<body><script>{k}</script><div>Menu {k}</div><div>{body}</div>") for k in range(8)]
+    rows += [(k, f"https://d.example.org/{k}", f"<body><div>Site of the week</div><div>{own(k)}{'<p>A quote.</p>' * (k < 16)}</div>") for k in range(10, 210)]
+    got = {r.page_id: r.text for r in html.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[k].count("Paragraph") == 4 for k in range(8))
+    assert got[10].endswith("paragraph 2. A quote.") and not any("week" in got[k] for k in range(10, 210))
+
+
 def test_audit_finds_every_difference(spark):
     ours = spark.range(4000).select(F.concat(F.lit("f"), (F.col("id") % 2).cast("string")).alias("file"), (F.col("id") * 900).alias("offset"),
                                     F.encode(F.concat(F.lit("record "), "id"), "UTF-8").alias("record"))
