@@ -1,51 +1,53 @@
 """Document scores under a bigram model whose counts lie in a log-frequency Bloom filter.
 
-Word pairs are counted over the whole training text on Spark. A pair seen c
+All words and word pairs are counted over the whole training text. A pair seen c
 times is entered once for every level up to about 2 log2(c), so repeated
-membership probes, level by level, give back its quantised count. The filter and
-the table of frequent words are broadcast; both have a fixed largest size. The
-probability of a word mixes its share after the word before with its overall
-share; what the filter gives to pairs and what it leaves to single words add up
-to one, but for the filter's rare false positives. Counts of rare words, however
-many there are, are never broadcast but joined.
+membership probes, level by level, give back its quantised count. The filter is a
+stored table of segments, which also hold the counts of single words; there are as
+many as the text needs. Texts are scored in chunks, whose different words and pairs
+are sent to their segments and come back with what these know. The probability of
+a word mixes its share after the word before with its overall share; what the
+filter gives to pairs and what it leaves to single words add up to one, but for
+the filter's rare false positives.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tessera.llm.storage import stored
 from tessera.llm.tokens import mix, slices, words
 
-#: Words with an entry of their own, at most: those seen at least (training tokens / MAX_WORDS) times.
-MAX_WORDS = 1 << 20
-#: Bytes of the filter, at most. Pairs at the lowest levels go where a corpus has more than fit.
-MAX_FILTER_BYTES = 1 << 25
+#: Bytes of training text for each segment, and segments at least.
+SEGMENT_BYTES = 1 << 23
+LEAST_SEGMENTS = 32
+CHUNK_BYTES = 1 << 21
 ENTRY_BITS = 10
 PROBES = 5
-SEGMENTS = 256
-SPREAD = 1_000_003  # a prime: pairs of one word fall into all segments
 #: Taken off each pair's count and left to single words.
 DISCOUNT = 0.75
 _END = np.uint64(0x5DEECE66D1234567)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_LOW = np.uint64(0xFFFFFFFF)
+_HALF = np.uint64(32)
 
 
 def _level(count: np.ndarray) -> np.ndarray:
-    """Level of a count of 2 or more, from 1."""
-    return np.floor(2 * np.log2(count) + 1e-9).astype(np.int64) - 1
+    """Level of a count, from 1."""
+    return np.maximum(1, np.floor(2 * np.log2(count) + 1e-9).astype(np.int64))
 
 
-_MEMBERS = np.arange(2, 1 << 12)
+_MEMBERS = np.arange(1, 1 << 12)
 #: Mean count of each level; far up, the middle of its range.
-COUNTS = np.array([0.0, *(c[_level(c) == k].mean() for c in [_MEMBERS] for k in range(1, 21)), *(2 ** ((k + 1.5) / 2) for k in range(21, 130))])
+COUNTS = np.array([0.0, *(c[_level(c) == k].mean() for c in [_MEMBERS] for k in range(1, 22)), *(2 ** ((k + 0.5) / 2) for k in range(22, 128))])
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,167 +56,182 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.insert(hashes, first[1:], _END), first[1:] + np.arange(1, len(first))
 
 
-def _tally(keys: np.ndarray, names: list[str]) -> pa.RecordBatch:
-    kept, times = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(kept.view(np.int64)), pa.array(times)], names=names)
+def _before(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Token before each token; a text's first follows an end."""
+    before = np.roll(tokens, 1)
+    before[np.concatenate([[0], ends[:-1]])] = _END
+    return before
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pairs(before: np.ndarray, tokens: np.ndarray, segments: int) -> np.ndarray:
+    """Segment (upper half) and key (lower half) of each pair; the key tells how far the pair lies from the segment of its first word."""
+    key, size = mix(before * _ODD + tokens) >> _HALF, np.uint64(segments)
+    return (((before >> _HALF) % size + key % size) % size << _HALF) | key
+
+
+def _split(values: np.ndarray, segment: np.ndarray, segments: int) -> list[bytes]:
+    """Bytes of the values of each segment; values are sorted by segment."""
+    edges = np.searchsorted(segment, np.arange(segments + 1))
+    return [values[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+
+
+def _by_segment(tokens: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Different words in the order of their segments, these segments, each token's place among the words, and how often each occurs."""
+    kept, back, times = np.unique(tokens, return_inverse=True, return_counts=True)
+    segment = ((kept >> _HALF) % np.uint64(segments)).astype(np.int64)
+    order = np.argsort(segment, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return kept[order], segment[order], place[back], times[order]
+
+
+def _batch(segment: np.ndarray, *columns: list[bytes] | None, chunk: int | None = None) -> pa.RecordBatch:
+    size = len(segment)
+    return pa.RecordBatch.from_arrays([pa.array(segment, pa.int32()), pa.array([chunk] * size, pa.int64()),
+                                       *(pa.nulls(size, pa.binary()) if c is None else pa.array(c, pa.binary()) for c in columns)], names=_NAMES)
+
+
+_NAMES = ["segment", "chunk", "a", "b", "c", "d", "e"]
+_ROWS = "segment int, chunk long, a binary, b binary, c binary, d binary, e binary"
+
+
+def _groups(batches: Iterator[pa.RecordBatch], key: int) -> Iterator[tuple[int, list[tuple]]]:
+    """Rows of each value of a column by which they are sorted."""
+    held, current = [], None
     for batch in batches:
-        if found := [_tokens(data, offsets)[0] for _, data, offsets in slices(batch.column(0))]:
-            yield _tally(np.concatenate(found), ["token", "n"])
+        for at in range(0, len(batch), 64):
+            for row in zip(*(c.to_pylist() for c in batch.slice(at, 64).columns)):
+                if held and row[key] != current:
+                    yield current, held
+                    held = []
+                current = row[key]
+                held.append(row)
+    if held:
+        yield current, held
 
 
-@dataclass
-class Filter:
-    """Bit array of (pair, level) entries; all bits of a pair lie in one segment."""
-
-    bits: np.ndarray  # of bytes: segments x bytes of a segment
-    least: int  # lowest level with entries
-
-    def places(self, pairs: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """Segment of each pair, and its bits in there for one level."""
-        h = mix(mix(pairs.astype(np.uint64)) + np.asarray(level).astype(np.uint64) * _ODD)
-        step = (h >> np.uint64(32)) | np.uint64(1)
-        size = np.uint64(self.bits.shape[1] * 8)
-        return pairs % SPREAD % SEGMENTS, np.stack([((h & np.uint64(0xFFFFFFFF)) + np.uint64(k) * step) % size for k in range(PROBES)])
-
-    def levels(self, pairs: np.ndarray) -> np.ndarray:
-        """Level of each pair, found by probing one level after the other; 0 for pairs without entries."""
-        out, left, level = np.zeros(len(pairs), np.int64), np.arange(len(pairs)), self.least
-        while len(left) and level < len(COUNTS):
-            segment, at = self.places(pairs[left], level)
-            there = (self.bits[segment, at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).all(axis=0)
-            left = left[there]
-            out[left] = level
-            level += 1
-        return out
+def _joined(rows: list[tuple], column: int, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(r[column] or b"" for r in rows), kind)
 
 
-@dataclass
-class Model:
-    """What scoring needs on every worker, and the table of all words' counts."""
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different keys, where each first stands, and the sum of its values."""
+    kept, first, back = np.unique(keys, return_index=True, return_inverse=True)
+    return kept, first, np.bincount(back, values, len(kept))
+
+
+def _places(keys: np.ndarray, level: np.ndarray | int, size: int) -> np.ndarray:
+    """Bits of each pair for one level, in a filter of ``size`` bits."""
+    h = mix(mix(keys.astype(np.uint64)) + np.asarray(level).astype(np.uint64) * _ODD)
+    return np.stack([((h & _LOW) + np.uint64(k) * ((h >> _HALF) | np.uint64(1))) % np.uint64(size) for k in range(PROBES)])
+
+
+def filled(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Filter (bytes) with an entry for every level of each pair."""
+    bits = np.zeros(max(64, int(levels.sum()) * ENTRY_BITS // 8 + 1), np.uint8)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        at = _places(keys[levels >= level], level, 8 * len(bits))
+        np.bitwise_or.at(bits, (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+    return bits
 
-    counts: DataFrame | None
-    total: int
-    distinct: int
-    least: int  # count of the rarest frequent word
-    word: np.ndarray  # sorted hashes of frequent words
-    times: np.ndarray
-    share: np.ndarray  # probability of one count of a pair, by its first word
-    rest: np.ndarray  # what pairs leave to single words, by their first word
-    filter: Filter
 
+def levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Level of each pair, found by probing one level after the other; 0 for pairs without entries."""
+    out, left, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
+    while len(left) and level < len(COUNTS):
+        at = _places(keys[left], level, 8 * len(bits))
+        left = left[(bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).all(axis=0)]
+        out[left] = level
+        level += 1
+    return out
 
-def _find(word: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Number of each token among the frequent words, or -1."""
-    if not len(word):
-        return np.full(len(tokens), -1)
-    kept, back = np.unique(tokens, return_inverse=True)
-    at = np.minimum(np.searchsorted(word, kept), len(word) - 1)
-    return np.where(word[at] == kept, at, -1)[back]
 
+def shares(times: np.ndarray, mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of one count of a pair, and what pairs leave to single words, by the count of the first word and what its pairs take."""
+    # Quantised counts can add up to more than the word's own; a twentieth at least stays for single words.
+    share = np.minimum(1 / np.maximum(times, 1), 0.95 / np.maximum(mass, 1e-9))
+    return share, 1 - share * mass
+
+
+@dataclass
+class Model:
+    """Segments as a stored table, and what is known of all words together."""
 
-def _pairs(number: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Frequent word before and at each token as one number, -1 where either isn't frequent; a text's first follows an end."""
-    before = np.roll(number, 1)
-    if len(ends):
-        before[0] = number[ends[0] - 1]
-    return np.where((before >= 0) & (number >= 0), before * MAX_WORDS + number, -1)
+    table: DataFrame  # per segment: words, their counts, what pairs take of these, filter
+    segments: int
+    total: int
+    distinct: int
 
 
 def learn(texts: DataFrame, text: str = "text") -> Model:
     """Count the words and word pairs of all texts; null texts are empty, an empty table gives a model without words."""
-    spark, texts = texts.sparkSession, texts.select(F.col(text).alias("text"))
-    counts = stored(texts.mapInArrow(_count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(2, -(-total // MAX_WORDS))
-    frequent = counts.filter(F.col("n") >= least).toArrow()
-    word, times = frequent["token"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(word)
-    word, times = word[order], times[order]
-    shared = spark.sparkContext.broadcast(word)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = texts.select(F.col(text).alias("text"))
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    segments = max(LEAST_SEGMENTS, -(-size // SEGMENT_BYTES))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, np.int64)]
-            for _, data, offsets in slices(batch.column(0)):
+            for _, data, offsets in slices(batch.column(0), CHUNK_BYTES):
                 tokens, ends = _tokens(data, offsets)
-                pairs = _pairs(_find(shared.value, tokens), ends)
-                found.append(pairs[pairs >= 0])
-            yield _tally(np.concatenate(found), ["pair", "n"])
-
-    pairs = stored(texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).filter("n > 1")
-                   .select("pair", (F.floor(2 * F.log2("n") + 1e-9) - 1).cast("int").alias("level")), "pairs")
-    sizes = {r.level: r.pairs for r in pairs.groupBy("level").agg(F.count("*").alias("pairs")).collect()}
-    entries = lambda low: sum(n * (level - low + 1) for level, n in sizes.items() if level >= low)
-    low = next(k for k in range(1, len(COUNTS) + 1) if entries(k) * ENTRY_BITS <= 8 * MAX_FILTER_BYTES)
-    width = max(1024, -(-entries(low) * ENTRY_BITS // 8 // SEGMENTS) * 5 // 4)
-    kept = pairs.filter(F.col("level") >= low)
+                word, home, _, times = _by_segment(tokens, segments)
+                before = _before(tokens, ends)
+                pair, first, n = np.unique(_pairs(before, tokens, segments), return_index=True, return_counts=True)
+                deal = lambda values: _split(values, (pair >> _HALF).astype(np.int64), segments)
+                yield _batch(np.arange(segments), _split(word, home, segments), _split(times.astype(np.int64), home, segments),
+                             deal((pair & _LOW).astype(np.uint32)), deal((before[first] & _LOW).astype(np.uint32)), deal(n.astype(np.uint32)))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Segments of the filter, from rows that arrive by segment."""
-        own = Filter(np.zeros((SEGMENTS, width), np.uint8), low)
-        for batch in batches:
-            pair, level = (np.asarray(c).astype(np.int64) for c in batch.columns)
-            times = level - low + 1
-            each = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + low
-            segment, at = own.places(np.repeat(pair, times), each)
-            np.bitwise_or.at(own.bits, (np.broadcast_to(segment, at.shape), (at >> np.uint64(3)).astype(np.int64)),
-                             np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
-        filled = np.flatnonzero(own.bits.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array([own.bits[k].tobytes() for k in filled], pa.binary())],
-                                         names=["segment", "bits"])
-
-    bits = np.zeros((SEGMENTS, width), np.uint8)
-    dealt = kept.repartition(F.col("pair") % SPREAD % SEGMENTS)
-    for row in dealt.mapInArrow(fill, "segment int, bits binary").toLocalIterator():
-        bits[row.segment] |= np.frombuffer(row.bits, np.uint8)
-    worth = F.array(*map(F.lit, COUNTS.tolist()))[F.col("level")] - DISCOUNT
-    given = kept.groupBy(F.floor(F.col("pair") / MAX_WORDS).alias("before")).agg(F.sum(worth).alias("given")).toArrow()
-    mass = np.zeros(len(word))
-    mass[given["before"].to_numpy()] = given["given"].to_numpy()
-    # Quantised counts can add up to more than the word's own; a twentieth at least stays for single words.
-    share = np.minimum(1 / np.maximum(times, 1), 0.95 / np.maximum(mass, 1e-9))
-    return Model(counts, total, distinct, least, word, times, share, 1 - share * mass, Filter(bits, low))
-
-
-def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    """Per text the sums over frequent words, and a row for each different rare word of it."""
-    unit = model.total + model.distinct + 1
+        """Words and filter of each segment, and for the segments of first words what their pairs take."""
+        for segment, rows in _groups(batches, 0):
+            word, _, times = _summed(_joined(rows, 2, np.uint64), _joined(rows, 3, np.int64))
+            key, first, n = _summed(_joined(rows, 4, np.uint32), _joined(rows, 6, np.uint32))
+            level = _level(n)
+            yield _batch([segment], [word.tobytes()], [times.astype(np.int64).tobytes()], [filled(key, level).tobytes()], None, None)
+            home = (segment - (key % segments).astype(np.int64)) % segments
+            name, _, given = _summed(home.astype(np.uint64) << _HALF | _joined(rows, 5, np.uint32)[first], COUNTS[level] - DISCOUNT)
+            deal = lambda values: _split(values, (name >> _HALF).astype(np.int64), segments)
+            yield _batch(np.arange(segments), None, None, None, deal((name & _LOW).astype(np.uint32)), deal(given.astype(np.float32)))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment, rows in _groups(batches, 0):
+            own = next(r for r in rows if r[2] is not None)
+            name, _, given = _summed(_joined(rows, 5, np.uint32), _joined(rows, 6, np.float32))
+            low = (np.frombuffer(own[2], np.uint64) & _LOW).astype(np.uint32)
+            mass = given[np.searchsorted(name, low)] if len(low) else np.zeros(0)
+            yield _batch([segment], [own[2]], [own[3]], [mass.tobytes()], [own[4]], [np.array([np.frombuffer(own[3], np.int64).sum(), len(low)]).tobytes()])
+
+    dealt = lambda rows: rows.repartition("segment").sortWithinPartitions("segment")
+    table = stored(dealt(dealt(texts.mapInArrow(count, _ROWS)).mapInArrow(fill, _ROWS)).mapInArrow(finish, _ROWS), "words-and-pairs")
+    sums = [np.frombuffer(r.e, np.int64) for r in table.select("e").toLocalIterator()]
+    return Model(table, segments, *(int(sum(s[k] for s in sums)) for k in (0, 1)))
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What a segment knows of the words and pairs of each chunk; the segment itself comes before the chunks."""
+    current = None
     for batch in batches:
-        ids, hashes = batch.column(0), batch.column(1)
-        for row, data, offsets in slices(batch.column(2)):
-            tokens, ends = _tokens(data, offsets)
-            number = _find(model.word, tokens)
-            frequent, begin = number >= 0, np.concatenate([[0], ends[:-1]])
-            text = np.repeat(np.arange(len(ends)), ends - begin)
-            pairs, back = np.unique(_pairs(number, ends), return_inverse=True)
-            level = np.where(pairs >= 0, model.filter.levels(pairs), 0)
-            given = np.where(level > 0, COUNTS[level] - DISCOUNT, 0)[back]
-            before = np.roll(number, 1)
-            before[begin] = number[ends - 1]
-            rest = np.where(before >= 0, model.rest[before], 1.0) if len(model.word) else np.ones(len(tokens))
-            share = np.where(before >= 0, model.share[before], 0.0) if len(model.word) else np.zeros(len(tokens))
-            times = np.where(frequent, model.times[number], 0) if len(model.word) else np.zeros(len(tokens))
-            # A rare word's own share follows from its count, which is joined later.
-            chance = np.where(frequent, given * share + rest * (times + 1) / unit, rest)
-            add = lambda values: np.add.reduceat(values, begin)
-            place = np.arange(row, row + len(ends))
-            yield pa.RecordBatch.from_arrays([
-                ids.take(pa.array(place)), hashes.take(pa.array(place)), pa.nulls(len(ends), pa.int64()), pa.array(ends - begin),
-                pa.array(add(frequent.astype(np.int64))), pa.array(add(np.log10(times + 1.0))), pa.array(add(np.log10(chance)))], names=_COLUMNS)
-            rare = np.flatnonzero(~frequent)
-            if len(rare):
-                order = rare[np.lexsort((tokens[rare], text[rare]))]
-                first = np.flatnonzero(np.concatenate([[True], (np.diff(text[order]) != 0) | (np.diff(tokens[order]) != 0)]))
-                place, none = pa.array(row + text[order[first]]), np.zeros(len(first))
-                yield pa.RecordBatch.from_arrays([
-                    ids.take(place), hashes.take(place), pa.array(tokens[order[first]].view(np.int64)),
-                    pa.array(np.diff(np.append(first, len(order)))), pa.array(none.astype(np.int64)), pa.array(none), pa.array(none)], names=_COLUMNS)
-
-
-_COLUMNS = ["doc_id", "text_hash", "token", "n", "known", "base", "score"]
+        for at in range(0, len(batch), 64):
+            for segment, chunk, a, b, c, d, _ in zip(*(x.to_pylist() for x in batch.slice(at, 64).columns)):
+                if chunk is None:
+                    current, word, times = segment, np.frombuffer(a, np.uint64), np.frombuffer(b, np.int64)
+                    mass, bits = np.frombuffer(c, np.float64), np.frombuffer(d, np.uint8)
+                    continue
+                if segment != current:  # a model without words has no segments
+                    current, word, times, mass, bits = segment, *(np.zeros(0, t) for t in (np.uint64, np.int64, np.float64)), np.zeros(64, np.uint8)
+                asked = np.frombuffer(a, np.uint64)
+                place = np.minimum(np.searchsorted(word, asked), len(word) - 1)
+                there = word[place] == asked if len(word) else np.zeros(len(asked), bool)
+                known = lambda values: np.where(there, values[place], 0) if len(word) else np.zeros(len(asked), values.dtype)
+                yield _batch([segment], [known(times).tobytes()], [known(mass).tobytes()], [levels(bits, np.frombuffer(b, np.uint32)).tobytes()],
+                             None, None, chunk=chunk)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Chunks of documents with a name made from their texts, and these texts."""
+    for batch in batches:
+        for row, data, offsets in slices(batch.column(1), CHUNK_BYTES):
+            name = xxhash.xxh64_intdigest(data.tobytes() + offsets.tobytes()) - 2**63
+            yield name, batch.slice(row, len(offsets) - 1), data, offsets
 
 
 def scores(model: Model, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -224,20 +241,47 @@ def scores(model: Model, docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     ``base_score`` (single words with one added to each count) and ``score``
     (the model's). A null text is an empty one: its end is its only token.
     """
-    spark = docs.sparkSession
-    small = spark.sparkContext.broadcast(replace(model, counts=None))
-    kind = dict(docs.dtypes)[doc_id]
-    parts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text")).mapInArrow(
-        lambda b: _score(b, small.value), f"doc_id {kind}, text_hash long, token long, n long, known long, base double, score double")
-    counts = model.counts.filter(F.col("n") < model.least).withColumnRenamed("n", "seen")
-    own = F.col("token").isNull()
-    worth = F.when(own, 0.0).otherwise(F.col("n") * F.log10(F.coalesce("seen", F.lit(0)) + 1.0))
-    unit = math.log10(model.total + model.distinct + 1)
-    # Rows that repeat a document have summed up its parts as often.
-    copies, rare = F.count_if(own), F.sum(F.when(own, 0).otherwise(F.col("n")))
-    summed = parts.join(counts, "token", "left").groupBy("doc_id", "text_hash").agg(
-        copies.alias("copies"), (F.sum(F.when(own, F.col("n"))) / copies).cast("long").alias("n_tokens"),
-        (F.sum(F.when(own, F.col("known")).when(F.col("seen") > 0, F.col("n")).otherwise(0)) / copies).cast("long").alias("n_known"),
-        (F.sum(F.col("base") + worth) / copies).alias("base"), ((F.sum(F.col("score") + worth) - rare * unit) / copies).alias("score"))
-    return (summed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select("doc_id", "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * unit).alias("base_score"), "score"))
+    segments, unit, kind = model.segments, model.total + model.distinct + 1, dict(docs.dtypes)[doc_id]
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, _, data, offsets in _chunks(batches):
+            tokens, ends = _tokens(data, offsets)
+            word, home, _, _ = _by_segment(tokens, segments)
+            pair = np.unique(_pairs(_before(tokens, ends), tokens, segments))
+            yield _batch(np.arange(segments), _split(word, home, segments),
+                         _split((pair & _LOW).astype(np.uint32), (pair >> _HALF).astype(np.int64), segments), None, None, None, chunk=name)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, part, _, _ in _chunks(batches):
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), pa.concat_arrays([c])) for c in part.columns]
+            yield pa.RecordBatch.from_arrays([pa.array([name]), *lists], names=["chunk", "ids", "texts"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _groups(batches, 1):
+            answers = {r[0]: r for r in rows if r[0] >= 0}
+            if len(answers) < segments:
+                raise ValueError("the documents changed while they were scored")
+            times, mass, level = (np.frombuffer(b"".join(answers[k][c] for k in range(segments)), t) for c, t in ((2, np.int64), (3, np.float64), (4, np.uint8)))
+            for row in (r for r in rows if r[0] < 0):
+                _, data, offsets = next(slices(pa.array(row[8], pa.string()), 1 << 62))
+                tokens, ends = _tokens(data, offsets)
+                place, before = _by_segment(tokens, segments)[2], _before(tokens, ends)
+                last = np.roll(place, 1)
+                begin = np.concatenate([[0], ends[:-1]])
+                last[begin] = place[ends - 1]
+                found = level[np.unique(_pairs(before, tokens, segments), return_inverse=True)[1]]
+                share, rest = shares(times, mass)
+                base = (times[place] + 1) / unit
+                given = np.where((found > 0) & (times[place] > 0), COUNTS[found] - DISCOUNT, 0)
+                chance = given * share[last] + rest[last] * base
+                add = lambda values: pa.array(np.add.reduceat(values, begin))
+                yield pa.RecordBatch.from_arrays([pa.array(row[7], ids), pa.array(ends - begin), add((times[place] > 0).astype(np.int64)),
+                                                  add(np.log10(base)), add(np.log10(chance))], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    ids = to_arrow_type(docs.schema["doc_id"].dataType)
+    asked = model.table.unionByName(docs.mapInArrow(ask, _ROWS)).repartition("segment").sortWithinPartitions("segment", F.col("chunk").asc_nulls_first())
+    kept = docs.mapInArrow(keep, f"chunk long, ids array<{kind}>, texts array<string>").withColumn("segment", F.lit(-1))
+    both = asked.mapInArrow(_look_up, _ROWS).unionByName(kept, allowMissingColumns=True).select(*_NAMES, "ids", "texts")
+    return both.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(
+        score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")

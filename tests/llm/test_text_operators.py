@@ -176,11 +176,22 @@ def test_language_scores(spark):
 
 def test_bigram_chances_add_up_to_one(spark):
     model = language_model.learn(docs(spark, ["a b a c a b b a c a b a d " * 20], clash=False))
-    pairs = np.arange(len(model.word))
-    for before in pairs:
-        level = model.filter.levels(before * language_model.MAX_WORDS + pairs)
-        given = np.where(level > 0, language_model.COUNTS[level] - language_model.DISCOUNT, 0).sum() * model.share[before]
-        assert given + model.rest[before] == pytest.approx(1, abs=0.02)
+    rows = {r.segment: r for r in model.table.collect()}
+    word, times, mass = (np.concatenate([np.frombuffer(r[c], t) for r in rows.values()]) for c, t in (("a", np.uint64), ("b", np.int64), ("c", np.float64)))
+    share, rest = language_model.shares(times, mass)
+    assert len(word) == 7
+    for k, before in enumerate(word):
+        pairs = language_model._pairs(np.full(len(word), before), word, model.segments)
+        level = [language_model.levels(np.frombuffer(rows[int(p) >> 32].d, np.uint8), np.array([int(p) % 2**32], np.uint32))[0] for p in pairs]
+        given = np.where(np.array(level) > 0, language_model.COUNTS[level] - language_model.DISCOUNT, 0).sum() * share[k]
+        assert given + rest[k] == pytest.approx(1, abs=0.02)
+
+
+def test_pairs_seen_once_raise_the_score(spark):
+    train = [" ".join(f"w{k}x{n}" for n in range(30)) for k in range(50)]
+    model = language_model.learn(docs(spark, train, clash=False))
+    rows = {r.doc_id: r for r in language_model.scores(model, docs(spark, [train[7], " ".join(reversed(train[7].split()))], clash=False)).collect()}
+    assert rows[1].score < rows[0].score - 20
 
 
 def test_toxicity_on_held_out_texts(spark):
