@@ -53,10 +53,11 @@ def repeated_document_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per document: how many lines repeat an earlier one, and the first document that they come from.
 
     ``class_id`` is the smallest doc_id with the first occurrence of one of the
-    document's repeated lines, or its own id if it has none.
+    document's repeated lines, or its own id if it has none. Short lines count too,
+    blank ones don't.
     """
     docs = table(spark, table_dir, "documents")
-    repeated = lines.repeated_lines(docs).groupBy("doc_id", "text_hash").agg(F.count("*").alias("n_repeated"), F.min("first_id").alias("first_id"))
+    repeated = lines.repeated_lines(docs, least_chars=1).groupBy("doc_id", "text_hash").agg(F.count("*").alias("n_repeated"), F.min("first_id").alias("first_id"))
     sizes = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(F.split(F.coalesce("text", F.lit("")), "\n", -1)).cast("long").alias("n_lines"))
     same = sizes["doc_id"].eqNullSafe(repeated["doc_id"]) & (sizes["text_hash"] == repeated["text_hash"])
     return sizes.join(repeated, same, "left").select(

@@ -23,7 +23,7 @@ from tessera.llm.storage import stored
 from tessera.llm.tokens import mix
 
 EDITS = 2
-#: Shorter lines are headings, bullets and the like, which repeat for good reason: they always stay.
+#: Shorter lines are headings, bullets and the like, which repeat for good reason: cleaning a text leaves them alone.
 LEAST_CHARS = 20
 #: Lines under this length are repeats only if they are equal.
 LEAST_NEAR_CHARS = 30
@@ -183,10 +183,10 @@ def _linked(rows: list[tuple[bool, int, str]], edits: int) -> list[tuple[int, in
     return links
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
+def _occurrences(docs: DataFrame, least_chars: int) -> DataFrame:
     """Lines that can be repeats: ``doc_id, text_hash, number, line`` (hash) and ``content``; spaces at the ends don't count."""
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n", -1)).alias("number", "content"))
-            .withColumn("content", F.trim("content")).filter(F.length("content") >= LEAST_CHARS)
+            .withColumn("content", F.trim("content")).filter(F.length("content") >= least_chars)
             .withColumn("line", F.xxhash64("content")))
 
 
@@ -204,16 +204,20 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
             .mapInArrow(lambda b: _verify(b, edits), "a long, b long"))
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = EDITS) -> DataFrame:
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = EDITS,
+                   least_chars: int = LEAST_CHARS, least_near_chars: int = LEAST_NEAR_CHARS) -> DataFrame:
     """Every line that repeats an earlier one: ``doc_id, text_hash, number, first_id, first_number``.
 
+    Lines of fewer than ``least_chars`` characters (20) take no part, and those of
+    fewer than ``least_near_chars`` (30) are repeats only if they are equal.
+
     Lines are ordered by doc_id (null first), hash of the text and line number
     (from 0); ``first_*`` is where the class of the line occurs first.
     ``text_hash`` tells documents apart that share an id; rows with the same id
     and text are one document. Null and empty texts have no lines.
     """
-    occurrences = _occurrences(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
-    links = near_lines(occurrences.filter(F.length("content") >= LEAST_NEAR_CHARS), edits)
+    occurrences = _occurrences(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), least_chars)
+    links = near_lines(occurrences.filter(F.length("content") >= least_near_chars), edits)
     places = stored(occurrences.select("doc_id", "text_hash", "number", "line"), "lines")
     rooted = places.join(components(links).withColumnRenamed("node", "line"), "line", "left").withColumn("class", F.coalesce("root", "line"))
     place = F.struct("doc_id", "text_hash", "number")

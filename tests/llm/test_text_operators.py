@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers
 
-from tessera.llm import bpe, counts, decontaminate, language_model, lines, simhash, toxicity
+from tessera.llm import bpe, counts, decontaminate, jobs, language_model, lines, simhash, toxicity
 from tessera.llm.components import components
 
 ODD_TEXTS = [None, "", " ", "\n\n", "one", "The  cat\tsat\r\non a\x0bmat", "dogs' don't 123 4,5 <|endoftext|> é中😀 \xa0x  ", "a " * 3000]
@@ -118,6 +118,12 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert [r[0] for r in text.select(lines.without_lines(F.col("t"), F.col("n"))).collect()] == ["a\nc", "a\n", ""]
 
 
+def test_short_lines_can_be_reported(spark, tmp_path):
+    docs(spark, ["short\n\nshort\n", "Short", "short"], clash=False).distinct().write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.n_repeated, r.class_id) for r in jobs.repeated_document_lines(spark, str(tmp_path)).collect()}
+    assert found == {0: (1, 0), 1: (0, 1), 2: (1, 0), None: (0, None)}
+
+
 def test_tokens_equal_the_tokenizer_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(3)
