@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, counts, decontaminate, html, language_model, lines, neighbours, simhash, toxicity
+from tessera.llm import bpe, counts, decontaminate, html, language_model, lines, neighbours, packing, simhash, toxicity, whitening
 
 
 def table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
@@ -101,3 +101,22 @@ def document_piece_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html.main_texts(table(spark, table_dir, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every whole embedding on the 32 directions in which embeddings vary most, scaled to variance one.
+
+    ``deviation`` is null where it exceeds a 64-bit number.
+    """
+    vectors = table(spark, table_dir, "embeddings")
+    fitted = whitening.fit(vectors)
+    rows = whitening.whitened(vectors, fitted).select("vec_id", F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+                                                      F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*(F.lit(float(e)) for e in fitted.explained[:32])) if fitted else F.array().cast("array<double>")
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n if fitted else 0).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(explained, F.col("at")).alias("explained"), F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"))
+
+
+def packed_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Place of every document in training sequences of 4096 tokens."""
+    return packing.packed(table(spark, table_dir, "documents"), tokenizer_file("word_bpe_49k.json"), capacity=4096, end_id=1)
