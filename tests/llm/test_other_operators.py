@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +92,24 @@ def test_pipeline_runs_on_odd_rows(spark, odd_dir):
     out = corpus_pipeline.run(spark, odd_dir)
     assert out.columns[:5] == docs.columns and 0 < out.count() < docs.count()
     assert out.filter(F.size("token_ids") != F.col("n_tokens")).count() == 0
+
+
+def test_main_text_of_cut_off_pages():
+    cut = "<p>Whole text.</p><img src=https://example.org/a/long/path/to/a/file.jpg alt=\"cut off"
+    start = time.perf_counter()
+    assert html.main_text(cut, set()) == html.main_text(cut + " " * 100_000, set()) == "Whole text."
+    assert html.main_text("a < b <!-- never closed", set()) == "a < b"
+    assert html.main_text("<a " * 100_000, set()) == ""
+    assert time.perf_counter() - start < 2
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar"><div class="content no-sidebar"><article>{}</article></div><div id="sidebar">x</div>',
+    '<div class="with-menu"><div class="main-menu">x</div><div>{}</div></div>',
+    '<article class="post comments-open">{}<div class="comment-list"><article class="comment">x</article></div></article>',
+    '<div class="sidebar"><main class="search">{}</main></div><div class="site-footer">x</div>',
+    '<form id="page"><input><div>{}</div><div class="cookie-banner">x</div></form>',
+])
+def test_names_of_layouts_do_not_cost_the_article(page):
+    text = "This is the text of an article that stays."
+    assert html.main_text(page.format(f"<p>{text}</p>"), set()) == text
