@@ -323,17 +323,3 @@ def _renamed_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     b = right.withColumnRenamed("x", "bx").withColumnRenamed("y", "by")
     nulls = [F.lit(None).cast(t).alias(n) for n, t in b.dtypes]
     return a.select("*", *nulls).where(F.lit(False))
-
-
-def distance_join_count(points: DataFrame, d: float, inclusive: bool = False,
-                        hot_cell_rows: int | None = None) -> DataFrame:
-    """Number of ordered pairs (a, b) of ``points`` with distance below ``d``, a = b included.
-
-    Identical coordinates are first merged into one weighted row, so a pair of
-    merged rows contributes the product of their weights.
-    """
-    weighted = points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
-    a = weighted.withColumnRenamed("w", "wa")
-    b = weighted.withColumnRenamed("w", "wb")
-    pairs = distance_join(a, b, d, inclusive, hot_cell_rows)
-    return pairs.agg(F.coalesce(F.sum(F.col("wa") * F.col("wb")), F.lit(0)).cast("bigint").alias("count"))

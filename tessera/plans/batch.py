@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.functions.cells import DEFAULT_GRID
 from tessera.operators import hotspots as hot_ops
 from tessera.operators import spatial as ops
+from tessera.operators.near_pairs import near_pair_count
 from tessera.plans import spatial as spatial_jobs
 from tessera.sinks.reports import write_cells, write_name_count, write_sorted_csv
 from tessera.sources import spatial as readers
@@ -82,7 +83,7 @@ def run_spatial_launch(spark: SparkSession, table_dir: str, prefix: str,
         elif kind == "distancequery":
             counted = spatial_jobs.distance_count(points, call.params[0], float(call.params[1]))
         else:
-            counted = ops.distance_join_count(points, float(call.params[0]))
+            counted = near_pair_count(points, float(call.params[0]))
         n = counted.first()["count"]
         write_name_count(spark, call.name, n, f"{prefix}{idx}", mode)
         results.append((idx, call.name, n))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.geometry import contains, with_point, within
 from tessera.functions.sql import register_spatial_functions
 from tessera.operators import spatial as ops
+from tessera.operators.near_pairs import near_pair_count
 from tessera.session import scratch_path, stable
 from tessera.sinks.reports import keep_rejects, write_name_count
 from tessera.sources import spatial, tables
@@ -108,7 +109,7 @@ def spatial_range_join_count(spark: SparkSession, table_dir: str, report: str |
 
 def spatial_distance_join_count(spark: SparkSession, table_dir: str, report: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Ordered pairs of points closer than the join distance, the points joined with themselves."""
-    counted = ops.distance_join_count(_points(spark, table_dir), JOIN_DISTANCE)
+    counted = near_pair_count(_points(spark, table_dir), JOIN_DISTANCE)
     return _count_report(spark, "distancejoinquery", counted, report, mode)
 
 

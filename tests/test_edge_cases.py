@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.cells import CellGrid
 from tessera.functions.geometry import haversine_miles
 from tessera.operators import fragments, hotspots, joins, ordering, spatial
+from tessera.operators.near_pairs import near_pair_count
 from tessera.session import scratch_path
 from tessera.sources import ratings as feed_reader
 from tessera.sources import spatial as readers
@@ -126,8 +127,8 @@ def test_distance_is_strict_and_nan_never_matches(spark):
 
 def test_distance_join_counts_ordered_pairs(spark):
     pts = points_df(spark, [(0, 0), (1, 0)])
-    assert spatial.distance_join_count(pts, 2.0).first()["count"] == 4
-    assert spatial.distance_join_count(pts, 0.0).first()["count"] == 0
+    assert near_pair_count(pts, 2.0).first()["count"] == 4
+    assert near_pair_count(pts, 0.0).first()["count"] == 0
 
 
 def test_grid_joins_keep_pairs_on_grid_lines_and_negative_coordinates(spark):
@@ -245,7 +246,7 @@ def test_distance_join_splits_hot_cells_without_changing_pairs(spark):
     salted = sorted((r["a"], r["b"]) for r in spatial.distance_join(a, b, 0.02, hot_cell_rows=5).collect())
     brute = sorted((i, j) for i, p in enumerate(pts) for j, q in enumerate(pts) if math.dist(p, q) < 0.02)
     assert plain == brute and salted == brute
-    assert spatial.distance_join_count(df, 0.02, hot_cell_rows=5).first()["count"] == len(brute)
+    assert near_pair_count(df, 0.02, compared_places=5).first()["count"] == len(brute)
 
 
 def test_salted_joins_match_plain_joins(spark, small_dir):
