@@ -5,7 +5,9 @@ some fragments reads only their directories), plus small side folders:
 
 - ``_layout``   JSON rows, append-only and versioned: scheme, N, bounds, rows;
 - ``_rejects``  (range only) rows whose rating is NULL or outside [lo, hi];
-- ``_applied``  JSON rows naming the feed batches already appended.
+- ``_applied``  JSON rows naming the feed batches already appended;
+- ``_dealt``    (round-robin only) the rows of each append with their ordinals;
+                folders of finished appends are no longer needed.
 
 Range fragments use one stored bound list ``b_i = lo + (hi − lo)·i / N`` with
 ``b_N = hi``: fragment 0 holds ``[b_0, b_1]`` and fragment i > 0 holds
@@ -19,15 +21,22 @@ the row, so appends continue the rotation and audits can check placement.
 Appends are idempotent: rows carry their feed ``seq`` and ``batch``, and an
 append skips every ``seq`` already stored, so a rerun, a restart or a feed
 batch split across micro-batches appends each row exactly once. The
-``_applied`` log records which batches each append touched. Plain Parquet has
-no transactions, so one writer per layout is assumed.
+``_applied`` log records which batches each append touched.
+
+Plain Parquet has no transactions, so one writer per layout is assumed, and an
+append notes in ``_layout`` what it is about to do before it stores a row. For
+round-robin layouts the note names a folder with the rows and their ordinals. The
+next append first finishes what an interrupted one left undone, so the rotation
+never restarts and no fragment gets ahead. Row counts are observed while writing;
+an append never counts the layout again unless the one before it was interrupted.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -55,6 +64,7 @@ META_SCHEMA = StructType(
         StructField("hi", DoubleType()),
         StructField("bounds", ArrayType(DoubleType())),
         StructField("rows", LongType()),
+        StructField("pending", StringType()),
     ]
 )
 REJECTS_SCHEMA = StructType(
@@ -84,6 +94,7 @@ class LayoutMeta:
     hi: float | None
     bounds: list[float] | None
     rows: int
+    pending: str | None = None  # what an append that has not finished is storing
 
 
 def check_fragment_count(n) -> int:
@@ -139,7 +150,7 @@ def fragment_holding(bounds: list[float], value: float) -> int | None:
 
 
 def _write_meta(spark: SparkSession, root: str, meta: LayoutMeta) -> None:
-    row = (meta.version, meta.scheme, meta.n, meta.lo, meta.hi, meta.bounds, meta.rows)
+    row = (meta.version, meta.scheme, meta.n, meta.lo, meta.hi, meta.bounds, meta.rows, meta.pending)
     spark.createDataFrame([row], META_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_layout")
 
 
@@ -150,7 +161,7 @@ def read_meta(spark: SparkSession, root: str) -> LayoutMeta:
         raise FileNotFoundError(f"no layout description under {root}")
     r = rows[0]
     return LayoutMeta(r["version"], r["scheme"], r["n"], r["lo"], r["hi"],
-                      list(r["bounds"]) if r["bounds"] is not None else None, r["rows"])
+                      list(r["bounds"]) if r["bounds"] is not None else None, r["rows"], r["pending"])
 
 
 def read_fragments(spark: SparkSession, root: str) -> DataFrame:
@@ -171,6 +182,13 @@ def applied_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(APPLIED_SCHEMA).json(f"{root}/_applied")
 
 
+def _store_counted(rows: DataFrame, root: str, mode: str) -> int:
+    """Write rows to their fragments and return how many there were."""
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).partitionBy("fragment").parquet(root)
+    return seen.get["rows"]
+
+
 # -- building layouts -------------------------------------------------------------------
 
 
@@ -189,9 +207,8 @@ def range_partition(ratings: DataFrame, root: str, n: int = 5, lo: float = 0.0,
     spark = ratings.sparkSession
     bounds = range_bounds(check_fragment_count(n), lo, hi)
     rows = _with_feed_cols(ratings).withColumn("fragment", range_fragment(F.col("rating"), bounds))
-    rows.where(F.col("fragment").isNotNull()).write.mode("errorifexists").partitionBy("fragment").parquet(root)
+    stored = _store_counted(rows.where(F.col("fragment").isNotNull()), root, "errorifexists")
     rows.where(F.col("fragment").isNull()).drop("fragment").write.mode("errorifexists").parquet(f"{root}/_rejects")
-    stored = read_fragments(spark, root).count()
     _start_log(spark, root)
     _write_meta(spark, root, LayoutMeta(1, RANGE, n, float(lo), float(hi), bounds, stored))
 
@@ -207,8 +224,7 @@ def round_robin_partition(ratings: DataFrame, root: str, n: int = 5) -> None:
     base = _with_feed_cols(ratings)
     numbered = with_ordinal(base, round_robin_order(base), "ordinal")
     rows = numbered.withColumn("fragment", (F.col("ordinal") % n).cast("int"))
-    rows.write.mode("errorifexists").partitionBy("fragment").parquet(root)
-    stored = read_fragments(spark, root).count()
+    stored = _store_counted(rows, root, "errorifexists")
     _start_log(spark, root)
     _write_meta(spark, root, LayoutMeta(1, ROUND_ROBIN, n, None, None, None, stored))
 
@@ -254,41 +270,65 @@ def range_append(rows: DataFrame, root: str) -> DataFrame:
     """
     spark = rows.sparkSession
     meta = read_meta(spark, root)
+    before = meta.rows if meta.pending is None else read_fragments(spark, root).count()
     stored = read_fragments(spark, root).select("seq").unionByName(read_rejects(spark, root).select("seq"))
     new = _unapplied(spark, root, _with_feed_cols(rows), stored)
     new = stable(new.withColumn("fragment", range_fragment(F.col("rating"), meta.bounds)))
-    version = meta.version + 1
-    new.where(F.col("fragment").isNotNull()).write.mode("append").partitionBy("fragment").parquet(root)
+    under_way = replace(meta, version=meta.version + 1, rows=before, pending="rows")
+    _write_meta(spark, root, under_way)
+    added = _store_counted(new.where(F.col("fragment").isNotNull()), root, "append")
     new.where(F.col("fragment").isNull()).drop("fragment").write.mode("append").parquet(f"{root}/_rejects")
-    _log_batches(spark, root, new.select("seq", "batch"), version)
-    total = read_fragments(spark, root).count()
-    _write_meta(spark, root, LayoutMeta(version, meta.scheme, meta.n, meta.lo, meta.hi, meta.bounds, total))
+    _log_batches(spark, root, new.select("seq", "batch"), under_way.version)
+    _write_meta(spark, root, replace(under_way, version=under_way.version + 1, rows=before + added, pending=None))
     return new.where(F.col("fragment").isNotNull()).select("seq", *RATING_COLS, "fragment")
 
 
+def _finish_deal(spark: SparkSession, root: str, meta: LayoutMeta) -> tuple[LayoutMeta, DataFrame]:
+    """Store the rows of the noted append that are not in their fragments yet; return them and the layout's new state."""
+    dealt = spark.read.schema(LAYOUT_SCHEMA).parquet(f"{root}/_dealt/{meta.pending}")
+    there = read_fragments(spark, root).where(F.col("ordinal") >= meta.rows).select("ordinal")
+    missing = stable(dealt.join(there, "ordinal", "left_anti"))
+    _store_counted(missing, root, "append")
+    return _close_deal(spark, root, meta, dealt), missing
+
+
+def _close_deal(spark: SparkSession, root: str, meta: LayoutMeta, dealt: DataFrame) -> LayoutMeta:
+    if applied_batches(spark, root).where(F.col("version") == meta.version).isEmpty():
+        _log_batches(spark, root, dealt.select("seq", "batch"), meta.version)
+    done = replace(meta, version=meta.version + 1, rows=meta.rows + dealt.count(), pending=None)
+    _write_meta(spark, root, done)
+    return done
+
+
+def _note_deal(rows: DataFrame, root: str, meta: LayoutMeta) -> LayoutMeta:
+    """Keep rows with the ordinals that follow the C stored ones, then note that they are being appended."""
+    numbered = with_ordinal(rows, [F.col("seq").asc_nulls_last()], "_j")
+    placed = numbered.withColumn("ordinal", F.col("_j") + F.lit(meta.rows)).withColumn("fragment", (F.col("ordinal") % meta.n).cast("int"))
+    noted = replace(meta, version=meta.version + 1, pending=uuid.uuid4().hex)
+    placed.select(*LAYOUT_SCHEMA.names).write.parquet(f"{root}/_dealt/{noted.pending}")
+    _write_meta(rows.sparkSession, root, noted)
+    return noted
+
+
 def round_robin_append(rows: DataFrame, root: str) -> DataFrame:
     """Deal feed rows, in ascending ``seq``, into a round-robin layout after its C stored rows.
 
-    The j-th row goes to fragment ``(C + j) mod N``; rows without a ``seq``
-    come last. Rows of the call that are stored already keep their place in the
-    deal and are not part of C, so an interrupted append goes on where it
-    would have. Every row is appended whatever its rating. The stored row count
-    is updated after.
+    The j-th new row goes to fragment ``(C + j) mod N``; rows without a ``seq``
+    come last. Rows stored before are skipped and change nothing, in whatever order
+    parts of a feed arrive. Every row is appended whatever its rating. Returns the
+    rows that this call stored, with those that it finished for an interrupted append.
     """
     spark = rows.sparkSession
-    meta = read_meta(spark, root)
-    stored = read_fragments(spark, root)
-    numbered = with_ordinal(_with_feed_cols(rows), [F.col("seq").asc_nulls_last()], "_j")
-    new = stable(_unapplied(spark, root, numbered, stored.select("seq")))
-    c = stored.count() - (numbered.count() - new.count())
-    placed = new.withColumn("ordinal", F.col("_j") + F.lit(c)).drop("_j")
-    placed = placed.withColumn("fragment", (F.col("ordinal") % meta.n).cast("int"))
-    placed.write.mode("append").partitionBy("fragment").parquet(root)
-    version = meta.version + 1
-    _log_batches(spark, root, placed.select("seq", "batch"), version)
-    total = read_fragments(spark, root).count()
-    _write_meta(spark, root, LayoutMeta(version, meta.scheme, meta.n, None, None, None, total))
-    return placed.select("seq", *RATING_COLS, "fragment")
+    meta, left_over = read_meta(spark, root), None
+    if meta.pending is not None:
+        meta, left_over = _finish_deal(spark, root, meta)
+    new = _unapplied(spark, root, _with_feed_cols(rows), read_fragments(spark, root).select("seq"))
+    noted = _note_deal(new, root, meta)
+    placed = spark.read.schema(LAYOUT_SCHEMA).parquet(f"{root}/_dealt/{noted.pending}")
+    _store_counted(placed, root, "append")
+    _close_deal(spark, root, noted, placed)
+    added = placed if left_over is None else placed.unionByName(left_over)
+    return added.select("seq", *RATING_COLS, "fragment")
 
 
 def appended_rows(spark: SparkSession, root: str) -> DataFrame:
