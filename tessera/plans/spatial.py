@@ -16,6 +16,7 @@ from tessera.functions.geometry import contains, with_point, within
 from tessera.functions.sql import register_spatial_functions
 from tessera.operators import spatial as ops
 from tessera.operators.near_pairs import near_pair_count
+from tessera.operators.place_layout import store_by_place
 from tessera.session import scratch_path, stable
 from tessera.sinks.reports import keep_rejects, write_name_count
 from tessera.sources import spatial, tables
@@ -101,6 +102,20 @@ def spatial_distance_count(spark: SparkSession, table_dir: str, report: str | No
     return _count_report(spark, "distancequery", counted, report, mode)
 
 
+def place_layout_counts(spark: SparkSession, table_dir: str, layout: str | None = None) -> DataFrame:
+    """The range and the distance query answered from points stored by place: query, count.
+
+    The points are stored once, in the folder ``layout`` or a fresh one; each query
+    then reads the few row groups near it instead of the whole table.
+    """
+    layout = layout or scratch_path(spark, "places")
+    store_by_place(_points(spark, table_dir), layout)
+    points = spark.read.schema("point_id bigint, x double, y double").parquet(layout)
+    found = {"range": range_count(points, RANGE_RECTANGLE), "distance": distance_count(points, DISTANCE_CENTRE, DISTANCE)}
+    one, other = (counted.select(F.lit(name).alias("query"), "count") for name, counted in found.items())
+    return one.unionByName(other)
+
+
 def spatial_range_join_count(spark: SparkSession, table_dir: str, report: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """(rectangle, point) containment pairs between postal rectangles and points."""
     counted = range_join_count(_zones(spark, table_dir), _points(spark, table_dir))
