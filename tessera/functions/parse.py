@@ -117,6 +117,13 @@ def with_timestamp(df: DataFrame, text: Column, name: str) -> DataFrame:
     return with_computed(out, {name: F.when(ok, built)}).drop(t)
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970 to a TIMESTAMP_NTZ, whatever the session's time zone."""
+    day = F.datediff(ts, F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
+    seconds = (day * 24 + F.hour(ts)) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
 def with_lenient_timestamp(df: DataFrame, text: Column, name: str) -> DataFrame:
     """Add ``name``: text that begins like ``Y-M-D h:m:s``, too large fields rolled over into the next larger ones.
 

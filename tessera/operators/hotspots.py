@@ -8,7 +8,7 @@ with a map-side partial aggregate:
    location holding a third of all rows costs nothing extra;
 2. everything after works on at most one row per grid cell (the grid is a
    fixed parameter, 102,951 cells by default), however large the input:
-   each count is sent to the 27 cells of its block and summed, the dense
+   block sums are taken one axis after the other, the dense
    grid is generated with ``range`` and left-joined, and the grid moments are
    a one-row aggregate attached as a scalar subquery.
 
@@ -17,6 +17,8 @@ Work is linear in trips plus cells; no join pairs cells with cells.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +26,6 @@ from tessera.functions.cells import DEFAULT_GRID, CellGrid, gi_star
 from tessera.operators.spatial import range_join_counts
 from tessera.session import stable
 
-_OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
-
 
 # -- binning and counts --------------------------------------------------------------
 
@@ -69,28 +69,20 @@ def grid_moments(counts: DataFrame, grid: CellGrid = DEFAULT_GRID) -> DataFrame:
     )
 
 
-def _block_targets(counts: DataFrame, grid: CellGrid) -> DataFrame:
-    """Send each count to every in-grid cell of its 3×3×3 block; ``own`` is the count sent to itself."""
-    entries = [
-        F.struct(
-            (F.col("x") + dx).alias("tx"),
-            (F.col("y") + dy).alias("ty"),
-            (F.col("z") + dz).alias("tz"),
-            (F.col("c") if (dx, dy, dz) == (0, 0, 0) else F.lit(0).cast("bigint")).alias("own"),
-        )
-        for dx, dy, dz in _OFFSETS
-    ]
-    spread = counts.select("c", F.inline(F.array(*entries)))
-    return spread.where(grid.in_grid(F.col("tx"), F.col("ty"), F.col("tz")))
-
-
 def _block_sums(counts: DataFrame, grid: CellGrid) -> DataFrame:
-    """x, y, z, s (block sum) and c (the cell's own count) for cells whose block holds a count."""
-    return (
-        _block_targets(counts, grid)
-        .groupBy(F.col("tx").alias("x"), F.col("ty").alias("y"), F.col("tz").alias("z"))
-        .agg(F.sum("c").cast("bigint").alias("s"), F.sum("own").cast("bigint").alias("c"))
-    )
+    """x, y, z, s (block sum) and c (the cell's own count) for cells whose block holds a count.
+
+    A block is summed one axis after the other: each step sends a sum to three
+    cells, so a count is sent nine times and not to all 27 cells of its block.
+    """
+    sums = counts.select("x", "y", "z", F.col("c").alias("s"), "c")
+    for axis, lo, hi in (("x", grid.x_lo, grid.x_hi), ("y", grid.y_lo, grid.y_hi), ("z", grid.z_lo, grid.z_hi)):
+        targets = F.array(*(
+            F.struct((F.col(axis) + step).alias("_to"), (F.lit(0).cast("bigint") if step else F.col("c")).alias("_own")) for step in (-1, 0, 1)))
+        spread = sums.select(*(a for a in "xyz" if a != axis), "s", F.inline(targets)).where(F.col("_to").between(lo, hi))
+        sums = spread.withColumnRenamed("_to", axis).groupBy("x", "y", "z").agg(
+            F.sum("s").cast("bigint").alias("s"), F.sum("_own").cast("bigint").alias("c"))
+    return sums
 
 
 def neighbourhood_sums(counts: DataFrame, grid: CellGrid = DEFAULT_GRID) -> DataFrame:
@@ -153,6 +145,30 @@ def hot_cells(trips: DataFrame, k: int = 50, grid: CellGrid = DEFAULT_GRID) -> D
     return rank_cells(cell_scores(stable(cell_counts(trips, grid)), grid), k)
 
 
+def demand_trends(scores: DataFrame, hot: float = 1.96) -> DataFrame:
+    """How demand develops at each location of the grid: x, y, hot_days, rises, trend, pattern.
+
+    ``scores`` has a score per cell and day (``z``), as :func:`cell_scores` gives
+    them; they are compared after rounding to 6 decimals. ``rises`` counts the day
+    pairs whose later score is greater, less those whose later score is smaller, and
+    ``trend`` is the Mann-Kendall statistic of it. A location's days are bounded by
+    the grid's time axis, so each fits in one row.
+    """
+    days = scores.groupBy("x", "y").agg(F.array_sort(F.collect_list(F.struct("z", F.coalesce(F.round("score", 6), F.lit(-math.inf)).alias("score")))).alias("d"))
+    days = days.select("x", "y", F.transform("d", lambda d: d["score"]).alias("d"))
+    total = lambda values: F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
+    later = lambda v, i: total(F.transform(F.slice("d", i + 2, F.size("d")), lambda w: F.when(w > v, 1).when(w < v, -1).otherwise(0)))
+    equal = lambda v: F.size(F.filter("d", lambda w: w == v)).cast("bigint")
+    # A group of t equal scores adds t (t - 1) (2 t + 5), here one share for each of its members.
+    ties = total(F.transform("d", lambda v: (equal(v) - 1) * (2 * equal(v) + 5)))
+    n = F.size("d")
+    found = days.select("x", "y", F.size(F.filter("d", lambda v: v >= hot)).alias("hot_days"), total(F.transform("d", later)).cast("int").alias("rises"),
+                        F.sqrt((n * (n - 1) * (2 * n + 5) - ties) / 18.0).alias("dev"))
+    found = found.withColumn("trend", F.when(F.col("rises") == 0, 0.0).otherwise((F.col("rises") - F.signum("rises")) / F.col("dev")))
+    pattern = F.when(F.col("hot_days") == 0, "none").when(F.col("trend") >= hot, "growing").when(F.col("trend") <= -hot, "cooling").otherwise("steady")
+    return found.select("x", "y", "hot_days", "rises", "trend", pattern.alias("pattern"))
+
+
 # -- hot zones --------------------------------------------------------------------------
 
 
@@ -221,11 +237,7 @@ def legacy_hot_cells(trips: DataFrame, k: int = 50, grid: CellGrid = DEFAULT_GRI
         z_lo=grid.z_lo, z_hi=grid.z_lo + grid.nx - 1,
         step=grid.step, time_axis=grid.time_axis,
     )
-    sums = (
-        _block_targets(counts, cube)
-        .groupBy(F.col("tx").alias("x"), F.col("ty").alias("y"), F.col("tz").alias("z"))
-        .agg(F.sum("c").alias("s"))
-    )
+    sums = _block_sums(counts, cube).select("x", "y", "z", "s")
     n = float(grid.n)
     agg = counts.agg(F.sum("c").alias("t"), F.sum(F.col("c").cast("double") * F.col("c")).alias("q"))
     mean = F.col("t") / F.lit(n)

@@ -9,18 +9,23 @@ session's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.cells import DAY_OF_YEAR_GRID, DEFAULT_GRID
+from tessera.functions.geometry import with_point
+from tessera.functions.parse import epoch_micros, with_timestamp
 from tessera.functions.sql import register_cell_functions
-from tessera.operators import dedup, hotspots, ordering, quality
+from tessera.operators import dedup, hotspots, ordering, quality, zones
 from tessera.session import scratch_path, stable
 from tessera.sinks.reports import keep_rejects, write_cells, write_sorted_csv
 from tessera.sources import spatial, tables
 
 TOP_K = 50
 SAMPLE_EVERY = 2
+FIRST_DAY, LAST_DAY = date(2019, 3, 1), date(2019, 4, 30)
 
 
 def _trips(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -111,6 +116,28 @@ def daily_top_zones(spark: SparkSession, table_dir: str) -> DataFrame:
     return hotspots.daily_top_zones(hot_zone_daily_counts(spark, table_dir), 3)
 
 
+def emerging_hot_spots(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whether demand at each location of the trip grid grows, cools down or stays over two months."""
+    counts = stable(hotspots.cell_counts(_loaded_trips(spark, table_dir), DAY_OF_YEAR_GRID))
+    return hotspots.demand_trends(hotspots.cell_scores(counts, DAY_OF_YEAR_GRID))
+
+
+def zone_day_hot_spots(spark: SparkSession, table_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
+    """Trip zones and days ranked by local demand: the Gi* score over neighbouring zones and days."""
+    return zones.zone_day_scores(_zones(spark, table_dir), _loaded_trips(spark, table_dir), first, last)
+
+
+def zone_trip_flows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Trips from each zone to each other zone, with the zones' names and the mean duration."""
+    trips = dedup.latest_per_trip(_trips(spark, table_dir))
+    trips = with_point(with_point(trips, F.col("pickup"), strip_parentheses=True), F.col("dropoff"), strip_parentheses=True, names=("to_x", "to_y"))
+    trips = with_timestamp(with_timestamp(trips, F.col("pickup_time"), "left_at"), F.col("dropoff_time"), "came_at")
+    minutes = F.when(F.col("came_at") >= F.col("left_at"), (epoch_micros(F.col("came_at")) - epoch_micros(F.col("left_at"))) / 6e7)
+    ends = ("x", "y", "to_x", "to_y")
+    return zones.trip_flows(trips.dropna(subset=list(ends)).select(*ends, minutes.alias("minutes")), _zones(spark, table_dir),
+                            tables.read(spark, table_dir, "zone_names"))
+
+
 def trip_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Trip records per arrival date by validity outcome."""
     return quality.trip_quality(_trips(spark, table_dir), DEFAULT_GRID)

@@ -55,6 +55,11 @@ def feed_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return quality.feed_quality(_feed(spark, table_dir))
 
 
+def feed_batch_latency(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How long the ratings of each feed batch took from their timestamp to their arrival."""
+    return quality.feed_latency(_feed(spark, table_dir), tables.read(spark, table_dir, "feed_batches"))
+
+
 def range_partition_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     """Ratings split into five equal-width rating ranges; returns the stored, fragment-labelled rows."""
     root = scratch_path(spark, "range-layout")

@@ -45,6 +45,8 @@ RATINGS = _schema(
 RATING_FEED = _schema(("seq", LongType()), ("batch", LongType()), ("line", StringType()))
 MOVIES = _schema(("movieid", LongType()), ("title", StringType()), ("genre", StringType()))
 TAGGED_LINES = _schema(("line", StringType()))
+ZONE_NAMES = _schema(("zone_id", LongType()), ("name", StringType()))
+FEED_BATCHES = _schema(("batch", LongType()), ("arrived_at", TimestampNTZType()))
 BUSINESS_RECORDS = _schema(("record", StringType()))
 
 SCHEMAS: dict[str, StructType] = {
@@ -57,6 +59,8 @@ SCHEMAS: dict[str, StructType] = {
     "movies": MOVIES,
     "tagged_lines": TAGGED_LINES,
     "business_records": BUSINESS_RECORDS,
+    "zone_names": ZONE_NAMES,
+    "feed_batches": FEED_BATCHES,
 }
 
 

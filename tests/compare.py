@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "trips", "trip_zones", "postal_zones", "area_points", "ratings", "rating_feed",
-    "movies", "tagged_lines", "business_records",
+    "movies", "tagged_lines", "business_records", "zone_names", "feed_batches",
 ]
 
 

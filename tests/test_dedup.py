@@ -52,3 +52,26 @@ def test_a_batch_merged_as_disjoint_parts_loses_no_trip(spark, small_dir):
         for part in parts:
             dedup.merge_batches(trips.where(part), root)
         assert rows(dedup.read_curated(spark, root)) == expected
+
+
+def test_merges_read_only_their_own_batches(spark, small_dir):
+    trips = tables.read(spark, small_dir, "trips").withColumn("batch", F.dayofmonth("ingest_ts").cast("bigint"))
+    root = scratch_path(spark, "curated-pruned")
+    dedup.merge_batches(trips, root)
+    read = dedup._of_batches(spark, root, [3], trips.schema)
+    scan = read._jdf.queryExecution().executedPlan().collectLeaves().head()
+    read.collect()
+    assert "batch=3" in "".join(read.inputFiles()) and "PartitionFilters: [isnotnull(batch" in scan.toString()
+    assert scan.metrics().apply("numPartitions").value() == 1
+
+
+def test_a_compacted_table_goes_on_taking_merges(spark, small_dir):
+    trips = tables.read(spark, small_dir, "trips").withColumn("batch", F.dayofmonth("ingest_ts").cast("bigint"))
+    root = scratch_path(spark, "curated-compacted")
+    expected = rows(dedup.latest_per_trip(trips))
+    for part in ("batch % 3 = 0", "batch < 20", "trip_id % 2 = 0", "true"):
+        dedup.merge_batches(trips.where(part), root)
+        assert rows(dedup.compact(spark, root, folders=3)) == rows(dedup.latest_per_trip(spark.read.parquet(f"{root}/deltas")))
+        dedup.merge_batches(trips.where("batch = 7"), root)
+    assert rows(dedup.read_curated(spark, root)) == expected
+    assert len({f.split("part=")[1][0] for f in dedup.compact(spark, root, folders=3).inputFiles()}) == 3

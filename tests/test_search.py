@@ -5,8 +5,11 @@ from __future__ import annotations
 import itertools
 import json
 import math
+import random
 
-from tessera.operators import search
+import pytest
+
+from tessera.operators import search, zones
 from tessera.sources.businesses import load_businesses
 
 
@@ -80,3 +83,30 @@ def test_competitor_counts_with_split_groups(spark):
     rows = load_businesses(frame(spark)).rows
     got = {r["business_id"]: r["competitors"] for r in search.competitor_counts(rows, 1.0, hot_rows=1).collect()}
     assert got == brute_competitors(1.0)
+
+
+@pytest.mark.parametrize("sides", [(0.01, 0.3), (0.0, 5.0)])
+def test_overlapping_rectangles_match_comparison_of_all(spark, sides):
+    rng = random.Random(9)
+    corner = lambda: (round(rng.uniform(-2, 2), 1), round(rng.uniform(-2, 2), 1))
+    rects = [(k, x, y, x + rng.uniform(*sides), y + rng.uniform(*sides)) for k, (x, y) in enumerate(corner() for _ in range(80))]
+    rects += [(100, -9.0, -9.0, 9.0, 9.0), (101, -9.0, -9.0, 9.0, 9.0), (102, 0.5, 0.5, 0.5, 0.5), (103, 0.5, -1.0, 0.7, 0.5)]
+    df = spark.createDataFrame(rects, "zone_id long, x_min double, y_min double, x_max double, y_max double")
+    share = lambda a, b: a[0] != b[0] and a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]
+    holds = lambda a, b: a[1] <= b[1] and a[2] <= b[2] and a[3] >= b[3] and a[4] >= b[4]
+    pairs = sorted((a[0], b[0]) for a in rects for b in rects if share(a, b))
+    assert sorted((r.a.zone_id, r.b.zone_id) for r in zones.overlapping(df).collect()) == pairs
+    by_id = {r[0]: r for r in rects}
+    expected = [(a, b) for a, b in pairs if not holds(by_id[a], by_id[b]) and not holds(by_id[b], by_id[a])]
+    assert sorted(map(tuple, zones.zone_neighbours(df).collect())) == expected
+
+
+def test_records_that_repeat_a_key_are_loaded(spark):
+    """The last of the repeated values counts; records cut off or of another kind stay out."""
+    records = ['{"business_id": "a", "city": "X", "city": "Tempe", "categories": ["Food", "Bars"], "latitude": "33.5", "longitude": -111.9}',
+               '{"business_id": "b", "categories": "Food", "hours": {"x": 1, "x": 2}, "latitude": null}', '{"business_id": "c", "city": "A", "city"', "[1]", None]
+    loaded = load_businesses(spark.createDataFrame([(r,) for r in records], "record string"))
+    got = {r.business_id: r for r in loaded.rows.collect()}
+    assert got["a"].city == "Tempe" and got["a"].categories == ["Food", "Bars"] and (got["a"].latitude, got["a"].longitude) == (33.5, -111.9)
+    assert got["b"].categories == ["Food"] and got["b"].latitude is None and len(got) == 2
+    assert loaded.rejects.count() == 3
