@@ -110,12 +110,23 @@ def _best(block: pa.Table, size: int, most: int) -> Iterator[pa.RecordBatch]:
     if not home.any() or home.all():
         return
     vector = _matrix(block["vector"].chunk(0), size)
-    asked, theirs, names = vector[home], vector[~home], point[~home]
+    others = np.flatnonzero(~home)
+    others = others[np.argsort(point[others])]
+    asked, theirs, names = vector[home], vector[others], point[others]
     most = min(most, len(names))
+    longest = np.sqrt((theirs * theirs).sum(axis=1).max())
     for at in range(0, len(asked), 512):
         query = asked[at:at + 512]
-        near = np.argpartition(-(query @ theirs.T), most - 1, axis=1)[:, :most]
+        rough = query @ theirs.T
+        near = np.argpartition(-rough, most - 1, axis=1)[:, :most]
         score = (query[:, None, :] * theirs[near]).sum(axis=2)  # the same sum in every block
+        # Where more points than these reach the last place, but for rounding, the smaller ids take it.
+        last = np.take_along_axis(rough, near, axis=1).min(axis=1) - 1e-12 * longest * np.sqrt((query * query).sum(axis=1))
+        for q in np.flatnonzero((rough >= last[:, None]).sum(axis=1) > most):
+            tied = np.flatnonzero(rough[q] >= last[q])
+            exact = (query[q] * theirs[tied]).sum(axis=1)
+            best = np.argsort(-exact, kind="stable")[:most]  # points are in the order of their ids
+            near[q], score[q] = tied[best], exact[best]
         flat = pa.StructArray.from_arrays([pa.array(-score.ravel()), pa.array(names[near].ravel())], names=["minus", "point"])
         lists = pa.ListArray.from_arrays(pa.array(np.arange(0, near.size + 1, most, dtype=np.int32)), flat)
         yield pa.RecordBatch.from_arrays([pa.array(point[home][at:at + 512]), lists], names=["query", "near"])
@@ -154,7 +165,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vector_id: str
             lambda b: _filed(b, size, tables, probes), f"axis long, home boolean, point long, vector {kind}")
         blocks = in_blocks(filed, "axis", "point", BLOCK_ROWS, least_others=1).select("axis", "block", "home", "point", "vector")
         found = blocks.mapInArrow(lambda b: _ranked(b, size, k + 1), "query long, near array<struct<minus: double, point: long>>")
-        return found.groupBy("query").agg(F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k + 1).alias("near"))
+        # A point found in several tables has the same score each time, so its copies lie side by side.
+        found = found.groupBy("query").agg(F.sort_array(F.flatten(F.collect_list("near"))).alias("all"))
+        once = F.filter("all", lambda x, i: (i == 0) | (x["point"] != F.get("all", i - 1)["point"]))
+        return found.select("query", F.slice(once, 1, k + 1).alias("near"))
 
     found = stored(search(points, tables, probes), "neighbours")
     enough = found.filter(F.size("near") >= min(k + 1, count))

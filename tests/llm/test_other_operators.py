@@ -38,6 +38,15 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(df.limit(0), df.select("vec_id").limit(0)).count() == 0
 
 
+def test_neighbours_with_one_score_come_by_id(spark):
+    """Different vectors that all have the same inner product with the query."""
+    rng = np.random.default_rng(3)
+    rows = [(k, [1.0, *(rng.integers(-8, 9, 7) / 8.0).tolist()]) for k in rng.permutation(np.arange(1, 1500)).tolist()]
+    df = spark.createDataFrame([*rows, (0, [1.0] + [0.0] * 7)], "vec_id long, embedding array<double>").repartition(5)
+    found = neighbours.nearest(df, df.filter("vec_id = 0").select("vec_id"), k=20).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(k, 1.0) for k in range(1, 21)]
+
+
 @pytest.mark.parametrize("lengths", ["one outlier", "mixed"])
 def test_neighbours_of_vectors_of_different_length(spark, lengths):
     rng = np.random.default_rng(2)
