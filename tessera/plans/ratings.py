@@ -155,6 +155,11 @@ def movie_rating_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     return joins.movie_rating_summary(_ratings(spark, table_dir), tables.read(spark, table_dir, "movies"))
 
 
+def movies_liked_together(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per movie, the ten others most often liked by the same users."""
+    return joins.liked_together(_ratings(spark, table_dir), tables.read(spark, table_dir, "movies"))
+
+
 def row_ordinal(spark: SparkSession, table_dir: str) -> DataFrame:
     """Ratings numbered 0..n-1 in a total order over their columns (NULLs last)."""
     ratings = _ratings(spark, table_dir)
