@@ -24,12 +24,18 @@ def _same(docs: DataFrame, other: DataFrame) -> Column:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Documents that score under one half."""
+    """Documents that score under one half.
+
+    A null or empty text scores as an empty one; repeated rows stay or go together.
+    """
     return docs.filter(toxicity.toxicity(fitted_toxicity(spark, docs, table_dir), F.col("text")) < 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """All documents, without the lines that repeat an earlier one; one that only has such lines stays with an empty text."""
+    """All documents, without the lines that repeat an earlier one; one that only has such lines stays with an empty text.
+
+    Null texts stay null. Rows with one id and text keep the same lines.
+    """
     repeated = lines.repeated_lines(docs).groupBy("doc_id", "text_hash").agg(F.collect_set("number").alias("numbers"))
     text = F.when(repeated["numbers"].isNull(), docs["text"]).otherwise(lines.without_lines(docs["text"], repeated["numbers"]))
     changed = {"text": text.alias("text"), "n_chars": F.when(repeated["numbers"].isNull(), docs["n_chars"]).otherwise(F.length(text)).cast("long").alias("n_chars")}
@@ -37,7 +43,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, table_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Null, empty and blank texts are one group. Of repeated rows one stays.
+    """
     found = simhash.near_duplicates(docs)
     kept = (found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("kept"))
             .select("kept.doc_id", "kept.text_hash"))
@@ -47,13 +56,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, table_dir: str) -> Da
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Documents without benchmark items."""
+    """Documents without benchmark items.
+
+    Null and empty texts hold none; repeated rows stay or go together.
+    """
     leaks = decontaminate.leaks(docs, table(spark, table_dir, "benchmark"))
     return docs.join(leaks, _same(docs, leaks), "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Documents with their byte-level BPE ``token_ids``, and the text that these decode to."""
+    """Documents with their byte-level BPE ``token_ids``, and the text that these decode to.
+
+    A null text has no tokens and becomes empty; repeated rows stay.
+    """
     coded = bpe.tokenized(docs, tokenizer_file("byte_bpe_50k.json"))
     return coded.withColumns({"text": F.col("decoded_text"), "n_tokens": F.size("token_ids")}).drop("decoded_text")
 

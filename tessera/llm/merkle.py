@@ -77,8 +77,8 @@ def differences(ours: list[DataFrame], theirs: list[DataFrame]) -> DataFrame:
     suspects = None
     for level in range(LEVELS + 1, 0, -1):
         a, b = (t[level] if suspects is None else _below(t[level], suspects, level + 1) for t in (ours, theirs))
-        suspects = (a.withColumnRenamed("hash", "ours").join(b.withColumnRenamed("hash", "theirs"), ["file", "at"], "full")
-                    .filter(~F.col("ours").eqNullSafe(F.col("theirs"))).select("file", "at"))
+        suspects = stored(a.withColumnRenamed("hash", "ours").join(b.withColumnRenamed("hash", "theirs"), ["file", "at"], "full")
+                          .filter(~F.col("ours").eqNullSafe(F.col("theirs"))).select("file", "at"), "suspects")
     a, b = (_below(t[0].withColumn("at", F.col("offset")), suspects, 1).drop("at")
             .withColumn("copy", F.row_number().over(W.partitionBy("file", "offset").orderBy("hash", "size"))) for t in (ours, theirs))
     both = a.withColumnsRenamed({"size": "our_size", "hash": "our_hash"}).join(
