@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions.cells import DEFAULT_GRID
 from tessera.operators import hotspots as hot_ops
-from tessera.operators import spatial as ops
 from tessera.operators.near_pairs import near_pair_count
 from tessera.plans import spatial as spatial_jobs
 from tessera.sinks.reports import write_cells, write_name_count, write_sorted_csv
