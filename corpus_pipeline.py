@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import bpe, decontaminate, lines, simhash, toxicity
 from tessera.llm.jobs import fitted_toxicity, table, tokenizer_file
-from tessera.llm.storage import stored
+from tessera.session import stored
 
 
 def _same(docs: DataFrame, other: DataFrame) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.geometry import contains, with_point, within
 from tessera.functions.sql import register_spatial_functions
 from tessera.operators import spatial as ops
+from tessera.operators.clusters import density_clusters
 from tessera.operators.near_pairs import near_pair_count
 from tessera.operators.place_layout import store_by_place
 from tessera.session import scratch_path, stable
@@ -30,6 +31,10 @@ DISTANCE = 1.0
 JOIN_DISTANCE = 0.1
 # Radius of the pair-listing distance self-join.
 PAIR_DISTANCE = 0.01
+# Radius of the clusters, and the share of all points (one in ...) that makes a place dense, but at least so many points.
+CLUSTER_DISTANCE = 0.1
+CLUSTER_SHARE = 1000
+CLUSTER_LEAST_POINTS = 5
 
 
 def _points(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -147,3 +152,10 @@ def postal_zone_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Points inside each postal rectangle (zones without points are absent)."""
     counts = ops.range_join_counts(_zones(spark, table_dir), _points(spark, table_dir), ["zone_id", "rect"], "points")
     return counts.select("zone_id", "rect", "points")
+
+
+def point_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Towns and other concentrations of any shape: each valid point's density-based cluster (null for noise) and whether it is core."""
+    points = stable(_points(spark, table_dir))
+    least = max(CLUSTER_LEAST_POINTS, -(-points.count() // CLUSTER_SHARE))
+    return density_clusters(points, CLUSTER_DISTANCE, least)
