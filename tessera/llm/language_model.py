@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tessera.llm.storage import stored
+from tessera.session import stored
 from tessera.llm.tokens import mix, slices, words
 
 #: Bytes of training text for each segment, and segments at least.
@@ -85,6 +85,12 @@ def _by_segment(tokens: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarr
     return kept[order], segment[order], place[back], times[order]
 
 
+def _dealt(segments: int, *columns: list[bytes] | None, chunk: int | None = None) -> pa.RecordBatch:
+    """One row for every segment that gets anything, so that rows grow with the entries and not with chunks times segments."""
+    used = np.flatnonzero(np.logical_or.reduce([[len(v) > 0 for v in c] for c in columns if c is not None]))
+    return _batch(used, *(None if c is None else [c[k] for k in used] for c in columns), chunk=chunk)
+
+
 def _batch(segment: np.ndarray, *columns: list[bytes] | None, chunk: int | None = None) -> pa.RecordBatch:
     size = len(segment)
     return pa.RecordBatch.from_arrays([pa.array(segment, pa.int32()), pa.array([chunk] * size, pa.int64()),
@@ -177,7 +183,7 @@ def learn(texts: DataFrame, text: str = "text") -> Model:
                 before = _before(tokens, ends)
                 pair, first, n = np.unique(_pairs(before, tokens, segments), return_index=True, return_counts=True)
                 deal = lambda values: _split(values, (pair >> _HALF).astype(np.int64), segments)
-                yield _batch(np.arange(segments), _split(word, home, segments), _split(times.astype(np.int64), home, segments),
+                yield _dealt(segments, _split(word, home, segments), _split(times.astype(np.int64), home, segments),
                              deal((pair & _LOW).astype(np.uint32)), deal((before[first] & _LOW).astype(np.uint32)), deal(n.astype(np.uint32)))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +196,7 @@ def learn(texts: DataFrame, text: str = "text") -> Model:
             home = (segment - (key % segments).astype(np.int64)) % segments
             name, _, given = _summed(home.astype(np.uint64) << _HALF | _joined(rows, 5, np.uint32)[first], COUNTS[level] - DISCOUNT)
             deal = lambda values: _split(values, (name >> _HALF).astype(np.int64), segments)
-            yield _batch(np.arange(segments), None, None, None, deal((name & _LOW).astype(np.uint32)), deal(given.astype(np.float32)))
+            yield _dealt(segments, None, None, None, deal((name & _LOW).astype(np.uint32)), deal(given.astype(np.float32)))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment, rows in _groups(batches, 0):
@@ -249,7 +255,7 @@ def scores(model: Model, docs: DataFrame, doc_id: str = "doc_id", text: str = "t
             tokens, ends = _tokens(data, offsets)
             word, home, _, _ = _by_segment(tokens, segments)
             pair = np.unique(_pairs(_before(tokens, ends), tokens, segments))
-            yield _batch(np.arange(segments), _split(word, home, segments),
+            yield _dealt(segments, _split(word, home, segments),
                          _split((pair & _LOW).astype(np.uint32), (pair >> _HALF).astype(np.int64), segments), None, None, None, chunk=name)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,10 +265,10 @@ def scores(model: Model, docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _groups(batches, 1):
-            answers = {r[0]: r for r in rows if r[0] >= 0}
-            if len(answers) < segments:
-                raise ValueError("the documents changed while they were scored")
-            times, mass, level = (np.frombuffer(b"".join(answers[k][c] for k in range(segments)), t) for c, t in ((2, np.int64), (3, np.float64), (4, np.uint8)))
+            answers = sorted({r[0]: r for r in rows if r[0] >= 0}.items())
+            if not answers or all(r[0] >= 0 for r in rows):
+                raise ValueError("the documents changed while they were scored; store a shuffled input first")
+            times, mass, level = (np.frombuffer(b"".join(r[c] for _, r in answers), t) for c, t in ((2, np.int64), (3, np.float64), (4, np.uint8)))
             for row in (r for r in rows if r[0] < 0):
                 _, data, offsets = next(slices(pa.array(row[8], pa.string()), 1 << 62))
                 tokens, ends = _tokens(data, offsets)
