@@ -1,8 +1,11 @@
 """Benchmark items found in documents, with DataFrame functions only.
 
-Windows of an item's size are laid over a document wherever it shares a
-five-word shingle with the item; a window without one has similarity zero. Their
-SimHash fingerprints are looked up among those of the items in a multi-index:
+A window as similar to an item as asked lacks only a share of the item's five-word
+shingles, so it holds at least one of the item's rarest, if these are one more than
+may be missing. Documents are looked at for these only, so a passage that many items
+share does not pair each of them with every document that has it. Windows of the
+item's size are then laid over the document wherever the two share a shingle.
+Their SimHash fingerprints are looked up among those of the items in a multi-index:
 with one block of bits more than the radius, two fingerprints within the radius
 agree on at least one block. What is found is verified by the exact similarity of
 the shingles, each weighted by how often it occurs.
@@ -10,14 +13,14 @@ the shingles, each weighted by how often it occurs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Differing bits up to which windows are verified. Sets at similarity 0.8 differ in 10 bits of 64 on average, with a deviation of 3.
+#: Differing bits up to which windows are surely verified. Sets at similarity 0.8 differ in 10 bits of 64 on average, with a deviation of 3.
 RADIUS = 20
 #: Item shingles (16 bytes each and a little more) up to which their table is broadcast; a larger one is joined by shuffling.
 BROADCAST_SHINGLES = 1_000_000
@@ -62,24 +65,29 @@ def leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
              .select("item_id", F.size("words").alias("item_words"), F.expr(_shingles("words")).alias("own"))
              .filter(F.size("own") > 0).withColumn("item", F.xxhash64("item_id", "own")))
     items = stored(items.withColumn("item_print", F.expr(_fingerprint("own"))), "items")
-    index = items.select("item", "item_words", F.posexplode("own").alias("place", "shingle"))
+    index = items.select("item", F.size("own").alias("length"), F.posexplode("own").alias("place", "shingle"))
     small = index.count() <= BROADCAST_SHINGLES
     near = F.broadcast if small else lambda df: df
+    spread = index.groupBy("shingle").agg(F.count_distinct("item").alias("items"))
+    rarest = F.row_number().over(Window.partitionBy("item").orderBy("items", "shingle", "place"))
+    missing = F.col("length") - F.ceil(F.col("length") * similarity - 1e-9)
+    seeds = index.join(spread, "shingle").withColumn("rank", rarest).where(F.col("rank") <= missing + 1).select("item", "shingle").distinct()
     read = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), _words(text).alias("words"))
-    windows = (read.select("doc_id", "text_hash", F.posexplode(F.expr(_shingles("words"))).alias("at", "shingle"))
-               .join(near(index), "shingle")
-               .select(F.xxhash64("doc_id", "text_hash").alias("document"), "item", "item_words", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("first_word"))
-               .distinct().groupBy("document").agg(F.collect_list(F.struct("item", "item_words", "first_word")).alias("windows")))
-    # Every window gets its own shingles; a document's words are split once.
-    part = _shingles("w.words")
-    cut = (read.withColumn("document", F.xxhash64("doc_id", "text_hash")).join(windows, "document").dropDuplicates(["document"])
-           .select("doc_id", "text_hash", F.explode(F.expr("transform(windows, w -> struct(w.item, w.first_word, slice(words, w.first_word + 1, w.item_words) AS words))")).alias("w"))
-           .select("doc_id", "text_hash", "w.item", "w.first_word", F.expr(part).alias("shingles"))
+    document = F.xxhash64("doc_id", "text_hash").alias("document")
+    seeded = (read.select(document, F.explode(F.expr(_shingles("words"))).alias("shingle")).join(near(seeds), "shingle")
+              .groupBy("document").agg(F.collect_set("item").alias("items")))
+    chosen = stored(read.select("*", document).join(seeded, "document").dropDuplicates(["document"])
+                    .select("document", "doc_id", "text_hash", "items", F.expr(_shingles("words")).alias("all")), "seeded-documents")
+    windows = (chosen.select("document", "items", F.posexplode("all").alias("at", "shingle")).select("document", "at", "shingle", F.explode("items").alias("item"))
+               .join(near(index), ["item", "shingle"])
+               .select("document", "item", "length", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("first_word")).distinct()
+               .groupBy("document").agg(F.collect_list(F.struct("item", "length", "first_word")).alias("windows")))
+    cut = (chosen.join(windows, "document").select("doc_id", "text_hash", "all", F.explode("windows").alias("w"))
+           .select("doc_id", "text_hash", "w.item", "w.first_word", F.expr("slice(all, w.first_word + 1, w.length)").alias("shingles"))
            .withColumn("print", F.expr(_fingerprint("shingles"))))
     prints = items.select("item", "item_id", "own", "item_print")
     found = (cut.withColumn("key", F.explode(_blocks("print"))).join(
         near(prints.withColumn("key", F.explode(_blocks("item_print")))), ["item", "key"])
-        .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
         .dropDuplicates(["doc_id", "text_hash", "item", "first_word"]))
     times = "size(filter({0}, h -> h = s))"
     shared = f"aggregate(array_distinct(own), 0, (n, s) -> n + least({times.format('own')}, {times.format('shingles')}))"

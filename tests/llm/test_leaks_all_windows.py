@@ -1,0 +1,39 @@
+"""Benchmark items in documents, against a comparison of every window of every document."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter
+
+from tessera.llm.decontaminate import leaks
+
+
+def shingles(words):
+    return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+
+
+def best_window(words, item):
+    """Largest weighted similarity that any window of the item's size has."""
+    own, found = Counter(shingles(item)), shingles(words)
+    length = own.total()
+    return max((((own & part).total() / (own | part).total()) for i in range(len(found)) for part in [Counter(found[i:i + length])]), default=0.0)
+
+
+def test_leaks_equal_comparison_of_all_windows(spark):
+    # Made-up words; all items begin with one common instruction, as benchmark questions often do.
+    rng = random.Random(3)
+    text = lambda n: [f"w{rng.randrange(400)}" for _ in range(n)]
+    instruction = text(12)
+    items = {f"item{k}": instruction + text(rng.randrange(10, 60)) for k in range(12)} | {"instruction": instruction, "again": text(6) * 5}
+    docs = {}
+    for k in range(60):
+        inner = list(rng.choice(list(items.values())))
+        for _ in range(k % 4):
+            inner[rng.randrange(len(inner))] = "changed"
+        docs[k] = text(rng.randrange(30)) + inner[: len(inner) - k % 3] + text(rng.randrange(30))
+    docs[60] = instruction + text(40)
+    rows = spark.createDataFrame([(k, " ".join(w)) for k, w in docs.items()] + [(61, None), (62, "")], "doc_id long, text string")
+    found = leaks(rows, spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id string, text string")).collect()
+    expected = {(d, i): best_window(w, item) for d, w in docs.items() for i, item in items.items()}
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == {k: round(s, 9) for k, s in expected.items() if s >= 0.8}
+    assert len(found) > 30
