@@ -190,14 +190,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     which tells documents apart that share an id, and ``root``, a fingerprint
     that names the group. Equal fingerprints are linked, so null, empty and
     blank texts (fingerprint zero) form one group. A group whose doc_ids are
-    all null has a null component_id. Other columns are ignored.
+    all null has a null component_id. Other columns are ignored. Tables of
+    fingerprints grow with the documents, so they are merged, not broadcast.
     """
     marked = stored(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"),
                                 fingerprint(F.col(text), shingle_words).alias("fingerprint")), "fingerprints")
     prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = components(near_links(prints.select("fingerprint"), bits))
-    rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    rooted = prints.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(least, "root").select("fingerprint", "component_id", "root")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_hash", "root")
+    groups = rooted.join(least.hint("merge"), "root").select("fingerprint", "component_id", "root")
+    return marked.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id", "text_hash", "root")

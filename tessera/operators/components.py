@@ -3,7 +3,9 @@
 Every round turns each node's links towards its least neighbour, first for the
 larger neighbours and then for the smaller ones; after a logarithmic number of
 rounds every node points at the least node of its component. All steps are
-aggregations and joins, so no component has to fit in one task.
+aggregations and joins, so no component has to fit in one task. The joins are merge
+joins: links are as many as the rows they come from, and a broadcast of them would
+pass through the driver's memory in every round.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ def _turn(links: DataFrame) -> DataFrame:
     """One round over links (node > parent)."""
     both = links.union(links.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
     least = both.groupBy("node").agg(F.least(F.col("node"), F.min("parent")).alias("least"))
-    large = (both.filter("parent > node").join(least, "node")
+    large = (both.filter("parent > node").join(least.hint("merge"), "node")
              .select(F.col("parent").alias("node"), F.col("least").alias("parent")).distinct())
     least = large.groupBy("node").agg(F.min("parent").alias("least"))
-    return (large.join(least, "node")
+    return (large.join(least.hint("merge"), "node")
             .select(F.explode(F.array(
                 F.struct("node", F.col("least").alias("parent")),
                 F.struct(F.col("parent").alias("node"), F.col("least").alias("parent")))).alias("link"))

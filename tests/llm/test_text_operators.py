@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers
 
 from tessera.llm import bpe, counts, decontaminate, jobs, language_model, lines, simhash, toxicity
-from tessera.operators.components import components
+from tessera.operators.components import _turn, components
 
 ODD_TEXTS = [None, "", " ", "\n\n", "one", "The  cat\tsat\r\non a\x0bmat", "dogs' don't 123 4,5 <|endoftext|> é中😀 \xa0x  ", "a " * 3000]
 
@@ -213,3 +213,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([(score[k] >= 0.5) == k % 2 for k in range(60)]) >= 0.95
     assert score[61] < 0.5 and all(0 <= s <= 1 for s in score.values())
     assert toxicity.train(pa.array(["a"]), np.array([0])).score(pa.array(["b", None])).tolist() == [0, 0]
+
+
+def test_near_duplicates_are_found_without_broadcasts(spark):
+    found = simhash.near_duplicates(docs(spark, ["a b c d", "a b c d", "e f g", None], clash=False))
+    assert len({r.component_id for r in found.collect()}) == 4
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    links = spark.createDataFrame([(2, 1), (3, 2)], "node long, parent long")
+    turned = _turn(links)
+    assert sorted(map(tuple, turned.collect())) == [(2, 1), (3, 1)]
+    assert "Broadcast" not in turned._jdf.queryExecution().executedPlan().toString()
