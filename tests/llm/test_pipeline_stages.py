@@ -55,3 +55,9 @@ def test_stages_take_an_empty_table(spark, docs, odd_dir, stage):
     none = docs(STORY).limit(0)
     out = stage(spark, none, odd_dir)
     assert out.columns[:7] == none.columns and out.count() == 0
+
+
+def test_duplicate_stage_broadcasts_no_ids(spark, docs, odd_dir):
+    out = pipeline.keep_one_of_each(spark, docs(STORY, STORY, "Another text."), odd_dir)
+    assert out.count() == 3
+    assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
