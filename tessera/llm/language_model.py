@@ -30,6 +30,8 @@ from tessera.llm.tokens import mix, slices, words
 SEGMENT_BYTES = 1 << 23
 LEAST_SEGMENTS = 32
 CHUNK_BYTES = 1 << 21
+#: Bytes of questions that a segment answers at once. Their number grows with chunks times segments, so each must cost little.
+ASKED_BYTES = 1 << 22
 ENTRY_BITS = 10
 PROBES = 5
 #: Taken off each pair's count and left to single words.
@@ -91,9 +93,10 @@ def _dealt(segments: int, *columns: list[bytes] | None, chunk: int | None = None
     return _batch(used, *(None if c is None else [c[k] for k in used] for c in columns), chunk=chunk)
 
 
-def _batch(segment: np.ndarray, *columns: list[bytes] | None, chunk: int | None = None) -> pa.RecordBatch:
+def _batch(segment: np.ndarray, *columns: list[bytes] | None, chunk: int | list[int] | None = None) -> pa.RecordBatch:
     size = len(segment)
-    return pa.RecordBatch.from_arrays([pa.array(segment, pa.int32()), pa.array([chunk] * size, pa.int64()),
+    chunk = chunk if isinstance(chunk, list) else [chunk] * size
+    return pa.RecordBatch.from_arrays([pa.array(segment, pa.int32()), pa.array(chunk, pa.int64()),
                                        *(pa.nulls(size, pa.binary()) if c is None else pa.array(c, pa.binary()) for c in columns)], names=_NAMES)
 
 
@@ -207,29 +210,47 @@ def learn(texts: DataFrame, text: str = "text") -> Model:
             yield _batch([segment], [own[2]], [own[3]], [mass.tobytes()], [own[4]], [np.array([np.frombuffer(own[3], np.int64).sum(), len(low)]).tobytes()])
 
     dealt = lambda rows: rows.repartition("segment").sortWithinPartitions("segment")
-    table = stored(dealt(dealt(texts.mapInArrow(count, _ROWS)).mapInArrow(fill, _ROWS)).mapInArrow(finish, _ROWS), "words-and-pairs")
-    sums = [np.frombuffer(r.e, np.int64) for r in table.select("e").toLocalIterator()]
+    every = texts.sparkSession.range(segments).select(F.col("id").cast("int").alias("segment"))  # also those that get no entries
+    counted = texts.mapInArrow(count, _ROWS).unionByName(every, allowMissingColumns=True)
+    table = stored(dealt(dealt(counted).mapInArrow(fill, _ROWS)).mapInArrow(finish, _ROWS), "words-and-pairs")
+    sums = [np.frombuffer(r.e, np.int64) for r in table.select("e").collect()]
     return Model(table, segments, *(int(sum(s[k] for s in sums)) for k in (0, 1)))
 
 
 def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What a segment knows of the words and pairs of each chunk; the segment itself comes before the chunks."""
-    current = None
+    own, asked, size = None, [], 0
     for batch in batches:
         for at in range(0, len(batch), 64):
-            for segment, chunk, a, b, c, d, _ in zip(*(x.to_pylist() for x in batch.slice(at, 64).columns)):
+            for segment, chunk, *values in zip(*(x.to_pylist() for x in batch.slice(at, 64).columns[:6])):
+                if chunk is None or size >= ASKED_BYTES:
+                    if asked:
+                        yield _answers(own, asked)
+                    asked, size = [], 0
                 if chunk is None:
-                    current, word, times = segment, np.frombuffer(a, np.uint64), np.frombuffer(b, np.int64)
-                    mass, bits = np.frombuffer(c, np.float64), np.frombuffer(d, np.uint8)
-                    continue
-                if segment != current:  # a model without words has no segments
-                    current, word, times, mass, bits = segment, *(np.zeros(0, t) for t in (np.uint64, np.int64, np.float64)), np.zeros(64, np.uint8)
-                asked = np.frombuffer(a, np.uint64)
-                place = np.minimum(np.searchsorted(word, asked), len(word) - 1)
-                there = word[place] == asked if len(word) else np.zeros(len(asked), bool)
-                known = lambda values: np.where(there, values[place], 0) if len(word) else np.zeros(len(asked), values.dtype)
-                yield _batch([segment], [known(times).tobytes()], [known(mass).tobytes()], [levels(bits, np.frombuffer(b, np.uint32)).tobytes()],
-                             None, None, chunk=chunk)
+                    own = segment, *(np.frombuffer(v, t) for v, t in zip(values, (np.uint64, np.int64, np.float64, np.uint8)))
+                else:
+                    asked.append((chunk, values[0], values[1]))
+                    size += len(values[0]) + len(values[1])
+    if asked:
+        yield _answers(own, asked)
+
+
+def _answers(own: tuple, asked: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+    """One row for each chunk: counts of its words, what pairs take of these, and levels of its pairs."""
+    segment, word, times, mass, bits = own
+    chunks, words_of, pairs_of = zip(*asked)
+    words_asked = np.frombuffer(b"".join(words_of), np.uint64)
+    place = np.minimum(np.searchsorted(word, words_asked), max(len(word) - 1, 0))
+    there = word[place] == words_asked if len(word) else np.zeros(len(words_asked), bool)
+    known = lambda values: np.where(there, values[place], 0) if len(word) else np.zeros(len(words_asked), values.dtype)
+    found = levels(bits, np.frombuffer(b"".join(pairs_of), np.uint32))
+
+    def cut(values: np.ndarray, parts: tuple[bytes, ...], width: int) -> list[bytes]:
+        ends = np.cumsum([len(p) // width for p in parts])
+        return [values[a:b].tobytes() for a, b in zip([0, *ends], ends)]
+
+    return _batch(np.full(len(asked), segment), cut(known(times), words_of, 8), cut(known(mass), words_of, 8), cut(found, pairs_of, 4), None, None, chunk=list(chunks))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:

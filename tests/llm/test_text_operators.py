@@ -223,3 +223,16 @@ def test_near_duplicates_are_found_without_broadcasts(spark):
     turned = _turn(links)
     assert sorted(map(tuple, turned.collect())) == [(2, 1), (3, 1)]
     assert "Broadcast" not in turned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_segment_answers_many_chunks_at_once():
+    word = np.arange(10, 20, dtype=np.uint64)
+    key = np.arange(5, dtype=np.uint32)
+    own = language_model._batch([3], [word.tobytes()], [np.arange(10).tobytes()], [np.ones(10).tobytes()], [language_model.filled(key, np.ones(5, np.int64)).tobytes()], None)
+    ask = lambda k: language_model._batch([3], [word[k % 7:k % 7 + 2].tobytes()], [key[:k % 3].tobytes()], None, None, None, chunk=k)
+    answers = list(language_model._look_up(iter([own, *(ask(k) for k in range(500))])))
+    assert len(answers) == 1
+    for k, row in enumerate(answers[0].to_pylist()):
+        assert (row["segment"], row["chunk"]) == (3, k)
+        assert np.frombuffer(row["a"], np.int64).tolist() == [k % 7, k % 7 + 1]
+        assert (len(row["b"]), list(row["c"])) == (16, [1] * (k % 3))
