@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from tessera.operators import fragments, hotspots
+from tessera.plans import search as search_jobs
 from tessera.plans import spatial as spatial_jobs
 from tessera.session import scratch_path
 from tessera.sources import spatial as readers
@@ -49,3 +50,8 @@ def test_parsing_pushes_no_python_and_keeps_codegen(spark, small_dir):
     loaded = readers.load_trips(tables.read(spark, small_dir, "trips")).rows.where(F.col("x") > -74)
     p = plan(loaded)
     assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_candidates_for_nearest_rivals_are_cut_down_before_they_move(spark, small_dir):
+    p = plan(search_jobs.business_nearest_rivals(spark, small_dir))
+    assert not re.search(r"hashpartitioning\(category#\d+, a_latitude#\d+, a_longitude#\d+, [a-z]", p)
