@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import fragments, hotspots
 from tessera.plans import search as search_jobs
 from tessera.plans import spatial as spatial_jobs
+from tessera.plans import tagged as tagged_jobs
 from tessera.session import scratch_path
 from tessera.sources import spatial as readers
 from tessera.sources import tables
@@ -55,3 +56,9 @@ def test_parsing_pushes_no_python_and_keeps_codegen(spark, small_dir):
 def test_candidates_for_nearest_rivals_are_cut_down_before_they_move(spark, small_dir):
     p = plan(search_jobs.business_nearest_rivals(spark, small_dir))
     assert not re.search(r"hashpartitioning\(category#\d+, a_latitude#\d+, a_longitude#\d+, [a-z]", p)
+
+
+def test_tagged_pairs_are_spread_and_not_stored_besides_the_report(spark, small_dir):
+    p = plan(tagged_jobs.tagged_equijoin(spark, small_dir))
+    assert "ExistingRDD" not in p
+    assert "_of_left" in p
