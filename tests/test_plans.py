@@ -62,3 +62,7 @@ def test_tagged_pairs_are_spread_and_not_stored_besides_the_report(spark, small_
     p = plan(tagged_jobs.tagged_equijoin(spark, small_dir))
     assert "ExistingRDD" not in p
     assert "_of_left" in p
+
+
+def test_pairs_of_competitors_are_counted_where_they_are_found(spark, small_dir):
+    assert not re.search(r"keys=\[a_id#\d+, b_id#\d+\]", plan(search_jobs.business_competitor_density(spark, small_dir)))
