@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cells import CellGrid
 from tessera.functions.geometry import haversine_miles
-from tessera.operators import fragments, hotspots, joins, ordering, spatial
+from tessera.operators import fragments, hotspots, joins, ordering, spatial, zones
 from tessera.operators.near_pairs import near_pair_count
 from tessera.session import scratch_path
 from tessera.sources import ratings as feed_reader
@@ -351,3 +351,15 @@ def test_strict_mode_fails_every_loader_on_a_malformed_row(spark):
             loaded.rows.collect()
     good = spark.createDataFrame([(2, "-88.1,32.5")], "point_id long, location string")
     assert readers.load_points(good, STRICT).rows.count() == 1
+
+
+def test_a_cell_lists_few_of_many_zones_around_it(spark):
+    nested = [(k, -1.0 - k / 100, -1.0 - k / 100, 1.0 + k / 100, 1.0 + k / 100) for k in range(300)]
+    rects = spark.createDataFrame([*nested, (900, -500.0, -500.0, 500.0, 500.0), (901, 0.5, 0.5, 0.5, 0.5)], "zone_id long, x_min double, y_min double, x_max double, y_max double")
+    grids = zones.smallest_zones(rects)
+    side, listed = grids[0]
+    assert listed.where(f"cx = floor(0.1 / {side}) AND cy = floor(0.1 / {side})").select("zones.zone_id").collect() == [([901, 0],)]
+    points = spark.createDataFrame([(0.1, 0.1), (0.5, 0.5), (1.005, 0.0), (-3.99, 3.99), (4.0, 0.0), (501.0, 0.0)], "x double, y double")
+    found = {(r.x, r.y): r.zone for r in zones.with_zone(points, grids, "x", "y", "zone").collect()}
+    assert found == {(0.1, 0.1): 0, (0.5, 0.5): 901, (1.005, 0.0): 1, (-3.99, 3.99): 299, (4.0, 0.0): 900}
+    assert zones.with_zone(points, zones.smallest_zones(rects.limit(0)), "x", "y", "zone").count() == 0
