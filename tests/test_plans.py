@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from tessera.operators import fragments, hotspots
+from tessera.plans import ratings as rating_jobs
 from tessera.plans import search as search_jobs
 from tessera.plans import spatial as spatial_jobs
 from tessera.plans import tagged as tagged_jobs
@@ -66,3 +67,7 @@ def test_tagged_pairs_are_spread_and_not_stored_besides_the_report(spark, small_
 
 def test_pairs_of_competitors_are_counted_where_they_are_found(spark, small_dir):
     assert not re.search(r"keys=\[a_id#\d+, b_id#\d+\]", plan(search_jobs.business_competitor_density(spark, small_dir)))
+
+
+def test_pairs_of_liked_movies_travel_once(spark, small_dir):
+    assert not re.search(r"hashpartitioning\((a|b|movieid|other_movieid)#\d+L, (b|fans|other_movieid)#", plan(rating_jobs.movies_liked_together(spark, small_dir)))
