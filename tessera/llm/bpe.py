@@ -14,8 +14,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
-from string import punctuation
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +24,22 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 #: White space as the tokenizer's split pattern knows it.
 _SPACE = r"\t-\r \x85\xa0  -     　"
-#: The byte-level split pattern of the tokenizer file format.
-_WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Runs that the split pattern never crosses: white space, or text with the one space before it.
-_RUNS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
-#: Where a cut before a space would fall inside white space.
-_DOUBLE = re.compile(f"[{_SPACE}] ")
-
-#: Encoded runs that a worker keeps for its next batches.
-CACHED_RUNS = 200_000
+_WHITE, _LETTER, _NUMBER, _OTHER, _WHOLE = range(5)
+
+#: Different words, and pairs of tokens, that a worker keeps for its next batches.
+CACHED_WORDS = 1_000_000
 _NEVER = 1 << 60
 
 
+def _kinds() -> np.ndarray:
+    """Kind of each character to the split pattern: white space, letter, number or other."""
+    every, kinds = "".join(map(chr, range(0x110000))), np.full(0x110000, _OTHER, np.uint8)
+    for kind, members in ((_WHITE, f"[{_SPACE}]+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
+        for found in regex.finditer(members, every):
+            kinds[found.start():found.end()] = kind
+    return kinds
+
+
 def _byte_letters() -> dict[str, int]:
     """The printable letter that the file format writes for each byte, as letter to byte."""
     plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
@@ -62,7 +65,7 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes |= {i: t.encode() for t, i in self.special.items()}
         self._special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
-        self._special_bytes = {t.encode() for t in self.special}
+        self._kinds = _kinds()
         self._apart: dict[tuple[int, int], bool] = {}
         size = max(self.bytes) + 1
         self._length = np.array([len(self.bytes.get(i, b"")) for i in range(size)])
@@ -71,8 +74,9 @@ class ByteBpe:
         self._forget()
 
     def _forget(self) -> None:
-        self._runs: dict[str, int] = {}  # number of each encoded run
-        self._ids, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)  # their tokens, and where each run ends
+        self._words = {t.encode(): k for k, t in enumerate(self.special)}  # number of each encoded word
+        self._ids = np.array([*self.special.values()], np.int32)  # their tokens, and where each word ends
+        self._ends = np.arange(len(self.special) + 1)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE leaves two neighbouring tokens as they are.
@@ -129,52 +133,66 @@ class ByteBpe:
                 end = begin[end]
             found[word] = tuple(tokens[::-1])
             before = word
-        if len(apart) > CACHED_RUNS:
+        if len(apart) > CACHED_WORDS:
             apart.clear()
         return found
 
-    def _cut(self, text: str) -> list[str]:
-        """Names of a text's runs: a run without its leading space, or a space and the run if it has none."""
-        if not _DOUBLE.search(text) and not self._special.search(text):
-            runs = text.split(" ")
-            runs[0] = " " + runs[0]
-            return runs
-        runs, at = [], 0
-        for found in self._special.finditer(text):
-            runs += _RUNS.findall(text[at:found.start()])
-            runs.append(found.group())
-            at = found.end()
-        return [" " + r for r in runs + _RUNS.findall(text[at:])]
+    def _starts(self, text: str, ends: np.ndarray) -> np.ndarray:
+        """Where the words of some joined texts start, given where each text ends.
+
+        Words are those of the pattern ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``
+        between special tokens, which are words of their own.
+        """
+        size = len(text)
+        code = np.frombuffer(text.encode("utf-32-le") + bytes(8), "<u4")
+        kind = self._kinds[code]
+        edge = np.zeros(size + 2, bool)  # no word crosses these
+        edge[0] = edge[ends] = edge[size:] = True
+        for begin, end in zip([0, *ends], ends):
+            for found in self._special.finditer(text, begin, end):
+                edge[[found.start(), found.end()]] = True
+                kind[found.start():found.end()] = _WHOLE
+        first = edge.copy()
+        first[1:] |= kind[1:] != kind[:-1]
+        # The last white space before other text stands alone, or joins that text if it is a plain space.
+        white = kind == _WHITE
+        last = np.flatnonzero(white[:-1] & ~white[1:] & ~edge[1:])
+        first[last] = True
+        first[last + 1] = code[last] != ord(" ")
+        # Short endings such as 's and 'll are words where the apostrophe starts one.
+        mark = np.flatnonzero(first[:-1] & (code[:-1] == ord("'")) & ~edge[1:])
+        one, two = code[mark + 1], np.where(edge[mark + 2], 0, code[mark + 2])
+        short = np.isin(one, [*map(ord, "stmd")])
+        long = np.isin(one, [*map(ord, "rv")]) & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))
+        mark, long = mark[short | long], long[short | long]
+        first[mark + 1] = False
+        first[mark + 2 + long] = True
+        return np.flatnonzero(first[:size])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of whole texts, one text after the other, and where each text ends.
 
         Texts of special tokens become these tokens.
         """
-        cut = [self._cut(t) for t in texts]
-        if len(self._runs) > CACHED_RUNS:
+        text, text_ends = "".join(texts), np.cumsum([len(t) for t in texts], dtype=np.int64)
+        start, data = self._starts(text, text_ends), text.encode()
+        place = start if len(data) == len(text) else np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)[start]
+        offsets = np.append(place, len(data)).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        if max(len(self._words), len(self._ids) // 8) > CACHED_WORDS:  # long words count for more
             self._forget()
-        fresh = dict.fromkeys(r for r in set(chain.from_iterable(cut)) if r not in self._runs)
-        for name in fresh:
-            run = name[1:] if name[:1] == " " else " " + name
-            if name.isalpha() or run in self.special:
-                fresh[name] = [run.encode()]
-            elif name[:-1].isalpha() and name[-1] in punctuation:
-                fresh[name] = [run[:-1].encode(), run[-1].encode()]
-            else:
-                fresh[name] = [w.encode() for w in _WORDS.findall(run)]
-        words = self.encode_words(set(chain.from_iterable(fresh.values())) - self._special_bytes)
-        words |= {t.encode(): (i,) for t, i in self.special.items()}
-        tokens = [words[w] for parts in fresh.values() for w in parts]
-        sizes = np.fromiter((sum(len(words[w]) for w in parts) for parts in fresh.values()), np.int64, len(fresh))
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(tokens), np.int32)])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
-        self._runs.update(zip(fresh, range(len(self._runs), len(self._runs) + len(fresh))))
-        number = np.fromiter(map(self._runs.__getitem__, chain.from_iterable(cut)), np.int64)
-        start, size = self._ends[number], np.diff(self._ends)[number]
+        edges, letters = words.dictionary.buffers()[1:]
+        letters = letters.to_pybytes() if letters else b""
+        different = [letters[a:b] for a, b in pairwise(np.frombuffer(edges, np.int32)[:len(words.dictionary) + 1].tolist())]
+        fresh = self.encode_words([w for w in different if w not in self._words])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(fresh.values()), np.int32)])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(t) for t in fresh.values()], dtype=np.int64)])
+        self._words.update(zip(fresh, range(len(self._words), len(self._words) + len(fresh))))
+        number = np.fromiter(map(self._words.__getitem__, different), np.int64, len(different))[words.indices.to_numpy()]
+        begin, size = self._ends[number], np.diff(self._ends)[number]
         ends = np.cumsum(size)
-        ids = self._ids[np.repeat(start - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
-        return ids, np.concatenate([[0], ends])[np.cumsum([len(c) for c in cut])]
+        ids = self._ids[np.repeat(begin - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+        return ids, np.concatenate([[0], ends])[np.searchsorted(start, text_ends)]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids, special tokens included; bytes that are not UTF-8 become U+FFFD."""

@@ -137,6 +137,15 @@ def test_tokens_equal_the_tokenizer_library(spark):
     assert len(rows) == len(texts) + 2
 
 
+def test_each_word_is_encoded_once(monkeypatch):
+    model = bpe.ByteBpe(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read())
+    walk, walked = model.encode_words, []
+    monkeypatch.setattr(model, "encode_words", lambda words: walk(walked.extend(words) or words))
+    first, second = (model.encode([t]) for t in ("one two, three", "x one.\ntwo, two three"))
+    assert len(walked) == len(set(walked)) and b" two" in walked
+    assert [model.decode(ids) for ids, _ in (first, second)] == ["one two, three", "x one.\ntwo, two three"]
+
+
 def test_piece_counts_equal_the_tokenizer_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     pieces = counts.vocabulary(path)
