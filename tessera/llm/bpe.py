@@ -40,7 +40,7 @@ def _kinds() -> np.ndarray:
     return kinds
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that the file format writes for each byte, as letter to byte."""
     plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
     others = [b for b in range(256) if b not in plain]
@@ -52,7 +52,7 @@ class ByteBpe:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        letters = _byte_letters()
+        letters = byte_letters()
         vocab = spec["model"]["vocab"]
         self.ids = {bytes(map(letters.__getitem__, t)): i for t, i in vocab.items()}
         self.bytes = {i: t for t, i in self.ids.items()}

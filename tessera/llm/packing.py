@@ -12,6 +12,7 @@ pieces of each length, and a piece's number tells its place in the plan.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -25,17 +26,25 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tessera.llm.bpe import byte_letters
 from tessera.session import stored
 
 #: Encoded words that a worker keeps for its next texts.
 CACHED_WORDS = 500_000
 
+#: Lower-case letters and numbers of Latin text, and the units that its words split into.
+_LETTERS, _NUMBERS = "a-zªµºß-öø-ʯ", "0-9²³¹¼-¾"
+_UNITS = re.compile(f"'(?:[stmd]|re|ve|ll)|[{_LETTERS}]+|[{_NUMBERS}]|[^{_LETTERS}{_NUMBERS}\x85\xa0]+")
+
 
 class WordTokens(dict):
     """Token ids of words, as bytes, under a tokenizer that drops white space and lower-cases.
 
     Such a tokenizer never joins what ASCII white space parts, so each word is
-    encoded once. Plain ASCII words are one unit to it, also before a final mark.
+    encoded once. It splits words into units: runs of letters, single numbers, runs
+    of other characters, and endings such as 's. Words share the units that they
+    have in common. Only words with special tokens or with characters beyond the
+    Latin ones, which may have to be composed first, go through the whole tokenizer.
     """
 
     def __init__(self, path: str):
@@ -45,15 +54,28 @@ class WordTokens(dict):
         self._tokenizer.no_padding()
         self._unit = self._tokenizer.model.tokenize
         self._packed = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size() + 1)]
+        self._letters = {b: letter for letter, b in byte_letters().items()}
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = re.compile("|".join(["[^\0-\u0233]", *special])).search
 
     def __missing__(self, word: bytes) -> bytes:
         if word.isalpha():  # of bytes: ASCII letters only
-            ids = [t.id for t in self._unit(word.decode().lower())]
+            small = word.lower()
+            if small != word:
+                found = self[word] = self[small]
+                return found
+            ids = [t.id for t in self._unit(word.decode())]
         elif word[:-1].isalpha() and word[-1:] in b".,;:!?":
             found = self[word] = self[word[:-1]] + self[word[-1:]]
             return found
+        elif self._whole(text := word.decode()):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         else:
-            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            units = _UNITS.findall(text.lower())
+            if len(units) != 1:
+                found = self[word] = b"".join([self[u.encode()] for u in units])
+                return found
+            ids = [t.id for t in self._unit(units[0].encode().decode("latin-1").translate(self._letters))]
         found = self[word] = b"".join([self._packed[i] for i in ids])
         return found
 

@@ -79,6 +79,19 @@ def test_plan_fills_sequences():
     assert sum(n for _, n in plan) <= 1.001 * (counts * np.arange(4097)).sum() / 4096 + 1
 
 
+def test_latin_words_are_encoded_by_their_units(monkeypatch):
+    rng, tokenizer = random.Random(9), Tokenizer.from_file(TOKENIZER)
+    parts = [*map(chr, range(1, 0x250)), "'s", "'LL", "don't", "été", "Ÿ", "%%%", "--", "2½", "<|endoftext|>", "<|", "Σ", "e\u0301"]
+    texts = [f"{a}{p}{b}" for p in parts for a, b in (("", ""), ("x", "y"), (".", "."))] + ["".join(rng.choices(parts, k=5)) for _ in range(2000)]
+    words = packing.WordTokens(TOKENIZER)
+    for text in texts:
+        assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    text = "L'été, naïve%%% well-known we'll (3,5) http://a.example/x1"
+    words = packing.WordTokens(TOKENIZER)
+    monkeypatch.setattr(words, "_tokenizer", None)  # the whole tokenizer is too slow for every new word
+    assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_are_packed_whole(spark):
     rng = random.Random(6)
     odd = [None, "", " \n", "Don't 'S it's 4,5", "a\x1cb c\xa0d  e\x85f", "<|endoftext|> b<|startoftext|>", "İ ẞ ΟΔΟΣ é 😀", "x" * 5000, "word. " * 900]
