@@ -21,7 +21,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from tessera.session import stored
 from tessera.llm.tokens import mix, slices, words
@@ -212,7 +211,7 @@ def learn(texts: DataFrame, text: str = "text") -> Model:
     dealt = lambda rows: rows.repartition("segment").sortWithinPartitions("segment")
     every = texts.sparkSession.range(segments).select(F.col("id").cast("int").alias("segment"))  # also those that get no entries
     counted = texts.mapInArrow(count, _ROWS).unionByName(every, allowMissingColumns=True)
-    table = stored(dealt(dealt(counted).mapInArrow(fill, _ROWS)).mapInArrow(finish, _ROWS), "words-and-pairs")
+    table = stored(dealt(dealt(counted).mapInArrow(fill, _ROWS)).mapInArrow(finish, _ROWS), "words-and-pairs", free_shuffles=True)
     sums = [np.frombuffer(r.e, np.int64) for r in table.select("e").collect()]
     return Model(table, segments, *(int(sum(s[k] for s in sums)) for k in (0, 1)))
 
@@ -281,8 +280,10 @@ def scores(model: Model, docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, part, _, _ in _chunks(batches):
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), pa.concat_arrays([c])) for c in part.columns]
-            yield pa.RecordBatch.from_arrays([pa.array([name]), *lists], names=["chunk", "ids", "texts"])
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(part)
+            yield _batch([-1], [packed.getvalue().to_pybytes()], None, None, None, None, chunk=name)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _groups(batches, 1):
@@ -291,7 +292,8 @@ def scores(model: Model, docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                 raise ValueError("the documents changed while they were scored; store a shuffled input first")
             times, mass, level = (np.frombuffer(b"".join(r[c] for _, r in answers), t) for c, t in ((2, np.int64), (3, np.float64), (4, np.uint8)))
             for row in (r for r in rows if r[0] < 0):
-                _, data, offsets = next(slices(pa.array(row[8], pa.string()), 1 << 62))
+                part = pa.ipc.open_stream(row[2]).read_next_batch()
+                _, data, offsets = next(slices(part.column(1), 1 << 62))
                 tokens, ends = _tokens(data, offsets)
                 place, before = _by_segment(tokens, segments)[2], _before(tokens, ends)
                 last = np.roll(place, 1)
@@ -303,12 +305,12 @@ def scores(model: Model, docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                 given = np.where((found > 0) & (times[place] > 0), COUNTS[found] - DISCOUNT, 0)
                 chance = given * share[last] + rest[last] * base
                 add = lambda values: pa.array(np.add.reduceat(values, begin))
-                yield pa.RecordBatch.from_arrays([pa.array(row[7], ids), pa.array(ends - begin), add((times[place] > 0).astype(np.int64)),
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ends - begin), add((times[place] > 0).astype(np.int64)),
                                                   add(np.log10(base)), add(np.log10(chance))], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    ids = to_arrow_type(docs.schema["doc_id"].dataType)
     asked = model.table.unionByName(docs.mapInArrow(ask, _ROWS)).repartition("segment").sortWithinPartitions("segment", F.col("chunk").asc_nulls_first())
-    kept = docs.mapInArrow(keep, f"chunk long, ids array<{kind}>, texts array<string>").withColumn("segment", F.lit(-1))
-    both = asked.mapInArrow(_look_up, _ROWS).unionByName(kept, allowMissingColumns=True).select(*_NAMES, "ids", "texts")
+    # Stored, so that the questions have left the disk when the texts are shuffled.
+    answers = stored(asked.mapInArrow(_look_up, _ROWS), "answers", free_shuffles=True)
+    both = answers.unionByName(docs.mapInArrow(keep, _ROWS))
     return both.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")

@@ -7,6 +7,7 @@ import math
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -189,6 +190,17 @@ def test_language_scores(spark):
     assert language_model.scores(language_model.learn(docs(spark, ["x"]).limit(0)), docs(spark, ["a b"])).count() == 3
 
 
+def test_language_scores_leave_no_shuffled_words_on_the_disk(spark):
+    rng = random.Random(3)
+    df = docs(spark, [" ".join(f"w{rng.randrange(10**6)}" for _ in range(2000)) for _ in range(20)])
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffled = lambda: {f: f.stat().st_size for d in folders for f in Path(d).rglob("shuffle_*.data")}
+    before = shuffled()
+    language_model.scores(language_model.learn(df), df)
+    assert sum(size for f, size in shuffled().items() if f not in before) < 10_000
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_bigram_chances_add_up_to_one(spark):
     model = language_model.learn(docs(spark, ["a b a c a b b a c a b a d " * 20], clash=False))
     rows = {r.segment: r for r in model.table.collect()}
