@@ -69,5 +69,11 @@ def test_pairs_of_competitors_are_counted_where_they_are_found(spark, small_dir)
     assert not re.search(r"keys=\[a_id#\d+, b_id#\d+\]", plan(search_jobs.business_competitor_density(spark, small_dir)))
 
 
+def test_competitors_travel_without_names_and_records_are_read_once(spark, small_dir):
+    p = plan(search_jobs.business_competitor_density(spark, small_dir))
+    assert re.search(r"CASE WHEN several#\d+ THEN business_id#\d+ END AS b_id", p)
+    assert "FileScan" not in p
+
+
 def test_pairs_of_liked_movies_travel_once(spark, small_dir):
     assert not re.search(r"hashpartitioning\((a|b|movieid|other_movieid)#\d+L, (b|fans|other_movieid)#", plan(rating_jobs.movies_liked_together(spark, small_dir)))

@@ -85,6 +85,24 @@ def test_competitor_counts_with_split_groups(spark):
     assert got == brute_competitors(1.0)
 
 
+@pytest.mark.parametrize("radius", [0.0, 1.0, 60.0, 12000.0, 13000.0])
+def test_competitors_anywhere_on_earth_match_comparison_of_all(spark, radius):
+    """Made-up places in a town, at a pole, across the date line and on the other side; repeated rows, ids with several records, null categories."""
+    rng = random.Random(4)
+    towns = [(33.4, -111.9), (89.99, 10.0), (0.0, 179.995), (0.0, -179.995), (-33.4, 68.1)]
+    rows = []
+    for k in range(150):
+        lat, lon = towns[k % 5]
+        rows.append((f"b{k if k % 7 else k % 4}", lat + rng.randint(-9, 9) / 1000, lon + rng.randint(-9, 9) / 1000, rng.choices(["Bars", "Cafes", "Food", "Pets", None], k=rng.randint(1, 4))))
+    rows += rows[:20] + [("nameless", 33.4, -111.9, [None]), ("lost", None, 1.0, ["Food"]), (None, 33.4, -111.9, ["Food"]), ("bare", 33.4, -111.9, None), ("nowhere", math.nan, 1.0, ["Food"])]
+    expected = {r[0]: set() for r in rows if r[0] and r[1] is not None and r[3]}
+    for a, b in itertools.product(rows, rows):
+        if a[0] in expected and b[0] in expected and a[0] != b[0] and (set(a[3]) & set(b[3])) - {None} and miles(*a[1:3], *b[1:3]) <= radius:
+            expected[a[0]].add(b[0])
+    df = spark.createDataFrame(rows, "business_id string, latitude double, longitude double, categories array<string>")
+    assert sorted(map(tuple, search.competitor_counts(df, radius).collect())) == sorted((k, len(v)) for k, v in expected.items())
+
+
 @pytest.mark.parametrize("sides", [(0.01, 0.3), (0.0, 5.0)])
 def test_overlapping_rectangles_match_comparison_of_all(spark, sides):
     rng = random.Random(9)
