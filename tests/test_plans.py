@@ -59,6 +59,11 @@ def test_candidates_for_nearest_rivals_are_cut_down_before_they_move(spark, smal
     assert not re.search(r"hashpartitioning\(category#\d+, a_latitude#\d+, a_longitude#\d+, [a-z]", p)
 
 
+def test_candidates_for_nearest_rivals_go_straight_to_their_business(spark, small_dir):
+    p = plan(search_jobs.business_nearest_rivals(spark, small_dir))
+    assert not re.search(r"hashpartitioning\([^)]*(a_latitude|rival_id)#", p)
+
+
 def test_tagged_pairs_are_spread_and_not_stored_besides_the_report(spark, small_dir):
     p = plan(tagged_jobs.tagged_equijoin(spark, small_dir))
     assert "ExistingRDD" not in p

@@ -103,6 +103,29 @@ def test_competitors_anywhere_on_earth_match_comparison_of_all(spark, radius):
     assert sorted(map(tuple, search.competitor_counts(df, radius).collect())) == sorted((k, len(v)) for k, v in expected.items())
 
 
+@pytest.mark.parametrize("k", [1, 5])
+def test_nearest_rivals_anywhere_on_earth_match_comparison_of_all(spark, k):
+    """Made-up places: a crowd at one address, towns, a pole, the date line, lone categories; repeated rows, ids with several places, null categories."""
+    rng = random.Random(8)
+    towns = [(33.4, -111.9, 9), (33.4, -111.9, 0), (33.5, -112.0, 900), (89.99, 10.0, 9), (0.0, 179.995, 9), (0.0, -179.995, 9), (-33.4, 68.1, 5000)]
+    rows = []
+    for n in range(210):
+        lat, lon, wide = towns[n % 7]
+        rows.append((f"b{n if n % 9 else n % 4}", lat + rng.randint(-wide, wide) / 1000 * (lat < 80), lon + rng.randint(-wide, wide) / 1000, rng.choices(["Bars", "Cafes", "Food", "Pets", None], k=rng.randint(1, 3))))
+    rows += rows[:20] + [("far", 60.0, 60.0, ["Zoos"]), ("farther", -60.0, -120.0, ["Zoos", "Zoos"]), ("alone", 1.0, 1.0, ["Moons"])]
+    rows += [("lost", None, 1.0, ["Food"]), (None, 33.4, -111.9, ["Food"]), ("bare", 33.4, -111.9, None), ("nameless", 33.4, -111.9, [None])]
+    usable = [r for r in rows if r[0] and r[1] is not None and r[3]]
+    least = {}
+    for a, b in itertools.product(usable, usable):
+        if a[0] != b[0] and (set(a[3]) & set(b[3])) - {None}:
+            rivals = least.setdefault(a[0], {})
+            rivals[b[0]] = min(rivals.get(b[0], math.inf), miles(*a[1:3], *b[1:3]))
+    expected = [(a, n, b) for a, rivals in least.items() for n, (b, _) in enumerate(sorted(rivals.items(), key=lambda r: (round(r[1], 6), r[0]))[:k], 1)]
+    found = search.nearest_rivals(spark.createDataFrame(rows, "business_id string, latitude double, longitude double, categories array<string>"), k).collect()
+    assert sorted((r.business_id, r["rank"], r.rival_id) for r in found) == sorted(expected)
+    assert all(r.miles == pytest.approx(least[r.business_id][r.rival_id], abs=1e-6) for r in found)
+
+
 @pytest.mark.parametrize("sides", [(0.01, 0.3), (0.0, 5.0)])
 def test_overlapping_rectangles_match_comparison_of_all(spark, sides):
     rng = random.Random(9)
