@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -363,3 +364,25 @@ def test_a_cell_lists_few_of_many_zones_around_it(spark):
     found = {(r.x, r.y): r.zone for r in zones.with_zone(points, grids, "x", "y", "zone").collect()}
     assert found == {(0.1, 0.1): 0, (0.5, 0.5): 901, (1.005, 0.0): 1, (-3.99, 3.99): 299, (4.0, 0.0): 900}
     assert zones.with_zone(points, zones.smallest_zones(rects.limit(0)), "x", "y", "zone").count() == 0
+
+
+@pytest.mark.parametrize("hot_rows", [None, 3])
+def test_movies_liked_together_match_comparison_of_all(spark, monkeypatch, hot_rows):
+    """Made-up ratings with repeats, nulls, unknown movies and a movie that everyone likes; long lists are split."""
+    monkeypatch.setattr(joins, "LIST_LIKES", 4)
+    rng = random.Random(3)
+    rows = [(rng.randint(1, 12), rng.randint(1, 15), rng.choice([1.0, 4.0, 4.5, 5.0, 5.5, None])) for _ in range(300)]
+    rows += rows[:30] + [(u, 7, 5.0) for u in range(1, 15)] + [(None, 1, 5.0), (None, 2, 5.0), (3, None, 5.0)]
+    known = [m for m in range(1, 15) if m != 4]
+    fans = {m: {u for u, movie, r in rows if movie == m and u and r and 4 <= r <= 5} for m in known}
+    # A rating without a user counts as one more fan, who likes nothing else.
+    size = {m: len(fans[m]) + (m in (1, 2)) for m in known}
+    expected = []
+    for a in known:
+        alike = [(len(fans[a] & fans[b]) / math.sqrt(size[a] * size[b]), b) for b in known if b != a and fans[a] & fans[b]]
+        best = sorted(alike, key=lambda s: (-round(s[0], 6), s[1]))[:10]
+        expected += [(a, n, b, f"m{b}", len(fans[a] & fans[b])) for n, (_, b) in enumerate(best, 1)]
+    ratings = spark.createDataFrame(rows, "userid long, movieid long, rating double")
+    movies = spark.createDataFrame([(m, f"m{m}") for m in known], "movieid long, title string")
+    found = joins.liked_together(ratings, movies, hot_rows=hot_rows).collect()
+    assert sorted(tuple(r)[:5] for r in found) == sorted(expected)

@@ -20,6 +20,10 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rewritten(df) -> str:
+    return df._jdf.queryExecution().analyzed().toString()
+
+
 def test_spatial_joins_are_equi_joins(spark, small_dir):
     for df in (spatial_jobs.zone_point_pairs(spark, small_dir), spatial_jobs.distance_pairs(spark, small_dir),
                spatial_jobs.postal_zone_counts(spark, small_dir)):
@@ -82,3 +86,7 @@ def test_competitors_travel_without_names_and_records_are_read_once(spark, small
 
 def test_pairs_of_liked_movies_travel_once(spark, small_dir):
     assert not re.search(r"hashpartitioning\((a|b|movieid|other_movieid)#\d+L, (b|fans|other_movieid)#", plan(rating_jobs.movies_liked_together(spark, small_dir)))
+
+
+def test_lists_of_liked_movies_are_sorted_before_they_travel(spark, small_dir):
+    assert re.search(r"sort_array\(collect_list\(", rewritten(rating_jobs.movies_liked_together(spark, small_dir)))
